@@ -240,3 +240,179 @@ def vector_bucket_sort_job(spark: SparkSession, table_dir: str, k: int = 10, out
     out = out_dir or new_run_dir(spark, "vector_bucket_sort_job")
     write_vector_files(result.select("path", "pos", "value"), f"{out}/sorted")
     return result
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states one query's result over the raw tables registered as views.
+
+PARSED_VECTORS_CTE = r"""
+WITH lines AS (
+    SELECT path, line_no, arg_max(text, line_id) AS text
+    FROM vector_lines GROUP BY path, line_no
+), arrays AS (
+    SELECT path, line_no,
+           list_filter(regexp_split_to_array(text, '[ \t\r\n]+'), lambda x: x <> '') AS arr
+    FROM lines
+), toks AS (
+    SELECT path, line_no, unnest(arr) AS tok, generate_subscripts(arr, 1) AS k FROM arrays
+), numbered AS (
+    SELECT path, tok,
+           row_number() OVER (PARTITION BY path ORDER BY line_no, k) - 1 AS t,
+           regexp_full_match(tok, '[+-]?[0-9]+') AND TRY_CAST(tok AS BIGINT) IS NOT NULL AS good
+    FROM toks
+), cuts AS (
+    SELECT path, min(t) FILTER (WHERE NOT good) AS cut FROM numbered GROUP BY path
+), vals AS (
+    SELECT n.path, n.t AS pos, TRY_CAST(n.tok AS BIGINT) AS value
+    FROM numbered n JOIN cuts c USING (path)
+    WHERE c.cut IS NULL OR n.t < c.cut
+)
+"""
+
+READ_VECTOR_TEXT_SQL = PARSED_VECTORS_CTE + "SELECT path, pos, value FROM vals"
+
+VECTOR_VALUE_RANGE_SQL = PARSED_VECTORS_CTE + """
+SELECT path, count(*) AS n, min(value) AS min_value, max(value) AS max_value,
+       max(value) - min(value) + 1 AS range_size
+FROM vals GROUP BY path
+"""
+
+VECTOR_FILE_STATUS_SQL = PARSED_VECTORS_CTE + """
+, raw AS (
+    SELECT path, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines FROM vector_lines GROUP BY path
+), kept AS (
+    SELECT path, count(*) AS n_values, min(value) AS min_value, max(value) AS max_value FROM vals GROUP BY path
+), bad AS (
+    SELECT c.path, c.cut, n.tok FROM cuts c JOIN numbered n ON n.path = c.path AND n.t = c.cut
+)
+SELECT r.path, coalesce(k.n_values, 0) AS n_values, b.cut AS cut_at, b.tok AS bad_token,
+       r.n_lines, r.n_rows - r.n_lines AS dup_lines, k.min_value, k.max_value
+FROM raw r LEFT JOIN kept k USING (path) LEFT JOIN bad b USING (path)
+"""
+
+PREFIX_SUM_SQL = PARSED_VECTORS_CTE + """
+SELECT path, pos,
+       CAST(sum(value) OVER (PARTITION BY path ORDER BY pos ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running
+FROM vals
+"""
+
+SORT_VALUES_SQL = PARSED_VECTORS_CTE + """
+SELECT row_number() OVER (ORDER BY value) - 1 AS pos, value FROM vals
+"""
+
+STABLE_SORT_SQL = PARSED_VECTORS_CTE + """
+SELECT row_number() OVER (ORDER BY value, path, pos) - 1 AS pos, value, path, pos AS src_pos FROM vals
+"""
+
+HOT_VECTOR_SORT_SQL = PARSED_VECTORS_CTE + """
+SELECT row_number() OVER (ORDER BY value, pos) - 1 AS pos, pos AS src_pos, value
+FROM vals WHERE path = 'vectors/bench/main.txt'
+"""
+
+
+def _bucket_sql(k: int, source: str) -> str:
+    return f"""
+, rng AS (
+    SELECT path, min(value) AS lo, (max(value) - min(value) + 1) // {k} AS q,
+           (max(value) - min(value) + 1) % {k} AS rr
+    FROM {source} GROUP BY path
+), bucketed AS (
+    SELECT v.*, CASE WHEN v.value < r.lo + r.rr * (r.q + 1) THEN (v.value - r.lo) // (r.q + 1)
+                     ELSE r.rr + (v.value - (r.lo + r.rr * (r.q + 1))) // r.q END AS bucket
+    FROM {source} v JOIN rng r USING (path)
+)
+"""
+
+
+BUCKETIZE_SQL = PARSED_VECTORS_CTE + _bucket_sql(3, "vals") + "SELECT path, pos, value, bucket FROM bucketed"
+
+VECTOR_BUCKET_COUNTS_SQL = (
+    PARSED_VECTORS_CTE
+    + ", bench AS (SELECT * FROM vals WHERE path = 'vectors/bench/main.txt')"
+    + _bucket_sql(1000, "bench")
+    + "SELECT bucket, count(*) AS n, min(value) AS lo, max(value) AS hi FROM bucketed GROUP BY bucket"
+)
+
+VECTOR_BUCKET_SORT_JOB_SQL = PARSED_VECTORS_CTE + _bucket_sql(10, "vals") + """
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY value, pos) - 1 AS pos, bucket,
+       row_number() OVER (PARTITION BY path, bucket ORDER BY value, pos) - 1 AS rank_in_bucket, value
+FROM bucketed
+"""
+
+BALANCED_SPLIT_SQL = PARSED_VECTORS_CTE + """
+, sizes AS (SELECT path, count(*) // 4 AS base, count(*) % 4 AS extra FROM vals GROUP BY path)
+SELECT v.path, v.pos,
+       CAST(CASE WHEN v.pos < s.extra * (s.base + 1) THEN v.pos // (s.base + 1)
+                 ELSE s.extra + (v.pos - s.extra * (s.base + 1)) // s.base END AS INTEGER) AS part
+FROM vals v JOIN sizes s USING (path)
+"""
+
+VECTOR_SORT_JOB_SQL = PARSED_VECTORS_CTE + """
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY value, pos) - 1 AS pos, value FROM vals
+"""
+
+SPLIT_POINTS_SQL = PARSED_VECTORS_CTE + """
+, sorted AS (SELECT path, row_number() OVER (PARTITION BY path ORDER BY value, pos) - 1 AS "at", value FROM vals),
+sizes AS (SELECT path, count(*) AS n, count(*) // 4 AS base, count(*) % 4 AS extra FROM vals GROUP BY path HAVING count(*) >= 4),
+targets AS (SELECT path, p, p * base + least(p, extra) AS "at" FROM sizes, range(1, 4) t(p))
+SELECT t.path, CAST(t.p AS INTEGER) AS p, t."at", s.value FROM targets t JOIN sorted s USING (path, "at")
+"""
+
+PIVOT_PARTITION_SQL = PARSED_VECTORS_CTE + """
+, runs AS (SELECT * FROM vals WHERE path LIKE 'runs/%'),
+piv AS (SELECT path, arg_max(value, pos) AS pivot FROM runs GROUP BY path),
+tagged AS (SELECT r.*, r.value <= p.pivot AS le FROM runs r JOIN piv p USING (path))
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY NOT le, pos) - 1 AS new_pos, value,
+       count(*) FILTER (WHERE le) OVER (PARTITION BY path) - 1 AS pivot_at
+FROM tagged
+"""
+
+_FIRST_TWO_RUNS_CTE = """
+, runs AS (
+    SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS group_path, regexp_extract(path, '[^/]*$') AS run, pos, value
+    FROM vals WHERE path LIKE 'runs/%'
+), pairs AS (
+    SELECT a.group_path, a.pos, a.value AS a, b.value AS b
+    FROM runs a JOIN runs b ON a.group_path = b.group_path AND a.pos = b.pos
+    WHERE a.run = 'run_00.txt' AND b.run = 'run_01.txt'
+)
+"""
+
+VECTOR_ADD_SQL = PARSED_VECTORS_CTE + _FIRST_TWO_RUNS_CTE + "SELECT group_path, pos, a + b AS c FROM pairs"
+
+VECTOR_DOT_SQL = PARSED_VECTORS_CTE + _FIRST_TWO_RUNS_CTE + """
+SELECT group_path, count(*) AS n, CAST(sum(a * b) AS BIGINT) AS dot FROM pairs GROUP BY group_path
+"""
+
+MERGE_SORTED_SQL = PARSED_VECTORS_CTE + """
+SELECT row_number() OVER (ORDER BY value, path, pos) - 1 AS pos, value, path AS run, pos AS src_pos
+FROM vals WHERE path LIKE 'runs/%'
+"""
+
+CHECK_SORTED_SQL = PARSED_VECTORS_CTE + """
+, runs AS (SELECT * FROM vals WHERE path LIKE 'runs/%'),
+expected AS (SELECT path, row_number() OVER (PARTITION BY path ORDER BY value, pos) - 1 AS pos, value FROM runs),
+diff AS (
+    SELECT r.path, r.pos, e.value AS expected, r.value AS found
+    FROM runs r JOIN expected e USING (path, pos) WHERE r.value <> e.value
+),
+firsts AS (SELECT path, min(pos) AS idx FROM diff GROUP BY path),
+files AS (SELECT DISTINCT path FROM vector_lines WHERE path LIKE 'runs/%')
+SELECT f.path, CASE WHEN x.idx IS NULL THEN 'pass' ELSE 'mismatch' END AS verdict,
+       x.idx AS "index", d.expected, d.found
+FROM files f LEFT JOIN firsts x USING (path) LEFT JOIN diff d ON d.path = x.path AND d.pos = x.idx
+"""
+
+RUN_MERGE_JOB_SQL = PARSED_VECTORS_CTE + """
+, runs AS (
+    SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS group_path, regexp_extract(path, '[^/]*$') AS run,
+           path, pos, value
+    FROM vals WHERE path LIKE 'runs/%'
+), descents AS (
+    SELECT DISTINCT a.group_path FROM runs a JOIN runs b ON a.path = b.path AND b.pos = a.pos + 1
+    WHERE b.value < a.value
+)
+SELECT group_path, row_number() OVER (PARTITION BY group_path ORDER BY value, run, pos) - 1 AS pos,
+       run, pos AS src_pos, value
+FROM runs WHERE group_path NOT IN (SELECT group_path FROM descents)
+"""
