@@ -236,3 +236,139 @@ def matmul_request_job(spark: SparkSession, table_dir: str, out_dir: str | None
     write_matrix_files(matrix_text_lines(shaped), f"{out}/products")
     _request_status(requests, file_versions(lines)).write.mode("errorifexists").parquet(f"{out}/status")
     return product
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states one query's result over the raw tables registered as views.
+
+MATRIX_VERSIONS_CTE = r"""
+WITH lines AS (
+    SELECT path, modified_at, line_no, arg_max(text, line_id) AS text
+    FROM matrix_lines GROUP BY path, modified_at, line_no
+), arrays AS (
+    SELECT path, modified_at, line_no,
+           list_filter(regexp_split_to_array(text, '[ \t\r\n]+'), lambda x: x <> '') AS arr
+    FROM lines
+), toks AS (
+    SELECT path, modified_at, line_no, unnest(arr) AS tok, generate_subscripts(arr, 1) AS k FROM arrays
+), numbered AS (
+    SELECT path, modified_at, tok,
+           row_number() OVER (PARTITION BY path, modified_at ORDER BY line_no, k) - 1 AS t,
+           regexp_full_match(tok, '[+-]?[0-9]+') AND TRY_CAST(tok AS BIGINT) IS NOT NULL AS good
+    FROM toks
+), summary AS (
+    SELECT path, modified_at, count(*) AS n_tokens,
+           max(tok) FILTER (WHERE t = 0) AS h0, bool_and(good) FILTER (WHERE t = 0) AS g0,
+           max(tok) FILTER (WHERE t = 1) AS h1, bool_and(good) FILTER (WHERE t = 1) AS g1,
+           min(t) FILTER (WHERE NOT good) AS bad_at
+    FROM numbered GROUP BY path, modified_at
+), versions AS (
+    SELECT DISTINCT path, modified_at FROM matrix_lines
+), shaped AS (
+    SELECT v.path, v.modified_at, coalesce(s.n_tokens, 0) AS n_tokens, s.bad_at,
+           CASE WHEN s.g0 AND s.g1 AND TRY_CAST(s.h0 AS BIGINT) >= 1 AND TRY_CAST(s.h1 AS BIGINT) >= 1
+                THEN TRY_CAST(s.h0 AS BIGINT) END AS rows,
+           CASE WHEN s.g0 AND s.g1 AND TRY_CAST(s.h0 AS BIGINT) >= 1 AND TRY_CAST(s.h1 AS BIGINT) >= 1
+                THEN TRY_CAST(s.h1 AS BIGINT) END AS cols
+    FROM versions v LEFT JOIN summary s USING (path, modified_at)
+), status AS (
+    SELECT *,
+           CASE WHEN rows IS NULL THEN 'bad_header'
+                WHEN bad_at IS NOT NULL AND bad_at < 2 + rows * cols THEN 'bad_token'
+                WHEN n_tokens < 2 + rows * cols THEN 'short'
+                ELSE 'ok' END AS status,
+           modified_at = max(modified_at) OVER (PARTITION BY path) AS is_current
+    FROM shaped
+), cells AS (
+    SELECT n.path, n.modified_at, (n.t - 2) // s.cols AS i, (n.t - 2) % s.cols AS j,
+           TRY_CAST(n.tok AS BIGINT) AS v, s.rows, s.cols
+    FROM numbered n JOIN status s USING (path, modified_at)
+    WHERE s.status = 'ok' AND s.is_current AND n.t >= 2 AND n.t < 2 + s.rows * s.cols
+)
+"""
+
+MATRIX_FILE_STATUS_SQL = MATRIX_VERSIONS_CTE + """
+SELECT path, modified_at, rows, cols, n_tokens, status,
+       CASE WHEN status = 'ok' AND n_tokens > 2 + rows * cols THEN n_tokens - 2 - rows * cols ELSE 0 END AS extra,
+       is_current
+FROM status
+"""
+
+MATRIX_INGEST_SQL = MATRIX_VERSIONS_CTE + "SELECT path, modified_at, i, j, v FROM cells"
+
+MATRIX_ROWS_SQL = MATRIX_VERSIONS_CTE + "SELECT path, i, j, v FROM cells WHERE i BETWEEN 0 AND 0"
+
+_SETS_CTE = """
+, sets AS (
+    SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS set_path, regexp_extract(path, '[^/]*$') AS f, *
+    FROM cells
+)
+"""
+
+MATMUL_SQL = MATRIX_VERSIONS_CTE + _SETS_CTE + """
+SELECT a.set_path, a.i, b.j, CAST(sum(a.v * b.v) AS BIGINT) AS v
+FROM sets a JOIN sets b ON a.set_path = b.set_path AND a.j = b.i
+WHERE a.f = 'a.txt' AND b.f = 'b.txt' AND a.cols = b.rows
+GROUP BY a.set_path, a.i, b.j
+"""
+
+MATMUL_A_BT_SQL = MATRIX_VERSIONS_CTE + _SETS_CTE + """
+SELECT a.path, a.i, b.i AS j, CAST(sum(a.v * b.v) AS BIGINT) AS v
+FROM sets a JOIN sets b ON a.path = b.path AND a.j = b.j
+WHERE a.f = 'a.txt'
+GROUP BY a.path, a.i, b.i
+"""
+
+MATRIX_REVISION_DIFF_SQL = MATRIX_VERSIONS_CTE + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) AS age FROM status
+), pairs AS (
+    SELECT n.path, n.modified_at AS m1, o.modified_at AS m0, n.cols
+    FROM ranked n JOIN ranked o ON n.path = o.path AND n.age = 1 AND o.age = 2
+    WHERE n.status = 'ok' AND o.status = 'ok' AND n.rows = o.rows AND n.cols = o.cols
+), vcells AS (
+    SELECT n.path, n.modified_at, (n.t - 2) // p.cols AS i, (n.t - 2) % p.cols AS j, TRY_CAST(n.tok AS BIGINT) AS v
+    FROM numbered n JOIN pairs p ON n.path = p.path AND (n.modified_at = p.m1 OR n.modified_at = p.m0)
+    JOIN status s ON s.path = n.path AND s.modified_at = n.modified_at
+    WHERE n.t >= 2 AND n.t < 2 + s.rows * s.cols
+)
+SELECT a.path, a.i, a.j, a.v - b.v AS d
+FROM vcells a JOIN pairs p ON a.path = p.path AND a.modified_at = p.m1
+JOIN vcells b ON b.path = a.path AND b.modified_at = p.m0 AND b.i = a.i AND b.j = a.j
+"""
+
+MATMUL_REQUEST_STATUS_SQL = MATRIX_VERSIONS_CTE + """
+, req AS (
+    SELECT request_id, trim(left_path) AS lp, trim(right_path) AS rp, trim(output_path) AS op, requested_at
+    FROM matmul_requests
+), win AS (
+    SELECT *, row_number() OVER (PARTITION BY op ORDER BY requested_at DESC, request_id DESC) = 1 AS winner FROM req
+), cur AS (SELECT * FROM status WHERE is_current)
+SELECT w.request_id, w.op AS output_path, w.winner,
+       CASE WHEN NOT w.winner THEN 'superseded'
+            WHEN a.path IS NULL OR b.path IS NULL THEN 'missing_file'
+            WHEN a.status <> 'ok' OR b.status <> 'ok' THEN 'invalid_file'
+            WHEN a.cols <> b.rows THEN 'shape_mismatch' ELSE 'ok' END AS status,
+       CASE WHEN w.winner AND a.status = 'ok' AND b.status = 'ok' THEN a.rows END AS m,
+       CASE WHEN w.winner AND a.status = 'ok' AND b.status = 'ok' THEN a.cols END AS k,
+       CASE WHEN w.winner AND a.status = 'ok' AND b.status = 'ok' THEN b.cols END AS n
+FROM win w LEFT JOIN cur a ON a.path = w.lp LEFT JOIN cur b ON b.path = w.rp
+"""
+
+MATMUL_REQUEST_JOB_SQL = MATRIX_VERSIONS_CTE + """
+, req AS (
+    SELECT request_id, trim(left_path) AS lp, trim(right_path) AS rp, trim(output_path) AS op, requested_at
+    FROM matmul_requests
+), win AS (
+    SELECT * FROM req QUALIFY row_number() OVER (PARTITION BY op ORDER BY requested_at DESC, request_id DESC) = 1
+), served AS (
+    SELECT w.op FROM win w
+    JOIN status a ON a.path = w.lp AND a.is_current AND a.status = 'ok'
+    JOIN status b ON b.path = w.rp AND b.is_current AND b.status = 'ok'
+    WHERE a.cols = b.rows
+)
+SELECT s.op AS output_path, a.i, b.j, CAST(sum(a.v * b.v) AS BIGINT) AS v
+FROM served s JOIN win w ON w.op = s.op
+JOIN cells a ON a.path = w.lp JOIN cells b ON b.path = w.rp AND a.j = b.i
+GROUP BY s.op, a.i, b.j
+"""
