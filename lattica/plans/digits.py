@@ -306,3 +306,49 @@ def mlp_digit_job(spark: SparkSession, table_dir: str) -> DataFrame:
     result = trained_mlp(spark, table_dir)
     out = _save(spark, "mlp_digit_job", L.weight_rows(spark, result.model), _history_frame(spark, result))
     return spark.read.parquet(f"{out}/history")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states one query's result over the raw tables registered as views.
+
+DIGIT_EXAMPLES_CTE = """
+WITH img AS (
+    SELECT dataset, record_no, count(*) AS n_images,
+           count(*) FILTER (WHERE octet_length(pixels) = n_rows * n_cols) AS n_usable
+    FROM digit_images GROUP BY dataset, record_no
+), lab AS (
+    SELECT dataset, record_no, count(*) AS n_labels,
+           count(DISTINCT label) FILTER (WHERE label BETWEEN 0 AND 9) AS n_valid,
+           min(label) FILTER (WHERE label BETWEEN 0 AND 9) AS label
+    FROM digit_labels GROUP BY dataset, record_no
+), ex AS (
+    SELECT i.dataset, i.record_no, l.label,
+           row_number() OVER (PARTITION BY i.dataset ORDER BY i.record_no) - 1 AS pos
+    FROM img i JOIN lab l USING (dataset, record_no)
+    WHERE i.n_usable > 0 AND l.n_valid = 1
+)
+"""
+
+DIGIT_QUARANTINE_SQL = DIGIT_EXAMPLES_CTE + """
+, both_sides AS (SELECT * FROM img FULL JOIN lab USING (dataset, record_no))
+SELECT dataset, record_no, reason, coalesce(n_labels, 0) AS n_labels FROM (
+    SELECT *, CASE WHEN n_images IS NULL THEN 'no_image'
+                   WHEN n_usable = 0 THEN 'short_image'
+                   WHEN n_labels IS NULL THEN 'no_label'
+                   WHEN n_valid = 0 THEN 'invalid_label'
+                   WHEN n_valid > 1 THEN 'conflicting_labels' END AS reason
+    FROM both_sides
+) WHERE reason IS NOT NULL
+"""
+
+MINIBATCHES_SQL = DIGIT_EXAMPLES_CTE + """
+, tr AS (SELECT pos FROM ex WHERE dataset = 'train')
+SELECT pos, pos // 100 AS batch, pos % 100 AS "offset",
+       least(100, (SELECT count(*) FROM tr) - (pos // 100) * 100) AS batch_size
+FROM tr
+"""
+
+ONE_HOT_SQL = DIGIT_EXAMPLES_CTE + """
+SELECT pos, list_transform(range(10), lambda c: CASE WHEN c = label THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS y
+FROM ex WHERE dataset = 'train'
+"""

@@ -145,3 +145,37 @@ def assemble_images(spark: SparkSession, table_dir: str) -> DataFrame:
 def kernel_catalog_check(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every stored kernel with its normalised name, usability, weight sum and shadowing."""
     return kernel_catalog(_kernels(spark, table_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states one query's result over the raw tables registered as views.
+
+PHOTO_QUARANTINE_SQL = """
+WITH checked AS (
+    SELECT *, CASE
+        WHEN height < 1 OR width < 1 THEN 'undecodable'
+        WHEN n_channels NOT IN (1, 3, 4)
+             OR NOT ((n_channels = 1 AND mode = 0) OR (n_channels = 3 AND mode = 16) OR (n_channels = 4 AND mode = 24))
+            THEN 'bad_channels'
+        WHEN octet_length(data) <> CAST(height AS BIGINT) * width * n_channels THEN 'bad_length'
+    END AS reason
+    FROM photos
+)
+SELECT path, count(*) AS n_deliveries, min(received_at) AS first_received_at,
+       first(reason ORDER BY received_at, photo_id) AS reason
+FROM checked GROUP BY path
+HAVING count(*) FILTER (WHERE reason IS NULL) = 0
+"""
+
+KERNEL_CATALOG_CHECK_SQL = """
+WITH k AS (
+    SELECT *, lower(trim(name)) AS norm_name,
+           coalesce(weights IS NOT NULL AND len(weights) = 9
+                    AND len(list_filter(weights, lambda w: w IS NULL)) = 0, false) AS usable
+    FROM filter_kernels
+)
+SELECT kernel_id, norm_name, usable, CAST(len(weights) AS INTEGER) AS n_weights,
+       CASE WHEN usable THEN list_sum(weights) END AS weight_sum,
+       kernel_id > min(kernel_id) OVER (PARTITION BY norm_name) AS shadowed
+FROM k
+"""
