@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from lattica.context import new_run_dir
 from lattica.operators import matrix as mx
-from lattica.sources.matrix_text import (
-    current_cells,
-    file_versions,
-    matrix_text_lines,
-    version_cells,
-    write_matrix_files,
-)
+from lattica.sources.matrix_text import ParsedMatrices, matrix_text_lines, write_matrix_files
 from lattica.sources.tables import read_table
 
 CELL_COLUMNS = ["path", "modified_at", "i", "j", "v"]
@@ -27,6 +21,10 @@ def _lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "matrix_lines")
 
 
+def _parsed(spark: SparkSession, table_dir: str) -> ParsedMatrices:
+    return ParsedMatrices(_lines(spark, table_dir))
+
+
 def _folder(path_col: str = "path"):
     return F.regexp_extract(F.col(path_col), r"^(.*)/[^/]*$", 1)
 
@@ -37,17 +35,17 @@ def _file_name(path_col: str = "path"):
 
 def matrix_file_status(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every file version with its parsed shape, token count, verdict and currency."""
-    return file_versions(_lines(spark, table_dir))
+    return _parsed(spark, table_dir).versions
 
 
 def matrix_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cell store: every cell of the current version of each valid matrix file."""
-    return current_cells(_lines(spark, table_dir)).select(*CELL_COLUMNS)
+    return _parsed(spark, table_dir).cells().select(*CELL_COLUMNS)
 
 
 def matrix_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Paths whose current version is invalid, with the verdict as the reason."""
-    versions = file_versions(_lines(spark, table_dir))
+    versions = _parsed(spark, table_dir).versions
     return versions.where(F.col("is_current") & (F.col("status") != "ok")).select(
         "path", "modified_at", F.col("status").alias("reason")
     )
@@ -55,8 +53,8 @@ def matrix_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def matrix_revision_diff(spark: SparkSession, table_dir: str) -> DataFrame:
     """New minus previous value of every cell of each path revised with an unchanged shape."""
-    lines = _lines(spark, table_dir)
-    versions = file_versions(lines)
+    parsed = _parsed(spark, table_dir)
+    versions = parsed.versions
     ranked = versions.withColumn(
         "__age", F.row_number().over(Window.partitionBy("path").orderBy(F.col("modified_at").desc()))
     ).where(F.col("__age") <= 2)
@@ -78,7 +76,7 @@ def matrix_revision_diff(spark: SparkSession, table_dir: str) -> DataFrame:
     chosen = versions.join(
         pairs.select("path", F.col("new.modified_at").alias("m1"), F.col("old.modified_at").alias("m0")), "path"
     ).where((F.col("modified_at") == F.col("m1")) | (F.col("modified_at") == F.col("m0")))
-    cells = version_cells(lines, chosen.drop("m1", "m0")).join(
+    cells = parsed.cells(chosen.drop("m1", "m0")).join(
         pairs.select("path", F.col("new.modified_at").alias("m1")), "path"
     )
     new = cells.where(F.col("modified_at") == F.col("m1")).select("path", "i", "j", F.col("v").alias("vn"))
@@ -89,7 +87,7 @@ def matrix_revision_diff(spark: SparkSession, table_dir: str) -> DataFrame:
 def write_matrix_text(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every current valid matrix in the canonical text format, one row per output line;
     also written as one text folder per matrix under ``out_dir``."""
-    lines = matrix_text_lines(current_cells(_lines(spark, table_dir)))
+    lines = matrix_text_lines(_parsed(spark, table_dir).cells())
     out = out_dir or new_run_dir(spark, "write_matrix_text")
     write_matrix_files(lines, out)
     return lines
@@ -98,25 +96,25 @@ def write_matrix_text(spark: SparkSession, table_dir: str, out_dir: str | None =
 def matrix_rows(spark: SparkSession, table_dir: str, first: int = 0, last: int = 0) -> DataFrame:
     """Rows ``first..last`` of every current matrix. Matrices the range does not fit are
     left out here and listed by :func:`matrix_rows_rejected`."""
-    versions = file_versions(_lines(spark, table_dir))
-    cells = current_cells(_lines(spark, table_dir), versions)
+    parsed = _parsed(spark, table_dir)
+    versions, cells = parsed.versions, parsed.cells()
     shapes = versions.where(F.col("is_current") & (F.col("status") == "ok")).select("path", "rows")
     rows, _ = mx.fetch_rows(cells, shapes, first, last, ["path"])
     return rows.select("path", "i", "j", "v")
 
 
 def matrix_rows_rejected(spark: SparkSession, table_dir: str, first: int = 0, last: int = 0) -> DataFrame:
-    versions = file_versions(_lines(spark, table_dir))
-    shapes = versions.where(F.col("is_current") & (F.col("status") == "ok")).select("path", "rows")
-    _, rejected = mx.fetch_rows(current_cells(_lines(spark, table_dir), versions), shapes, first, last, ["path"])
+    parsed = _parsed(spark, table_dir)
+    shapes = parsed.versions.where(F.col("is_current") & (F.col("status") == "ok")).select("path", "rows")
+    _, rejected = mx.fetch_rows(parsed.cells(), shapes, first, last, ["path"])
     return rejected
 
 
 def _set_operands(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
     """Cells of A and B for every set folder whose a.txt and b.txt are valid and fit."""
-    lines = _lines(spark, table_dir)
-    versions = file_versions(lines)
-    cells = current_cells(lines, versions).withColumn("set_path", _folder()).withColumn("__f", _file_name())
+    parsed = _parsed(spark, table_dir)
+    versions = parsed.versions
+    cells = parsed.cells().withColumn("set_path", _folder()).withColumn("__f", _file_name())
     shapes = (
         versions.where(F.col("is_current") & (F.col("status") == "ok"))
         .withColumn("set_path", _folder())
@@ -144,7 +142,7 @@ def matmul_blocked(spark: SparkSession, table_dir: str, tile: int = 64) -> DataF
 
 def matmul_a_bt(spark: SparkSession, table_dir: str) -> DataFrame:
     """A·Aᵀ of every current valid a.txt matrix: every row dotted with every row."""
-    cells = current_cells(_lines(spark, table_dir)).where(_file_name() == "a.txt")
+    cells = _parsed(spark, table_dir).cells().where(_file_name() == "a.txt")
     return mx.matmul(cells, mx.transpose(cells), ["path"]).select("path", "i", "j", "v")
 
 
@@ -200,21 +198,20 @@ def _request_status(requests: DataFrame, versions: DataFrame) -> DataFrame:
 def matmul_request_status(spark: SparkSession, table_dir: str) -> DataFrame:
     """Outcome of every product request: superseded, missing_file, invalid_file,
     shape_mismatch or ok, with the operand shapes where known."""
-    versions = file_versions(_lines(spark, table_dir))
+    versions = _parsed(spark, table_dir).versions
     return _request_status(_requests(spark, table_dir), versions).select(
         "request_id", "output_path", "winner", "status", "m", "k", "n"
     )
 
 
-def serve_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def serve_requests(requests: DataFrame, parsed: ParsedMatrices) -> DataFrame:
     """Product cells ``output_path, i, j, v`` of every servable request in ``requests``.
 
     ``requests`` carries trimmed paths and a ``winner`` flag. Operands are the current valid
-    matrices of ``lines``; a matrix used by several requests is joined once per request.
+    matrices of ``parsed``; a matrix used by several requests is joined once per request.
     """
-    versions = file_versions(lines)
-    status = _request_status(requests, versions).where(F.col("status") == "ok")
-    cells = current_cells(lines, versions).select("path", "i", "j", "v")
+    status = _request_status(requests, parsed.versions).where(F.col("status") == "ok")
+    cells = parsed.cells().select("path", "i", "j", "v")
     a = status.select("output_path", F.col("left_path").alias("path")).join(cells, "path")
     b = status.select("output_path", F.col("right_path").alias("path")).join(cells, "path")
     return mx.matmul(a, b, ["output_path"]).select("output_path", "i", "j", "v")
@@ -223,9 +220,9 @@ def serve_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
 def matmul_request_job(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve every winning request: exact products, written as matrix text files (one
     folder per output path) beside a status table."""
-    lines = _lines(spark, table_dir)
+    parsed = _parsed(spark, table_dir)
     requests = _requests(spark, table_dir)
-    product = serve_requests(requests, lines)
+    product = serve_requests(requests, parsed)
     out = out_dir or new_run_dir(spark, "matmul_request_job")
     shaped = product.join(
         product.groupBy("output_path").agg(
@@ -234,7 +231,7 @@ def matmul_request_job(spark: SparkSession, table_dir: str, out_dir: str | None
         "output_path",
     ).withColumnRenamed("output_path", "path")
     write_matrix_files(matrix_text_lines(shaped), f"{out}/products")
-    _request_status(requests, file_versions(lines)).write.mode("errorifexists").parquet(f"{out}/status")
+    _request_status(requests, parsed.versions).write.mode("errorifexists").parquet(f"{out}/status")
     return product
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.context import new_run_dir
+from lattica.context import new_run_dir, reliable_checkpoint
 from lattica.operators import ordering as od
 from lattica.operators.numbering import global_rank, group_rank, running_total
 from lattica.sources.tables import read_table
@@ -20,7 +20,8 @@ BENCH_PATH = "vectors/bench/main.txt"
 
 
 def _values(spark: SparkSession, table_dir: str) -> DataFrame:
-    return parse_vectors(read_table(spark, table_dir, "vector_lines"))
+    """The parsed vector table, materialised once in the reliable checkpoint folder."""
+    return reliable_checkpoint(parse_vectors(read_table(spark, table_dir, "vector_lines")))
 
 
 def _runs(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lattica.context import reliable_checkpoint
 from lattica.sources.text_tokens import dedupe_lines, explode_tokens, first_bad_tokens, tokenize_lines
 
 VERSION_KEYS = ["path", "modified_at"]
@@ -26,14 +27,20 @@ def _header_token(index: int):
     return F.when(inside, F.element_at("toks", (F.lit(index + 1) - F.col("tok_offset")).cast("int")))
 
 
-def file_versions(matrix_lines: DataFrame) -> DataFrame:
+def tokenized_versions(matrix_lines: DataFrame) -> DataFrame:
+    """Deduplicated, tokenised lines with token offsets, materialised once in the reliable
+    checkpoint folder so that versions and cells are derived from one parse."""
+    return reliable_checkpoint(_tokenized(matrix_lines))
+
+
+def file_versions(matrix_lines: DataFrame, tokenized: DataFrame | None = None) -> DataFrame:
     """One row per version: ``rows, cols, n_tokens, status, extra, is_current``.
 
     ``status`` is checked in order: ``bad_header`` (fewer than two tokens, or rows or cols
     not an integer >= 1), ``bad_token`` (a non-integer among the needed tokens),
     ``short`` (too few tokens), else ``ok``.
     """
-    tokenized = _tokenized(matrix_lines)
+    tokenized = tokenized if tokenized is not None else _tokenized(matrix_lines)
     summary = tokenized.groupBy(*VERSION_KEYS).agg(
         F.sum("n_tok").alias("n_tokens"),
         F.max(_header_token(0)).alias("h0"),
@@ -71,9 +78,9 @@ def file_versions(matrix_lines: DataFrame) -> DataFrame:
     )
 
 
-def version_cells(matrix_lines: DataFrame, versions: DataFrame) -> DataFrame:
+def version_cells(matrix_lines: DataFrame, versions: DataFrame, tokenized: DataFrame | None = None) -> DataFrame:
     """``path, modified_at, i, j, v`` for every valid version listed in ``versions``."""
-    tokenized = _tokenized(matrix_lines)
+    tokenized = tokenized if tokenized is not None else _tokenized(matrix_lines)
     chosen = versions.where(F.col("status") == "ok").select(*VERSION_KEYS, "rows", "cols")
     limited = tokenized.join(chosen, VERSION_KEYS).withColumn(
         "__limit", F.lit(2) + F.col("rows") * F.col("cols")
@@ -89,11 +96,29 @@ def version_cells(matrix_lines: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def current_cells(matrix_lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def current_cells(
+    matrix_lines: DataFrame, versions: DataFrame | None = None, tokenized: DataFrame | None = None
+) -> DataFrame:
     """The cell store: cells of the current version of every path whose current version is
     valid, zeros included. Columns ``path, modified_at, i, j, v, rows, cols``."""
-    versions = versions if versions is not None else file_versions(matrix_lines)
-    return version_cells(matrix_lines, versions.where("is_current"))
+    versions = versions if versions is not None else file_versions(matrix_lines, tokenized)
+    return version_cells(matrix_lines, versions.where("is_current"), tokenized)
+
+
+class ParsedMatrices:
+    """One parse of a ``matrix_lines`` table: versions and the current cell store.
+
+    The tokenised lines and the small version table are materialised once; every query
+    built on this object reads them instead of re-planning the parse."""
+
+    def __init__(self, matrix_lines: DataFrame):
+        self.lines = matrix_lines
+        self.tokenized = tokenized_versions(matrix_lines)
+        self.versions = reliable_checkpoint(file_versions(matrix_lines, self.tokenized))
+
+    def cells(self, versions: DataFrame | None = None) -> DataFrame:
+        chosen = self.versions.where("is_current") if versions is None else versions
+        return version_cells(self.lines, chosen, self.tokenized)
 
 
 def current_shapes(versions: DataFrame) -> DataFrame:
