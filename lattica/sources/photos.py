@@ -77,6 +77,13 @@ def _to_rgb(batches):
         yield pd.DataFrame(out, columns=CLEAN_SCHEMA.fieldNames())
 
 
+def rgb_images(chosen: DataFrame) -> DataFrame:
+    """Chosen deliveries (raw columns) reordered to RGB or gray, in ``CLEAN_SCHEMA``."""
+    return chosen.select(
+        "path", "photo_id", "received_at", "captured_at", "height", "width", "n_channels", "data"
+    ).mapInPandas(_to_rgb, CLEAN_SCHEMA)
+
+
 def clean_images(photos: DataFrame) -> DataFrame:
     """One row per usable path: samples reordered to R, G, B (alpha dropped) or one gray
     plane, with ``channels`` 3 or 1."""

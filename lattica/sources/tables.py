@@ -84,10 +84,13 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
 
 
-def read_stream_table(spark: SparkSession, table_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The same table as a streaming source (new files in its folder arrive as new data)."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(table_path(table_dir, name))
-    )
+def stream_source_path(table_dir: str, name: str) -> str:
+    """A file-stream source path for one table: the table's own file, written as a glob so
+    the stream source accepts it (a folder of arriving files works the same way)."""
+    return f"{table_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def read_stream(spark: SparkSession, source: str, name: str, max_files: int = 1) -> DataFrame:
+    """Table ``name`` as a stream from ``source`` (a folder of arriving Parquet files or a
+    glob), with its fixed schema, at most ``max_files`` new files per micro-batch."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(source)

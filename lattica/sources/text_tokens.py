@@ -70,7 +70,8 @@ def explode_tokens(tokenized: DataFrame, limit_col: str | None = None) -> DataFr
     df = tokenized
     if limit_col is not None:
         keep = F.least(F.col("n_tok"), F.col(limit_col) - F.col("tok_offset"))
-        df = df.where(keep > 0).withColumn("toks", F.slice("toks", 1, keep.cast("int")))
+        # The length is clamped at 0 too: the optimiser may evaluate it before the filter.
+        df = df.where(keep > 0).withColumn("toks", F.slice("toks", 1, F.greatest(keep, F.lit(0)).cast("int")))
     return df.select(
         "*", F.posexplode("toks").alias("k", "token")
     ).withColumn("t", F.col("tok_offset") + F.col("k")).drop("toks", "k")
