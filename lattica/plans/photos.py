@@ -179,3 +179,17 @@ SELECT kernel_id, norm_name, usable, CAST(len(weights) AS INTEGER) AS n_weights,
        kernel_id > min(kernel_id) OVER (PARTITION BY norm_name) AS shadowed
 FROM k
 """
+
+
+def photo_export_jpeg(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encode the gray image of every clean photo as a quality-100 JPEG file in ``out_dir``
+    (one file per path, extension ``.jpg``) and report each file's size read back."""
+    from lattica.sources import jpeg
+
+    out = out_dir or new_run_dir(spark, "photo_export_jpeg")
+    gray = photo_gray_job(spark, table_dir).withColumn("file", jpeg.jpeg_file_name())
+    jpeg.write_files(jpeg.encode_gray(gray), out)
+    back = jpeg.read_back(spark, out)
+    return gray.select("path", "file").join(back.select("file", "height", "width"), "file").select(
+        "path", "file", "height", "width"
+    )
