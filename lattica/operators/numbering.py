@@ -100,17 +100,23 @@ def exclusive_prefix(
     value_col: str,
     out_col: str,
     block_size: int = 4096,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over earlier rows of the group by ``order_col``.
 
     Two levels keep every window small: rows are cut into blocks of ``block_size`` consecutive
     ``order_col`` values, block totals get a running sum (one row per block), and a running sum
     inside each block finishes the job. ``order_col`` must be an integer and unique per group.
+    With ``block_col``, rows already carry ``floor(order_col / block_size)`` there; if they are
+    also hash-partitioned on ``group_by + [block_col]``, no row-level exchange is added.
     Sums are exact 64-bit integers for integer input; with ANSI mode on, overflow raises.
     """
     keys = list(group_by)
-    blk = "__blk"
-    with_blk = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
+    if block_col is None:
+        blk = "__blk"
+        with_blk = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
+    else:
+        blk, with_blk = block_col, df
     block_totals = with_blk.groupBy(*keys, blk).agg(F.sum(value_col).alias("__btot"))
     block_offsets = block_totals.withColumn(
         "__boff",
@@ -125,7 +131,8 @@ def exclusive_prefix(
     return (
         with_blk.join(block_offsets, [*keys, blk])
         .withColumn(out_col, F.col("__boff") + F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
-        .drop(blk, "__boff")
+        .drop("__boff")
+        .drop(*([blk] if block_col is None else []))
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lattica.context import new_run_dir
+from lattica.context import new_run_dir, reliable_checkpoint
 from lattica.operators import matrix as mx
 from lattica.sources.matrix_text import ParsedMatrices, matrix_text_lines, write_matrix_files
 from lattica.sources.tables import read_table
@@ -87,7 +87,7 @@ def matrix_revision_diff(spark: SparkSession, table_dir: str) -> DataFrame:
 def write_matrix_text(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every current valid matrix in the canonical text format, one row per output line;
     also written as one text folder per matrix under ``out_dir``."""
-    lines = matrix_text_lines(_parsed(spark, table_dir).cells())
+    lines = reliable_checkpoint(matrix_text_lines(_parsed(spark, table_dir).cells()))
     out = out_dir or new_run_dir(spark, "write_matrix_text")
     write_matrix_files(lines, out)
     return lines
@@ -222,7 +222,7 @@ def matmul_request_job(spark: SparkSession, table_dir: str, out_dir: str | None
     folder per output path) beside a status table."""
     parsed = _parsed(spark, table_dir)
     requests = _requests(spark, table_dir)
-    product = serve_requests(requests, parsed)
+    product = reliable_checkpoint(serve_requests(requests, parsed))
     out = out_dir or new_run_dir(spark, "matmul_request_job")
     shaped = product.join(
         product.groupBy("output_path").agg(

@@ -158,12 +158,14 @@ def run_merge_job(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     runs = _runs(spark, table_dir)
     bad = unsorted_runs(spark, table_dir)
     good = runs.join(bad.select("group_path").distinct(), "group_path", "left_anti")
-    merged = group_rank(
-        good.select("group_path", "run", F.col("pos").alias("src_pos"), "value"),
-        ["group_path"],
-        ["value", "run", "src_pos"],
-        "pos",
-    ).select("group_path", "pos", "run", "src_pos", "value")
+    merged = reliable_checkpoint(
+        group_rank(
+            good.select("group_path", "run", F.col("pos").alias("src_pos"), "value"),
+            ["group_path"],
+            ["value", "run", "src_pos"],
+            "pos",
+        ).select("group_path", "pos", "run", "src_pos", "value")
+    )
     out = out_dir or new_run_dir(spark, "run_merge_job")
     write_vector_files(merged.select(F.col("group_path").alias("path"), "pos", "value"), f"{out}/merged")
     bad.write.mode("errorifexists").parquet(f"{out}/unsorted_runs")
@@ -221,7 +223,7 @@ def _verify_sorted(values: DataFrame, sorted_values: DataFrame) -> DataFrame:
 def vector_sort_job(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort every file ascending, write each sorted file, and record a verdict per file."""
     values = _values(spark, table_dir)
-    ordered = od.sort_sequences(values, ["path"]).select("path", "pos", "value")
+    ordered = reliable_checkpoint(od.sort_sequences(values, ["path"]).select("path", "pos", "value"))
     out = out_dir or new_run_dir(spark, "vector_sort_job")
     write_vector_files(ordered, f"{out}/sorted")
     _verify_sorted(values, ordered).write.mode("errorifexists").parquet(f"{out}/verdicts")
@@ -235,8 +237,10 @@ def vector_bucket_sort_job(spark: SparkSession, table_dir: str, k: int = 10, out
     bucketed = od.bucketize(values, ["path"], k)
     ranked = group_rank(bucketed.withColumnRenamed("pos", "src_pos"), ["path"], ["value", "src_pos"], "pos")
     starts = ranked.groupBy("path", "bucket").agg(F.min("pos").alias("__b0"))
-    result = ranked.join(starts, ["path", "bucket"]).select(
-        "path", "pos", "bucket", (F.col("pos") - F.col("__b0")).alias("rank_in_bucket"), "value"
+    result = reliable_checkpoint(
+        ranked.join(starts, ["path", "bucket"]).select(
+            "path", "pos", "bucket", (F.col("pos") - F.col("__b0")).alias("rank_in_bucket"), "value"
+        )
     )
     out = out_dir or new_run_dir(spark, "vector_bucket_sort_job")
     write_vector_files(result.select("path", "pos", "value"), f"{out}/sorted")

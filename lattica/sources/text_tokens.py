@@ -26,9 +26,22 @@ def is_integer_token(token: Column) -> Column:
     return token.rlike(INTEGER_TOKEN) & token.try_cast("long").isNotNull()
 
 
-def dedupe_lines(lines: DataFrame, line_keys: Sequence[str]) -> DataFrame:
-    """One row per ``line_keys``: the text of the largest ``line_id`` (partial aggregation)."""
-    return lines.groupBy(*line_keys).agg(
+LINE_BLOCK = 4096
+BLOCK_COL = "line_block"
+
+
+def dedupe_lines(lines: DataFrame, line_keys: Sequence[str], order_col: str = "line_no") -> DataFrame:
+    """One row per ``line_keys``: the text of the largest ``line_id``.
+
+    Lines are hash-partitioned once on the file key and a block of ``LINE_BLOCK`` line
+    numbers (``line_block``); the deduplication, the token offsets and the running count
+    inside each block all reuse that partitioning, so the line table is shuffled once and a
+    single large file still spreads over many tasks."""
+    file_keys = [k for k in line_keys if k != order_col]
+    blocked = lines.withColumn(BLOCK_COL, F.floor(F.col(order_col) / F.lit(LINE_BLOCK))).repartition(
+        *file_keys, BLOCK_COL
+    )
+    return blocked.groupBy(*file_keys, BLOCK_COL, order_col).agg(
         F.max_by("text", "line_id").alias("text"),
         F.count(F.lit(1)).alias("n_copies"),
     )
@@ -46,7 +59,8 @@ def tokenize_lines(lines: DataFrame, file_keys: Sequence[str], order_col: str =
             F.array_position(F.transform("toks", lambda s: is_integer_token(s)), F.lit(False)).cast("long"),
         )
     )
-    return exclusive_prefix(tokenized, file_keys, order_col, "n_tok", "tok_offset")
+    block = BLOCK_COL if BLOCK_COL in lines.columns else None
+    return exclusive_prefix(tokenized, file_keys, order_col, "n_tok", "tok_offset", LINE_BLOCK, block)
 
 
 def first_bad_tokens(tokenized: DataFrame, file_keys: Sequence[str]) -> DataFrame:
