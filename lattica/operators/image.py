@@ -152,10 +152,15 @@ def box_blur_pixels(images: DataFrame, data_col: str = "data") -> DataFrame:
     return src.mapInPandas(run, PIXEL_RGB_SCHEMA)
 
 
-def map_images(images: DataFrame, kernel, out_col: str, data_col: str = "data", keep_channels: bool = True) -> DataFrame:
+def map_images(
+    images: DataFrame, kernel, out_col: str, data_col: str = "data", keep_channels: bool = True, carry=()
+) -> DataFrame:
     """Apply ``kernel(array (h, w, c)) -> uint8 array`` to every image; returns
-    ``path, height, width, [channels,] out_col`` with the result's bytes."""
-    fields = [StructField("path", StringType()), StructField("height", IntegerType()), StructField("width", IntegerType())]
+    ``path, height, width, [channels,] out_col`` with the result's bytes, plus the ``carry``
+    columns passed through unchanged."""
+    carry = list(carry)
+    fields = [images.schema[c] for c in carry]
+    fields += [StructField("path", StringType()), StructField("height", IntegerType()), StructField("width", IntegerType())]
     if keep_channels:
         fields.append(StructField("channels", IntegerType()))
     fields.append(StructField(out_col, BinaryType()))
@@ -166,19 +171,19 @@ def map_images(images: DataFrame, kernel, out_col: str, data_col: str = "data",
             out = []
             for row in pdf.itertuples(index=False):
                 result = np.ascontiguousarray(kernel(_image_array(row, data_col)), dtype=np.uint8)
-                rec = [row.path, row.height, row.width]
+                rec = [getattr(row, c) for c in carry] + [row.path, row.height, row.width]
                 if keep_channels:
                     rec.append(1 if result.ndim == 2 else result.shape[2])
                 rec.append(result.tobytes())
                 out.append(rec)
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
-    return images.select("path", "height", "width", "channels", data_col).mapInPandas(run, schema)
+    return images.select(*carry, "path", "height", "width", "channels", data_col).mapInPandas(run, schema)
 
 
-def gray_images(images: DataFrame, data_col: str = "data") -> DataFrame:
+def gray_images(images: DataFrame, data_col: str = "data", carry=()) -> DataFrame:
     """8-bit gray of every image (truncating formula; one-channel images unchanged)."""
-    return map_images(images, px.gray_truncating, "gray", data_col, keep_channels=False)
+    return map_images(images, px.gray_truncating, "gray", data_col, keep_channels=False, carry=carry)
 
 
 def filtered_images(images: DataFrame, weights, data_col: str = "data", out_col: str = "data") -> DataFrame:

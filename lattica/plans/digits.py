@@ -45,7 +45,10 @@ def _examples(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _examples(spark, table_dir).where(F.col("dataset") == "train")
+    """Training examples only. Examples are numbered within their data set, so the data set
+    filter is applied to both scans before pairing (and reaches the Parquet reader)."""
+    train = F.col("dataset") == "train"
+    return dg.examples(_images(spark, table_dir).where(train), _labels(spark, table_dir).where(train))
 
 
 def _w_softmax() -> np.ndarray:

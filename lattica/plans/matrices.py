@@ -142,7 +142,8 @@ def matmul_blocked(spark: SparkSession, table_dir: str, tile: int = 64) -> DataF
 
 def matmul_a_bt(spark: SparkSession, table_dir: str) -> DataFrame:
     """A·Aᵀ of every current valid a.txt matrix: every row dotted with every row."""
-    cells = _parsed(spark, table_dir).cells().where(_file_name() == "a.txt")
+    lines = _lines(spark, table_dir).where(F.col("path").endswith("/a.txt") | (F.col("path") == "a.txt"))
+    cells = ParsedMatrices(lines).cells()
     return mx.matmul(cells, mx.transpose(cells), ["path"]).select("path", "i", "j", "v")
 
 

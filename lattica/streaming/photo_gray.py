@@ -72,7 +72,7 @@ def run(spark: SparkSession, source: str, out_dir: str) -> None:
             F.col("__held").isNull() | (F.struct("received_at", "photo_id") < F.col("__held"))
         ).drop("__held")
         clean = ph.rgb_images(fresh).withColumnRenamed("data_rgb", "data")
-        gray = im.gray_images(clean).join(clean.select("path", "received_at", "photo_id"), "path")
+        gray = im.gray_images(clean, carry=["received_at", "photo_id"])
         store.write_batch(gray.select(*GRAY_SCHEMA.fieldNames()), gray_path, batch_id)
 
     source_df = read_stream(spark, source, "photos")
