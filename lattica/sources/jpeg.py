@@ -106,3 +106,25 @@ def _path_part(uri: str) -> str:
     parsed = urlparse(uri)
     path = parsed.path if parsed.scheme else os.path.abspath(uri)
     return path.rstrip("/")
+
+
+def read_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every image file under ``folder`` with Spark's image source into an images
+    table ``path, height, width, channels, data`` with samples in R, G, B order (alpha
+    dropped) or one gray plane. Files that fail to decode are left out."""
+    from lattica.sources.photos import rgb_images
+
+    raw = read_back(spark, folder).where(F.col("height") > 0)
+    decoded = raw.select(
+        F.col("file").alias("path"),
+        F.lit(0).cast("long").alias("photo_id"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("timestamp").alias("captured_at"),
+        "height",
+        "width",
+        F.col("n_channels").alias("n_channels"),
+        "data",
+    )
+    return rgb_images(decoded).select(
+        "path", "height", "width", "channels", F.col("data_rgb").alias("data")
+    )

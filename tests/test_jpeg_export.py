@@ -25,3 +25,14 @@ def test_exported_jpegs_decode_close_to_gray(spark, small_dir):
         got = np.frombuffer(bytes(d["data"]), dtype=np.uint8).astype(int)
         assert np.abs(got - want).max() <= 8
         assert np.abs(got - want).mean() < 2
+
+
+def test_read_images_decodes_exported_files(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="jpeg-in-")
+    report = P.photo_export_jpeg(spark, small_dir, out_dir=out).toPandas()
+    images = {r["path"]: r for r in jpeg.read_images(spark, out).collect()}
+    assert set(images) == set(report["file"])
+    for rec in report.itertuples():
+        img = images[rec.file]
+        assert (img["height"], img["width"], img["channels"]) == (rec.height, rec.width, 1)
+        assert len(img["data"]) == rec.height * rec.width

@@ -213,3 +213,16 @@ def test_assemble_rejects_holes(spark):
     pixels = spark.createDataFrame([("p", 0, 0, 1, 2, 3), ("p", 1, 1, 1, 2, 3)], "path STRING, y INT, x INT, r INT, g INT, b INT")
     with pytest.raises(Exception):
         im.assemble_images(pixels).collect()
+
+
+def test_generators_are_seeded_and_partition_independent(spark):
+    from lattica.sources import generate as G
+
+    a = G.random_vector(spark, 1000, 4005).orderBy("pos").collect()
+    b = G.random_vector(spark, 1000, 4005).repartition(7).orderBy("pos").collect()
+    assert a == b
+    assert all(0 <= r["value"] <= 1000 for r in a)
+    m = G.random_matrix(spark, 100, 100, 1).toPandas()
+    assert len(m) == 10000 and m["v"].between(0, 99).all()
+    w = G.random_normal_matrix(spark, 200, 50, 0).toPandas()["v"].to_numpy() * np.sqrt(50)
+    assert abs(w.mean()) < 0.05 and abs(w.std() - 1) < 0.05
