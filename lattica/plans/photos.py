@@ -31,6 +31,11 @@ def _kernels(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "filter_kernels")
 
 
+# Images above this size are filtered as bands of BAND_ROWS rows spread over many tasks.
+MAX_WHOLE_IMAGE_BYTES = 32 * 1024 * 1024
+BAND_ROWS = 256
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -111,7 +116,8 @@ def photo_blur_job(spark: SparkSession, table_dir: str, out_dir: str | None = No
     photos = _photos(spark, table_dir)
     ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
     clean = ph.clean_images(photos).withColumnRenamed("data_rgb", "data")
-    return _write_and_read(im.filtered_images(clean, im.BOX_WEIGHTS), f"{out}/blurred")
+    blurred = im.filtered_images_banded(clean, im.BOX_WEIGHTS, MAX_WHOLE_IMAGE_BYTES, BAND_ROWS)
+    return _write_and_read(blurred, f"{out}/blurred")
 
 
 def photo_filter_job(spark: SparkSession, table_dir: str, kernel: str = "sobel_x", out_dir: str | None = None) -> DataFrame:
@@ -121,7 +127,7 @@ def photo_filter_job(spark: SparkSession, table_dir: str, kernel: str = "sobel_x
     photos = _photos(spark, table_dir)
     ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
     clean = ph.clean_images(photos).withColumnRenamed("data_rgb", "data")
-    filtered = im.filtered_images(clean, weights).select(
+    filtered = im.filtered_images_banded(clean, weights, MAX_WHOLE_IMAGE_BYTES, BAND_ROWS).select(
         "path", F.lit(kernel_id).cast("long").alias("kernel_id"), "height", "width", "channels", "data"
     )
     return _write_and_read(filtered, f"{out}/filtered")

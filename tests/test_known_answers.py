@@ -226,3 +226,14 @@ def test_generators_are_seeded_and_partition_independent(spark):
     assert len(m) == 10000 and m["v"].between(0, 99).all()
     w = G.random_normal_matrix(spark, 200, 50, 0).toPandas()["v"].to_numpy() * np.sqrt(50)
     assert abs(w.mean()) < 0.05 and abs(w.std() - 1) < 0.05
+
+
+@pytest.mark.parametrize("rows", [1, 2, 5, 64])
+def test_banded_filter_equals_whole_image(spark, rows):
+    rng = np.random.default_rng(7)
+    imgs = [(f"p{k}", h, w, c, rng.integers(0, 256, h * w * c, dtype=np.uint8).tobytes())
+            for k, (h, w, c) in enumerate([(1, 5, 3), (2, 9, 1), (3, 3, 3), (17, 11, 3), (40, 6, 1)])]
+    df = spark.createDataFrame(imgs, "path STRING, height INT, width INT, channels INT, data BINARY")
+    whole = {r["path"]: bytes(r["data"]) for r in im.filtered_images(df, im.BOX_WEIGHTS).collect()}
+    banded = {r["path"]: bytes(r["data"]) for r in im.filtered_images_banded(df, im.BOX_WEIGHTS, 0, rows).collect()}
+    assert banded == whole
