@@ -164,3 +164,19 @@ def fetch_rows(cells: DataFrame, shapes: DataFrame, first: int, last: int, keys:
     ok = checked.where(F.col("reason").isNull()).select(*keys)
     rows = cells.where(F.col("i").between(first, last)).join(ok, keys, "left_semi")
     return rows, checked.where(F.col("reason").isNotNull())
+
+
+def matmul_by_size(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], work: DataFrame, threshold: int = 1 << 22, tile: int = 128
+) -> DataFrame:
+    """Exact products that pick a method per matrix pair from its size.
+
+    ``work`` lists ``keys`` and ``work = rows(A) * inner * cols(B)``. Pairs with at most
+    ``threshold`` multiply-adds use the cell join; larger (dense) pairs use ``tile``-square
+    blocks, so a large product never expands into one row per multiply-add.
+    """
+    keys = list(keys)
+    large = work.where(F.col("work") > threshold).select(*keys)
+    small_a, small_b = a.join(large, keys, "left_anti"), b.join(large, keys, "left_anti")
+    big_a, big_b = a.join(large, keys, "left_semi"), b.join(large, keys, "left_semi")
+    return matmul(small_a, small_b, keys).unionByName(matmul_blocked(big_a, big_b, keys, tile))

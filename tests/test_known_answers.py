@@ -237,3 +237,14 @@ def test_banded_filter_equals_whole_image(spark, rows):
     whole = {r["path"]: bytes(r["data"]) for r in im.filtered_images(df, im.BOX_WEIGHTS).collect()}
     banded = {r["path"]: bytes(r["data"]) for r in im.filtered_images_banded(df, im.BOX_WEIGHTS, 0, rows).collect()}
     assert banded == whole
+
+
+def test_size_routed_product(spark):
+    a = np.arange(1, 13).reshape(3, 4)
+    b = np.arange(8, 0, -1).reshape(4, 2)
+    ca = _cells(spark, a).withColumn("k", F.lit("s"))
+    cb = _cells(spark, b).withColumn("k", F.lit("s"))
+    for threshold in (0, 10**6):
+        work = spark.createDataFrame([("s", 24)], "k STRING, work LONG")
+        got = _dense(mx.matmul_by_size(ca, cb, ["k"], work, threshold=threshold, tile=2), (3, 2))
+        assert (got == a @ b).all()
