@@ -30,12 +30,16 @@ def _values(spark: SparkSession, table_dir: str, files=None) -> DataFrame:
     return reliable_checkpoint(parse_vectors(lines))
 
 
-RUN_FILES = F.col("path").startswith("runs/")
-BENCH_FILE = F.col("path") == BENCH_PATH
+def _run_files():
+    return F.col("path").startswith("runs/")
+
+
+def _bench_file():
+    return F.col("path") == BENCH_PATH
 
 
 def _runs(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _values(spark, table_dir, RUN_FILES).withColumn(
+    return _values(spark, table_dir, _run_files()).withColumn(
         "group_path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     ).withColumn("run", F.regexp_extract("path", r"([^/]*)$", 1))
 
@@ -82,7 +86,7 @@ def hot_vector_sort(spark: SparkSession, table_dir: str) -> DataFrame:
 
     The range exchange splits on ``(value, src_pos)``, so the repeated value's rows spread
     over many partitions instead of landing in one."""
-    src = _values(spark, table_dir, BENCH_FILE).select(
+    src = _values(spark, table_dir, _bench_file()).select(
         F.col("pos").alias("src_pos"), "value"
     )
     return global_rank(src, ["value", "src_pos"], "pos").select("pos", "src_pos", "value")
@@ -95,7 +99,7 @@ def bucketize(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:
 
 def vector_bucket_counts(spark: SparkSession, table_dir: str, k: int = 1000) -> DataFrame:
     """Histogram of the benchmark vector over ``k`` ranges: count and value bounds."""
-    bench = _values(spark, table_dir, BENCH_FILE)
+    bench = _values(spark, table_dir, _bench_file())
     return od.bucketize(bench, ["path"], k).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
@@ -123,7 +127,7 @@ def approx_split_points(spark: SparkSession, table_dir: str, k: int = 4) -> Data
 
 def pivot_partition(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each run file partitioned around its last value, both sides in input order."""
-    runs = _values(spark, table_dir, RUN_FILES)
+    runs = _values(spark, table_dir, _run_files())
     return od.pivot_partition(runs, ["path"]).select("path", "new_pos", "value", "pivot_at")
 
 
@@ -148,7 +152,7 @@ def vector_dot(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def merge_sorted(spark: SparkSession, table_dir: str) -> DataFrame:
     """All run files merged into one order; ties go to the earlier run path, then position."""
-    runs = _values(spark, table_dir, RUN_FILES).select(
+    runs = _values(spark, table_dir, _run_files()).select(
         F.col("path").alias("run"), F.col("pos").alias("src_pos"), "value"
     )
     return global_rank(runs, ["value", "run", "src_pos"], "pos").select("pos", "value", "run", "src_pos")
@@ -184,7 +188,7 @@ def run_merge_job(spark: SparkSession, table_dir: str, out_dir: str | None = Non
 
 def check_sorted(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each run file against its own sorted order: pass, or the first differing index."""
-    runs = _values(spark, table_dir, RUN_FILES)
+    runs = _values(spark, table_dir, _run_files())
     expected = od.sort_sequences(runs, ["path"]).select("path", "pos", "value")
     mismatch = od.first_mismatch(runs, expected, ["path"])
     paths = read_table(spark, table_dir, "vector_lines").where(F.col("path").startswith("runs/")).select("path").distinct()
