@@ -355,3 +355,24 @@ ONE_HOT_SQL = DIGIT_EXAMPLES_CTE + """
 SELECT pos, list_transform(range(10), lambda c: CASE WHEN c = label THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS y
 FROM ex WHERE dataset = 'train'
 """
+
+NORMALIZE_PIXELS_SQL = """
+WITH img AS (
+    SELECT dataset, record_no, hex(arg_min(pixels, record_id)) AS hx, CAST(min(n_rows * n_cols) AS BIGINT) AS n
+    FROM digit_images WHERE octet_length(pixels) = n_rows * n_cols GROUP BY dataset, record_no
+)
+SELECT dataset, record_no,
+       list_transform(range(n), lambda k: ('0x' || substr(hx, 2 * k + 1, 2))::INTEGER / 255.0)::DOUBLE[] AS features
+FROM img
+"""
+
+READ_IDX_SQL = DIGIT_EXAMPLES_CTE + """
+, px AS (
+    SELECT dataset, record_no, hex(arg_min(pixels, record_id)) AS hx, CAST(min(n_rows * n_cols) AS BIGINT) AS n
+    FROM digit_images WHERE octet_length(pixels) = n_rows * n_cols GROUP BY dataset, record_no
+)
+SELECT ex.dataset, ex.pos, ex.record_no,
+       list_transform(range(px.n), lambda k: ('0x' || substr(px.hx, 2 * k + 1, 2))::INTEGER / 255.0)::DOUBLE[] AS features,
+       CAST(ex.label AS INTEGER) AS label
+FROM ex JOIN px USING (dataset, record_no)
+"""

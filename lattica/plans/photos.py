@@ -199,3 +199,37 @@ def photo_export_jpeg(spark: SparkSession, table_dir: str, out_dir: str | None =
     return gray.select("path", "file").join(back.select("file", "height", "width"), "file").select(
         "path", "file", "height", "width"
     )
+
+# Clean three-channel pixels of the earliest valid delivery per path, samples read from the
+# hex text of the B, G, R(, A) bytes.
+CLEAN_PIXELS_CTE = """
+WITH checked AS (
+    SELECT *, height >= 1 AND width >= 1
+              AND ((n_channels = 1 AND mode = 0) OR (n_channels = 3 AND mode = 16) OR (n_channels = 4 AND mode = 24))
+              AND octet_length(data) = CAST(height AS BIGINT) * width * n_channels AS valid
+    FROM photos
+), clean AS (
+    SELECT path, height, width, n_channels, hex(data) AS hx FROM checked WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at, photo_id) = 1
+), rgb AS (
+    SELECT path, CAST(t.k // width AS INTEGER) AS y, CAST(t.k % width AS INTEGER) AS x,
+           ('0x' || substr(hx, 2 * (t.k * n_channels + 2) + 1, 2))::INTEGER AS r,
+           ('0x' || substr(hx, 2 * (t.k * n_channels + 1) + 1, 2))::INTEGER AS g,
+           ('0x' || substr(hx, 2 * (t.k * n_channels) + 1, 2))::INTEGER AS b
+    FROM clean, range(CAST(height AS BIGINT) * width) t(k)
+    WHERE n_channels IN (3, 4)
+)
+"""
+
+SPLIT_CHANNELS_SQL = CLEAN_PIXELS_CTE + "SELECT path, y, x, r, g, b FROM rgb"
+
+GRAYSCALE_SQL = CLEAN_PIXELS_CTE + """
+SELECT path, y, x, CAST(floor((0.299::DOUBLE * r + 0.587::DOUBLE * g) + 0.114::DOUBLE * b) AS INTEGER) AS gray
+FROM rgb
+"""
+
+GRAYSCALE_ROUNDED_SQL = CLEAN_PIXELS_CTE + """
+SELECT path, y, x,
+       CAST(round_even((0.299::FLOAT * r::FLOAT + 0.587::FLOAT * g::FLOAT) + 0.114::FLOAT * b::FLOAT, 0) AS INTEGER) AS gray
+FROM rgb
+"""

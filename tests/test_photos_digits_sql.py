@@ -14,6 +14,11 @@ CASES = [
     ("digit_quarantine", D.digit_quarantine, D.DIGIT_QUARANTINE_SQL),
     ("minibatches", D.minibatches, D.MINIBATCHES_SQL),
     ("one_hot", D.one_hot, D.ONE_HOT_SQL),
+    ("split_channels", P.split_channels, P.SPLIT_CHANNELS_SQL),
+    ("grayscale", P.grayscale, P.GRAYSCALE_SQL),
+    ("grayscale_rounded", P.grayscale_rounded, P.GRAYSCALE_ROUNDED_SQL),
+    ("normalize_pixels", D.normalize_pixels, D.NORMALIZE_PIXELS_SQL),
+    ("read_idx", D.read_idx, D.READ_IDX_SQL),
 ]
 
 
