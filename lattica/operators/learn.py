@@ -384,7 +384,6 @@ def train(
     the loss and error of each data set in ``eval_df`` (a ``dataset`` column names them)."""
     if mode not in ("sync", "averaged"):
         raise ValueError("mode must be 'sync' or 'averaged'")
-    spark = train_df.sparkSession
     result = TrainResult(model)
     n_rows = train_df.count()
     if mode == "sync":
