@@ -21,7 +21,12 @@ from pyspark.sql.types import BinaryType
 
 ENCODER_CLASS = "lattica.jpeg.GrayJpegEncoder"
 ENCODER_FUNCTION = "lattica_gray_jpeg"
-_SOURCE = os.path.join(os.path.dirname(__file__), "java", "GrayJpegEncoder.java")
+IMAGE_ENCODER_CLASS = "lattica.jpeg.ImageJpegEncoder"
+IMAGE_ENCODER_FUNCTION = "lattica_image_jpeg"
+_SOURCES = [
+    os.path.join(os.path.dirname(__file__), "java", "GrayJpegEncoder.java"),
+    os.path.join(os.path.dirname(__file__), "java", "ImageJpegEncoder.java"),
+]
 _REGISTERED: set[int] = set()
 
 
@@ -36,7 +41,7 @@ def _build_jar() -> str:
     classes = os.path.join(work, "classes")
     os.makedirs(classes)
     subprocess.run(
-        ["javac", "-nowarn", "-cp", _spark_jars(), "-d", classes, _SOURCE], check=True, capture_output=True
+        ["javac", "-nowarn", "-cp", _spark_jars(), "-d", classes, *_SOURCES], check=True, capture_output=True
     )
     jar = os.path.join(work, "lattica-jpeg.jar")
     with zipfile.ZipFile(jar, "w") as zf:
@@ -48,11 +53,13 @@ def _build_jar() -> str:
 
 
 def register_encoder(spark: SparkSession) -> str:
-    """Make the SQL function ``lattica_gray_jpeg(gray, height, width)`` available."""
+    """Make the SQL functions ``lattica_gray_jpeg(gray, height, width)`` and
+    ``lattica_image_jpeg(data, height, width, channels)`` available."""
     key = id(spark)
     if key not in _REGISTERED:
         spark.sql(f"ADD JAR '{_build_jar()}'")
         spark.udf.registerJavaFunction(ENCODER_FUNCTION, ENCODER_CLASS, BinaryType())
+        spark.udf.registerJavaFunction(IMAGE_ENCODER_FUNCTION, IMAGE_ENCODER_CLASS, BinaryType())
         _REGISTERED.add(key)
     return ENCODER_FUNCTION
 
@@ -68,6 +75,20 @@ def encode_gray(images: DataFrame) -> DataFrame:
     return images.withColumn("jpeg", F.call_function(fn, F.col("gray"), F.col("height"), F.col("width")))
 
 
+def encode_images(images: DataFrame) -> DataFrame:
+    """Add ``jpeg``: each ``path, height, width, channels, data`` image (gray, or R, G, B)
+    encoded at quality 100."""
+    register_encoder(images.sparkSession)
+    return images.withColumn(
+        "jpeg", F.call_function(IMAGE_ENCODER_FUNCTION, F.col("data"), F.col("height"), F.col("width"), F.col("channels"))
+    )
+
+
+def write_images(images: DataFrame, out_dir: str) -> None:
+    """Encode every image as a JPEG file named after its path (extension ``.jpg``)."""
+    write_files(encode_images(images).withColumn("file", jpeg_file_name()), out_dir)
+
+
 def write_files(encoded: DataFrame, out_dir: str) -> None:
     """Write each row's ``jpeg`` bytes to ``out_dir/<file>``; each task writes its own rows."""
     root = out_dir.rstrip("/")

@@ -36,3 +36,22 @@ def test_read_images_decodes_exported_files(spark, small_dir):
         img = images[rec.file]
         assert (img["height"], img["width"], img["channels"]) == (rec.height, rec.width, 1)
         assert len(img["data"]) == rec.height * rec.width
+
+
+def test_colour_images_round_trip_within_jpeg_loss(spark):
+    yy, xx = np.mgrid[0:24, 0:32]
+    rgb = np.stack([xx * 8, yy * 10, (xx + yy) * 4], axis=2).clip(0, 255).astype(np.uint8)  # smooth test pattern
+    gray = (yy * 9).astype(np.uint8)
+    df = spark.createDataFrame(
+        [("c/one.png", 24, 32, 3, rgb.tobytes()), ("g/two.PNG", 24, 32, 1, gray.tobytes())],
+        "path STRING, height INT, width INT, channels INT, data BINARY",
+    )
+    out = tempfile.mkdtemp(prefix="jpeg-colour-")
+    jpeg.write_images(df, out)
+    back = {r["path"]: r for r in jpeg.read_images(spark, out).collect()}
+    assert set(back) == {"c/one.jpg", "g/two.jpg"}
+    got = np.frombuffer(bytes(back["c/one.jpg"]["data"]), dtype=np.uint8).reshape(24, 32, 3).astype(int)
+    assert back["c/one.jpg"]["channels"] == 3
+    assert np.abs(got - rgb.astype(int)).mean() < 3
+    got_gray = np.frombuffer(bytes(back["g/two.jpg"]["data"]), dtype=np.uint8).astype(int)
+    assert np.abs(got_gray - gray.ravel().astype(int)).max() <= 8
