@@ -61,7 +61,7 @@ def _gray(a):
 
 
 @pytest.fixture(scope="module")
-def reference(table_dir):
+def expected_images(table_dir):
     return _clean_photos(table_dir)
 
 
@@ -69,28 +69,28 @@ def _images(df, col):
     return {r["path"]: (r["height"], r["width"], bytes(r[col])) for r in df.collect()}
 
 
-def test_ingest_keeps_first_valid_delivery(spark, table_dir, reference):
+def test_ingest_keeps_first_valid_delivery(spark, table_dir, expected_images):
     got = _images(P.photo_ingest(spark, table_dir), "data_rgb")
-    assert got == {p: (a.shape[0], a.shape[1], a.tobytes()) for p, a in reference.items()}
+    assert got == {p: (a.shape[0], a.shape[1], a.tobytes()) for p, a in expected_images.items()}
 
 
-def test_gray_job(spark, table_dir, reference):
+def test_gray_job(spark, table_dir, expected_images):
     got = _images(P.photo_gray_job(spark, table_dir), "gray")
-    want = {p: (a.shape[0], a.shape[1], _gray(a).astype(np.uint8).tobytes()) for p, a in reference.items()}
+    want = {p: (a.shape[0], a.shape[1], _gray(a).astype(np.uint8).tobytes()) for p, a in expected_images.items()}
     assert got == want
 
 
-def test_blur_job(spark, table_dir, reference):
+def test_blur_job(spark, table_dir, expected_images):
     got = _images(P.photo_blur_job(spark, table_dir), "data")
     box = [1 / 9] * 9
-    for path, a in reference.items():
+    for path, a in expected_images.items():
         planes = [_filter(a[:, :, k], box) for k in range(a.shape[2])]
         want = np.stack(planes, axis=2).astype(np.uint8).tobytes()
         assert got[path] == (a.shape[0], a.shape[1], want), path
 
 
-def test_pixel_queries(spark, table_dir, reference):
-    rgb = {p: a for p, a in reference.items() if a.shape[2] == 3}
+def test_pixel_queries(spark, table_dir, expected_images):
+    rgb = {p: a for p, a in expected_images.items() if a.shape[2] == 3}
     gray = {(r["path"], r["y"], r["x"]): r["gray"] for r in P.grayscale(spark, table_dir).collect()}
     padded = {(r["path"], r["y"], r["x"]): r["value"] for r in P.filter_3x3_padded(spark, table_dir).collect()}
     assert len(gray) == sum(a.shape[0] * a.shape[1] for a in rgb.values())
