@@ -101,3 +101,49 @@ def test_pixel_queries(spark, table_dir, expected_images):
             for x in range(a.shape[1]):
                 assert gray[(path, y, x)] == g[y, x]
                 assert padded[(path, y, x)] == pad[y, x]
+
+
+def _kernel(table_dir, name):
+    rows = pq.read_table(os.path.join(table_dir, "filter_kernels.parquet")).to_pylist()
+    hits = sorted((r for r in rows if r["name"].strip().lower() == name), key=lambda r: r["kernel_id"])
+    return hits[0]["kernel_id"], hits[0]["weights"]
+
+
+def _truncating(plane):
+    h, w = plane.shape
+    out = np.zeros((h, w), dtype=int)
+    if h < 3 or w < 3:
+        return out
+    for y in range(1, h - 1):
+        for x in range(1, w - 1):
+            acc = 0.0
+            for dy in (-1, 0, 1):
+                for dx in (-1, 0, 1):
+                    acc = float(np.trunc(acc + float(plane[y + dy, x + dx]) * (1.0 / 9.0)))
+            out[y, x] = 255 if acc > 255 else 0 if acc < 0 else int(acc)
+    return out
+
+
+def test_named_kernel_jobs(spark, table_dir, expected_images):
+    sobel_id, sobel = _kernel(table_dir, "sobel_x")
+    _, emboss = _kernel(table_dir, "emboss")
+    got = {r["path"]: r for r in P.photo_filter_job(spark, table_dir).collect()}
+    red = {(r["path"], r["y"], r["x"]): r["value"] for r in P.filter_3x3(spark, table_dir).collect()}
+    trunc = {(r["path"], r["y"], r["x"]): r["value"] for r in P.filter_3x3_truncating(spark, table_dir).collect()}
+    for path, a in expected_images.items():
+        planes = np.stack([_filter(a[:, :, k], sobel) for k in range(a.shape[2])], axis=2).astype(np.uint8)
+        assert got[path]["kernel_id"] == sobel_id
+        assert bytes(got[path]["data"]) == planes.tobytes(), path
+        if a.shape[2] == 3:
+            e, t = _filter(a[:, :, 0], emboss), _truncating(a[:, :, 0])
+            for y in range(a.shape[0]):
+                for x in range(a.shape[1]):
+                    assert red[(path, y, x)] == e[y, x]
+                    assert trunc[(path, y, x)] == t[y, x]
+
+
+def test_gray_then_blur(spark, table_dir, expected_images):
+    got = {r["path"]: bytes(r["gray_blur"]) for r in P.photo_gray_then_blur(spark, table_dir).collect()}
+    for path, a in expected_images.items():
+        want = _filter(_gray(a).astype(np.uint8), [1 / 9] * 9).astype(np.uint8).tobytes()
+        assert got[path] == want, path
