@@ -38,9 +38,27 @@ def matrix_file_status(spark: SparkSession, table_dir: str) -> DataFrame:
     return _parsed(spark, table_dir).versions
 
 
-def matrix_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cell store: every cell of the current version of each valid matrix file."""
-    return _parsed(spark, table_dir).cells().select(*CELL_COLUMNS)
+def matrix_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cell store: every cell of the current version of each valid matrix file.
+
+    Writes the store range-partitioned and sorted by ``(path, i, j)``, so Parquet row-group
+    statistics let a later row-range filter skip data, and the quarantine of paths whose
+    current version is invalid; returns the written store."""
+    parsed = _parsed(spark, table_dir)
+    out = out_dir or new_run_dir(spark, "matrix_ingest")
+    parsed.versions.where(F.col("is_current") & (F.col("status") != "ok")).select(
+        "path", "modified_at", F.col("status").alias("reason")
+    ).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        parsed.cells()
+        .select(*CELL_COLUMNS)
+        .repartitionByRange(n, "path", "i")
+        .sortWithinPartitions("path", "i", "j")
+        .write.mode("errorifexists")
+        .parquet(f"{out}/cells")
+    )
+    return spark.read.parquet(f"{out}/cells")
 
 
 def matrix_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -44,9 +44,14 @@ def _runs(spark: SparkSession, table_dir: str) -> DataFrame:
     ).withColumn("run", F.regexp_extract("path", r"([^/]*)$", 1))
 
 
-def read_vector_text(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Positioned values of every vector file, each cut at its first bad token."""
-    return _values(spark, table_dir)
+def read_vector_text(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Positioned values of every vector file, each cut at its first bad token. Writes the
+    parsed table and a report of the files cut at a bad token; returns the parsed table."""
+    lines = read_table(spark, table_dir, "vector_lines")
+    out = out_dir or new_run_dir(spark, "read_vector_text")
+    _status(lines).where(F.col("cut_at").isNotNull()).write.mode("errorifexists").parquet(f"{out}/cut_files")
+    parse_vectors(lines).write.mode("errorifexists").parquet(f"{out}/values")
+    return spark.read.parquet(f"{out}/values")
 
 
 def vector_file_status(spark: SparkSession, table_dir: str) -> DataFrame:
