@@ -233,3 +233,79 @@ SELECT path, y, x,
        CAST(round_even((0.299::FLOAT * r::FLOAT + 0.587::FLOAT * g::FLOAT) + 0.114::FLOAT * b::FLOAT, 0) AS INTEGER) AS gray
 FROM rgb
 """
+
+
+def _filter_sql(channel: str, weights: str, mode: str = "clamped") -> str:
+    """SQL of a 3x3 filter of one channel of the clean RGB pixels.
+
+    ``weights`` is a SQL list of nine weights, row-major. ``clamped`` adds float32 products
+    centre, W, E, N, NW, NE, S, SW, SE and leaves a black border; ``padded`` also filters the
+    border with outside neighbours 0; ``truncating`` truncates a double running sum after
+    each tap in row-major order; ``raw`` returns the unclamped float32 sum of interior pixels.
+    """
+    offsets = {"c": (0, 0), "w": (0, -1), "e": (0, 1), "n": (-1, 0), "nw": (-1, -1), "ne": (-1, 1), "s": (1, 0), "sw": (1, -1), "se": (1, 1)}
+    index = {name: (dy + 1) * 3 + dx + 2 for name, (dy, dx) in offsets.items()}
+    joins = "\n".join(
+        f"LEFT JOIN rgb t_{k} ON t_{k}.path = p.path AND t_{k}.y = p.y + ({dy}) AND t_{k}.x = p.x + ({dx})"
+        for k, (dy, dx) in offsets.items()
+    )
+    taps = ", ".join(f"coalesce(t_{k}.{channel}, 0) AS v_{k}" for k in offsets)
+    float_terms = [f"(v_{k}::FLOAT * (wt[{index[k]}])::FLOAT)" for k in ("c", "w", "e", "n", "nw", "ne", "s", "sw", "se")]
+    fsum = float_terms[0]
+    for term in float_terms[1:]:
+        fsum = f"({fsum} + {term})"
+    if mode == "truncating":
+        acc = "0.0::DOUBLE"
+        for k in ("nw", "n", "ne", "w", "c", "e", "sw", "s", "se"):
+            acc = f"trunc({acc} + v_{k}::DOUBLE * (1.0::DOUBLE / 9.0::DOUBLE))"
+        total = acc
+    else:
+        total = fsum
+    clamp = f"CASE WHEN s > 255 THEN 255 WHEN s < 0 THEN 0 ELSE CAST(trunc(s) AS INTEGER) END"
+    interior = "p.y BETWEEN 1 AND p.height - 2 AND p.x BETWEEN 1 AND p.width - 2"
+    if mode == "raw":
+        select = f"SELECT path, y, x, s AS raw, {clamp} AS clamped FROM sums WHERE interior"
+    elif mode == "padded":
+        select = f"SELECT path, y, x, {clamp} AS value FROM sums"
+    else:
+        select = f"SELECT path, y, x, CASE WHEN interior THEN {clamp} ELSE 0 END AS value FROM sums"
+    return (
+        CLEAN_PIXELS_CTE
+        + f""", dims AS (SELECT path, height, width FROM clean),
+pixels AS (SELECT r.*, d.height, d.width FROM rgb r JOIN dims d USING (path)),
+gathered AS (
+    SELECT p.path, p.y, p.x, {interior} AS interior, {taps}
+    FROM pixels p
+{joins}
+), sums AS (
+    SELECT path, y, x, interior, {total} AS s FROM gathered, (SELECT {weights} AS wt) k
+)
+{select}
+"""
+    )
+
+
+_BOX = "[" + ", ".join(["1.0 / 9.0"] * 9) + "]::DOUBLE[]"
+
+
+def _named_weights(name: str) -> str:
+    return (
+        "(SELECT weights FROM filter_kernels WHERE lower(trim(name)) = '"
+        + name
+        + "' ORDER BY kernel_id LIMIT 1)"
+    )
+
+
+BOX_BLUR_SQL = (
+    "SELECT r.path, r.y, r.x, r.value AS r, g.value AS g, b.value AS b FROM ("
+    + _filter_sql("r", _BOX)
+    + ") r JOIN ("
+    + _filter_sql("g", _BOX)
+    + ") g USING (path, y, x) JOIN ("
+    + _filter_sql("b", _BOX)
+    + ") b USING (path, y, x)"
+)
+FILTER_3X3_SQL = _filter_sql("r", _named_weights("emboss"))
+FILTER_3X3_PADDED_SQL = _filter_sql("r", _BOX, "padded")
+FILTER_3X3_TRUNCATING_SQL = _filter_sql("r", _BOX, "truncating")
+CLAMP_PIXELS_SQL = _filter_sql("r", _named_weights("outline"), "raw")

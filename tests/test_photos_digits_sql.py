@@ -17,6 +17,11 @@ CASES = [
     ("split_channels", P.split_channels, P.SPLIT_CHANNELS_SQL),
     ("grayscale", P.grayscale, P.GRAYSCALE_SQL),
     ("grayscale_rounded", P.grayscale_rounded, P.GRAYSCALE_ROUNDED_SQL),
+    ("box_blur", P.box_blur, P.BOX_BLUR_SQL),
+    ("filter_3x3", P.filter_3x3, P.FILTER_3X3_SQL),
+    ("filter_3x3_padded", P.filter_3x3_padded, P.FILTER_3X3_PADDED_SQL),
+    ("filter_3x3_truncating", P.filter_3x3_truncating, P.FILTER_3X3_TRUNCATING_SQL),
+    ("clamp_pixels", P.clamp_pixels, P.CLAMP_PIXELS_SQL),
     ("normalize_pixels", D.normalize_pixels, D.NORMALIZE_PIXELS_SQL),
     ("read_idx", D.read_idx, D.READ_IDX_SQL),
 ]
