@@ -395,3 +395,11 @@ FROM served s JOIN win w ON w.op = s.op
 JOIN cells a ON a.path = w.lp JOIN cells b ON b.path = w.rp AND a.j = b.i
 GROUP BY s.op, a.i, b.j
 """
+
+WRITE_MATRIX_TEXT_SQL = MATRIX_VERSIONS_CTE + """
+SELECT path, CAST(0 AS BIGINT) AS line_no, CAST(rows AS VARCHAR) || ' ' || CAST(cols AS VARCHAR) AS text
+FROM status WHERE is_current AND status = 'ok'
+UNION ALL
+SELECT path, i + 1 AS line_no, string_agg(CAST(v AS VARCHAR) || ' ', '' ORDER BY j) AS text
+FROM cells GROUP BY path, i
+"""

@@ -309,3 +309,42 @@ FILTER_3X3_SQL = _filter_sql("r", _named_weights("emboss"))
 FILTER_3X3_PADDED_SQL = _filter_sql("r", _BOX, "padded")
 FILTER_3X3_TRUNCATING_SQL = _filter_sql("r", _BOX, "truncating")
 CLAMP_PIXELS_SQL = _filter_sql("r", _named_weights("outline"), "raw")
+
+_CLEAN_HEX_CTE = """
+WITH checked AS (
+    SELECT *, height >= 1 AND width >= 1
+              AND ((n_channels = 1 AND mode = 0) OR (n_channels = 3 AND mode = 16) OR (n_channels = 4 AND mode = 24))
+              AND octet_length(data) = CAST(height AS BIGINT) * width * n_channels AS valid
+    FROM photos
+), clean AS (
+    SELECT *, hex(data) AS hx FROM checked WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at, photo_id) = 1
+), rgb_hex AS (
+    SELECT path, unhex(string_agg(
+               substr(hx, 2 * (t.k * n_channels + 2) + 1, 2) || substr(hx, 2 * (t.k * n_channels + 1) + 1, 2)
+               || substr(hx, 2 * (t.k * n_channels) + 1, 2), '' ORDER BY t.k)) AS data_rgb
+    FROM clean, range(CAST(height AS BIGINT) * width) t(k)
+    WHERE n_channels IN (3, 4) GROUP BY path
+)
+"""
+
+PHOTO_INGEST_SQL = _CLEAN_HEX_CTE + """
+SELECT c.path, c.photo_id, c.received_at, c.captured_at, c.height, c.width,
+       CASE WHEN c.n_channels = 1 THEN 1 ELSE 3 END AS channels,
+       CASE WHEN c.n_channels = 1 THEN c.data ELSE r.data_rgb END AS data_rgb
+FROM clean c LEFT JOIN rgb_hex r USING (path)
+"""
+
+ASSEMBLE_IMAGES_SQL = _CLEAN_HEX_CTE + """
+SELECT c.path, c.height, c.width, r.data_rgb AS data FROM clean c JOIN rgb_hex r USING (path)
+"""
+
+PHOTO_GRAY_JOB_SQL = CLEAN_PIXELS_CTE + """
+, gray AS (
+    SELECT path, unhex(string_agg(printf('%02X', CAST(floor((0.299::DOUBLE * r + 0.587::DOUBLE * g) + 0.114::DOUBLE * b) AS INTEGER)), ''
+                                  ORDER BY y, x)) AS gray
+    FROM rgb GROUP BY path
+)
+SELECT c.path, c.height, c.width, CASE WHEN c.n_channels = 1 THEN unhex(c.hx) ELSE g.gray END AS gray
+FROM clean c LEFT JOIN gray g USING (path)
+"""

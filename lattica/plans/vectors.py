@@ -440,3 +440,9 @@ SELECT group_path, row_number() OVER (PARTITION BY group_path ORDER BY value, ru
        run, pos AS src_pos, value
 FROM runs WHERE group_path NOT IN (SELECT group_path FROM descents)
 """
+
+WRITE_VECTOR_TEXT_SQL = PARSED_VECTORS_CTE + """
+, texts AS (SELECT path, string_agg(CAST(value AS VARCHAR) || ' ', '' ORDER BY pos) AS text FROM vals GROUP BY path)
+SELECT f.path, coalesce(t.text, '') AS text
+FROM (SELECT DISTINCT path FROM vector_lines) f LEFT JOIN texts t USING (path)
+"""

@@ -86,7 +86,7 @@ def oracle(table_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None

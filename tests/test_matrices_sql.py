@@ -16,6 +16,7 @@ CASES = [
     ("matmul_a_bt", M.matmul_a_bt, M.MATMUL_A_BT_SQL),
     ("matmul_request_status", M.matmul_request_status, M.MATMUL_REQUEST_STATUS_SQL),
     ("matmul_request_job", M.matmul_request_job, M.MATMUL_REQUEST_JOB_SQL),
+    ("write_matrix_text", M.write_matrix_text, M.WRITE_MATRIX_TEXT_SQL),
 ]
 
 

@@ -17,6 +17,9 @@ CASES = [
     ("split_channels", P.split_channels, P.SPLIT_CHANNELS_SQL),
     ("grayscale", P.grayscale, P.GRAYSCALE_SQL),
     ("grayscale_rounded", P.grayscale_rounded, P.GRAYSCALE_ROUNDED_SQL),
+    ("photo_ingest", P.photo_ingest, P.PHOTO_INGEST_SQL),
+    ("assemble_images", P.assemble_images, P.ASSEMBLE_IMAGES_SQL),
+    ("photo_gray_job", P.photo_gray_job, P.PHOTO_GRAY_JOB_SQL),
     ("box_blur", P.box_blur, P.BOX_BLUR_SQL),
     ("filter_3x3", P.filter_3x3, P.FILTER_3X3_SQL),
     ("filter_3x3_padded", P.filter_3x3_padded, P.FILTER_3X3_PADDED_SQL),

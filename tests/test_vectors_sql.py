@@ -26,6 +26,7 @@ CASES = [
     ("merge_sorted", V.merge_sorted, V.MERGE_SORTED_SQL),
     ("check_sorted", V.check_sorted, V.CHECK_SORTED_SQL),
     ("run_merge_job", V.run_merge_job, V.RUN_MERGE_JOB_SQL),
+    ("write_vector_text", V.write_vector_text, V.WRITE_VECTOR_TEXT_SQL),
 ]
 
 
