@@ -348,3 +348,66 @@ PHOTO_GRAY_JOB_SQL = CLEAN_PIXELS_CTE + """
 SELECT c.path, c.height, c.width, CASE WHEN c.n_channels = 1 THEN unhex(c.hx) ELSE g.gray END AS gray
 FROM clean c LEFT JOIN gray g USING (path)
 """
+
+# Every sample of every clean image as (path, ch, y, x, v): R, G, B planes of colour images
+# (alpha dropped) and the single plane of gray ones.
+_PLANES_CTE = """
+WITH checked AS (
+    SELECT *, height >= 1 AND width >= 1
+              AND ((n_channels = 1 AND mode = 0) OR (n_channels = 3 AND mode = 16) OR (n_channels = 4 AND mode = 24))
+              AND octet_length(data) = CAST(height AS BIGINT) * width * n_channels AS valid
+    FROM photos
+), clean AS (
+    SELECT path, height, width, n_channels, CASE WHEN n_channels = 1 THEN 1 ELSE 3 END AS channels,
+           hex(data) AS hx
+    FROM checked WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at, photo_id) = 1
+), planes AS (
+    SELECT path, height, width, channels, ch.c AS ch,
+           CAST(t.k // width AS INTEGER) AS y, CAST(t.k % width AS INTEGER) AS x,
+           ('0x' || substr(hx, 2 * (t.k * n_channels + CASE WHEN n_channels = 1 THEN 0 ELSE 2 - ch.c END) + 1, 2))::INTEGER AS v
+    FROM clean, range(CAST(height AS BIGINT) * width) t(k), range(3) ch(c)
+    WHERE ch.c < channels
+)
+"""
+
+
+def _image_filter_sql(weights: str, kernel_id: str | None = None) -> str:
+    """SQL of the clamped float32 3x3 filter of every channel of every clean image, packed
+    back into interleaved bytes per path."""
+    offsets = {"c": (0, 0), "w": (0, -1), "e": (0, 1), "n": (-1, 0), "nw": (-1, -1), "ne": (-1, 1), "s": (1, 0), "sw": (1, -1), "se": (1, 1)}
+    joins = "\n".join(
+        f"LEFT JOIN planes t_{k} ON t_{k}.path = p.path AND t_{k}.ch = p.ch AND t_{k}.y = p.y + ({dy}) AND t_{k}.x = p.x + ({dx})"
+        for k, (dy, dx) in offsets.items()
+    )
+    taps = ", ".join(f"coalesce(t_{k}.v, 0) AS v_{k}" for k in offsets)
+    total = None
+    for k, (dy, dx) in offsets.items():
+        term = f"(v_{k}::FLOAT * (wt[{(dy + 1) * 3 + dx + 2}])::FLOAT)"
+        total = term if total is None else f"({total} + {term})"
+    clamp = "CASE WHEN s > 255 THEN 255 WHEN s < 0 THEN 0 ELSE CAST(trunc(s) AS INTEGER) END"
+    kernel_col = f"CAST({kernel_id} AS BIGINT) AS kernel_id, " if kernel_id else ""
+    return (
+        _PLANES_CTE
+        + f""", gathered AS (
+    SELECT p.path, p.height, p.width, p.channels, p.ch, p.y, p.x,
+           p.y BETWEEN 1 AND p.height - 2 AND p.x BETWEEN 1 AND p.width - 2 AS interior, {taps}
+    FROM planes p
+{joins}
+), sums AS (
+    SELECT *, {total} AS s FROM gathered, (SELECT {weights} AS wt) k
+), outputs AS (
+    SELECT path, height, width, channels, ch, y, x, CASE WHEN interior THEN {clamp} ELSE 0 END AS value FROM sums
+)
+SELECT path, {kernel_col}height, width, channels,
+       unhex(string_agg(printf('%02X', value), '' ORDER BY y, x, ch)) AS data
+FROM outputs GROUP BY path, height, width, channels
+"""
+    )
+
+
+PHOTO_BLUR_JOB_SQL = _image_filter_sql(_BOX)
+PHOTO_FILTER_JOB_SQL = _image_filter_sql(
+    _named_weights("sobel_x"),
+    "(SELECT kernel_id FROM filter_kernels WHERE lower(trim(name)) = 'sobel_x' ORDER BY kernel_id LIMIT 1)",
+)
