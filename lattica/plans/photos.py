@@ -411,3 +411,38 @@ PHOTO_FILTER_JOB_SQL = _image_filter_sql(
     _named_weights("sobel_x"),
     "(SELECT kernel_id FROM filter_kernels WHERE lower(trim(name)) = 'sobel_x' ORDER BY kernel_id LIMIT 1)",
 )
+
+
+def _gray_then_blur_sql() -> str:
+    offsets = {"c": (0, 0), "w": (0, -1), "e": (0, 1), "n": (-1, 0), "nw": (-1, -1), "ne": (-1, 1), "s": (1, 0), "sw": (1, -1), "se": (1, 1)}
+    joins = "\n".join(
+        f"LEFT JOIN grays t_{k} ON t_{k}.path = p.path AND t_{k}.y = p.y + ({dy}) AND t_{k}.x = p.x + ({dx})"
+        for k, (dy, dx) in offsets.items()
+    )
+    total = None
+    for k in offsets:
+        term = f"(coalesce(t_{k}.v, 0)::FLOAT * (1.0 / 9.0)::FLOAT)"
+        total = term if total is None else f"({total} + {term})"
+    return (
+        _PLANES_CTE
+        + f""", grays AS (
+    SELECT path, height, width, y, x,
+           CASE WHEN channels = 1 THEN max(v)
+                ELSE CAST(floor((0.299::DOUBLE * max(v) FILTER (WHERE ch = 0) + 0.587::DOUBLE * max(v) FILTER (WHERE ch = 1))
+                                + 0.114::DOUBLE * max(v) FILTER (WHERE ch = 2)) AS INTEGER) END AS v
+    FROM planes GROUP BY path, height, width, channels, y, x
+), sums AS (
+    SELECT p.path, p.height, p.width, p.y, p.x,
+           p.y BETWEEN 1 AND p.height - 2 AND p.x BETWEEN 1 AND p.width - 2 AS interior, {total} AS s
+    FROM grays p
+{joins}
+)
+SELECT path, height, width,
+       unhex(string_agg(printf('%02X', CASE WHEN NOT interior THEN 0 WHEN s > 255 THEN 255 WHEN s < 0 THEN 0
+                                            ELSE CAST(trunc(s) AS INTEGER) END), '' ORDER BY y, x)) AS gray_blur
+FROM sums GROUP BY path, height, width
+"""
+    )
+
+
+PHOTO_GRAY_THEN_BLUR_SQL = _gray_then_blur_sql()

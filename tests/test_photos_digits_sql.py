@@ -21,6 +21,7 @@ CASES = [
     ("assemble_images", P.assemble_images, P.ASSEMBLE_IMAGES_SQL),
     ("photo_gray_job", P.photo_gray_job, P.PHOTO_GRAY_JOB_SQL),
     ("photo_blur_job", P.photo_blur_job, P.PHOTO_BLUR_JOB_SQL),
+    ("photo_gray_then_blur", P.photo_gray_then_blur, P.PHOTO_GRAY_THEN_BLUR_SQL),
     ("photo_filter_job", P.photo_filter_job, P.PHOTO_FILTER_JOB_SQL),
     ("box_blur", P.box_blur, P.BOX_BLUR_SQL),
     ("filter_3x3", P.filter_3x3, P.FILTER_3X3_SQL),
