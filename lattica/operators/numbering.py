@@ -37,11 +37,12 @@ def global_rank(
     once in the reliable checkpoint folder, so partition counts and row numbers always come
     from the same partitioning, also after a lost executor.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges that turn
+    # out small; merged ranges stay contiguous, so partition order is still key order.
+    exchanged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
+        exchanged
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(

@@ -49,11 +49,10 @@ def matrix_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     parsed.versions.where(F.col("is_current") & (F.col("status") != "ok")).select(
         "path", "modified_at", F.col("status").alias("reason")
     ).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         parsed.cells()
         .select(*CELL_COLUMNS)
-        .repartitionByRange(n, "path", "i")
+        .repartitionByRange("path", "i")
         .sortWithinPartitions("path", "i", "j")
         .write.mode("errorifexists")
         .parquet(f"{out}/cells")

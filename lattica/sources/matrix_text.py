@@ -148,9 +148,8 @@ def matrix_text_lines(cells: DataFrame) -> DataFrame:
 
 def write_matrix_files(lines: DataFrame, out_dir: str) -> None:
     """Write each matrix as text under ``out_dir/path=<path>/``, lines in order."""
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartitionByRange(n, "path", "line_no")
+        lines.repartitionByRange("path", "line_no")
         .sortWithinPartitions("path", "line_no")
         .select("path", "text")
         .write.mode("errorifexists")

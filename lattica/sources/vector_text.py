@@ -88,9 +88,9 @@ def write_vector_files(values: DataFrame, out_dir: str, num_partitions: int | No
     """Write each vector as text under ``out_dir/path=<path>/``: values in ``pos`` order,
     each followed by one space. The part files of a folder, concatenated in name order,
     are the file; no task ever holds a whole file."""
-    n = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.repartitionByRange(num_partitions, "path", "pos") if num_partitions else values.repartitionByRange("path", "pos")
     (
-        values.repartitionByRange(n, "path", "pos")
+        ranged
         .sortWithinPartitions("path", "pos")
         .select("path", F.col("value").cast("string").alias("value"))
         .write.mode("errorifexists")

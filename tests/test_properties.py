@@ -70,3 +70,16 @@ def test_gradients_match_finite_differences():
         d1[i, j] = eps
         fd1 = (loss(np.maximum(x @ (w1 + d1), 0) @ w2) - loss(np.maximum(x @ (w1 - d1), 0) @ w2)) / (2 * eps)
         assert abs(fd1 - g1[i, j]) < 1e-4
+
+
+def test_rank_with_adaptive_ranges(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        xs = [(i * 7919) % 1000 for i in range(3000)]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(xs)], "src LONG, value LONG")
+        got = global_rank(df, ["value", "src"], "pos").orderBy("pos").collect()
+        assert [r["pos"] for r in got] == list(range(len(xs)))
+        assert [(r["value"], r["src"]) for r in got] == sorted((v, i) for i, v in enumerate(xs))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
