@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -45,27 +46,61 @@ PIXEL_RGB_SCHEMA = StructType(
     [StructField("path", StringType())]
     + [StructField(c, IntegerType()) for c in ("y", "x", "r", "g", "b")]
 )
-
-
-def _pixel_frame(path: str, values: dict[str, np.ndarray], height: int, width: int) -> pd.DataFrame:
-    yy, xx = np.divmod(np.arange(height * width, dtype=np.int32), np.int32(width))
-    frame = {"path": np.full(height * width, path, dtype=object), "y": yy, "x": xx}
-    for name, arr in values.items():
-        frame[name] = np.asarray(arr).reshape(-1).astype(np.int32)
-    return pd.DataFrame(frame)
+# Largest number of pixel rows in one Arrow batch handed back to Spark, so that one large
+# image leaves its task as a stream of bounded batches.
+PIXEL_BATCH = 1 << 20
+IMAGE_COLS = ["path", "height", "width", "channels"]
+_ARROW_TYPES = {StringType: pa.string(), IntegerType: pa.int32(), FloatType: pa.float32()}
+
+
+def _arrow_images(batches, data_col: str):
+    """``(path, planes)`` for every image in a stream of Arrow batches with the
+    :data:`IMAGE_COLS` and ``data_col`` columns; ``planes`` has shape (h, w, channels)."""
+    for batch in batches:
+        cols = {c: batch.column(c).to_pylist() for c in IMAGE_COLS}
+        data = batch.column(data_col)
+        for i in range(batch.num_rows):
+            arr = px.planes(data[i].as_py(), cols["height"][i], cols["width"][i], cols["channels"][i])
+            yield cols["path"][i], arr
+
+
+def _pixel_batches(path: str, values: dict, schema: StructType, y0: int = 0, x0: int = 0):
+    """Arrow batches of one row per pixel: ``path, y, x`` and one column per 2-D array of
+    ``values``, in row-major order, each batch at most :data:`PIXEL_BATCH` rows.
+
+    The path is a repeated Arrow scalar, so no per-pixel Python object is ever made."""
+    names = schema.fieldNames()
+    types = [_ARROW_TYPES[type(f.dataType)] for f in schema.fields]
+    first = next(iter(values.values()))
+    height, width = first.shape
+    band = max(1, PIXEL_BATCH // max(width, 1))
+    for top in range(0, height, band):
+        rows = min(band, height - top)
+        n = rows * width
+        yy, xx = np.divmod(np.arange(n, dtype=np.int64), width)
+        arrays = [
+            pa.repeat(pa.scalar(path, pa.string()), n),
+            pa.array((yy + top + y0).astype(np.int32)),
+            pa.array((xx + x0).astype(np.int32)),
+        ]
+        for name, typ in zip(names[3:], types[3:]):
+            arrays.append(pa.array(np.ascontiguousarray(values[name][top : top + rows]).reshape(-1), type=typ))
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+def _image_source(images: DataFrame, where: Column, data_col: str) -> DataFrame:
+    return images.where(where).select(*IMAGE_COLS, data_col)
 
 
 def split_channels(images: DataFrame, data_col: str = "data") -> DataFrame:
     """Three-channel RGB images to one row per pixel with ``r, g, b`` columns."""
 
     def explode(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                a = _image_array(row, data_col)
-                yield _pixel_frame(row.path, {"r": a[:, :, 0], "g": a[:, :, 1], "b": a[:, :, 2]}, row.height, row.width)
+        for path, a in _arrow_images(batches, data_col):
+            planes = {"r": a[:, :, 0].astype(np.int32), "g": a[:, :, 1].astype(np.int32), "b": a[:, :, 2].astype(np.int32)}
+            yield from _pixel_batches(path, planes, PIXEL_RGB_SCHEMA)
 
-    src = images.where(F.col("channels") == 3).select("path", "height", "width", "channels", data_col)
-    return src.mapInPandas(explode, PIXEL_RGB_SCHEMA)
+    return _image_source(images, F.col("channels") == 3, data_col).mapInArrow(explode, PIXEL_RGB_SCHEMA)
 
 
 def gray_level(r: Column, g: Column, b: Column) -> Column:
@@ -99,21 +134,19 @@ def filter_pixels(images: DataFrame, weights, channel: int = 0, mode: str = "cla
     )
 
     def run(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                plane = _image_array(row, data_col)[:, :, channel]
-                if mode == "clamped":
-                    out = px.filter_plane(plane, w)
-                elif mode == "padded":
-                    out = px.filter_plane_padded(plane, w)
-                elif mode == "truncating":
-                    out = px.filter_plane_truncating(plane, w[0])
-                else:
-                    raise ValueError(f"unknown filter mode {mode!r}")
-                yield _pixel_frame(row.path, {"value": out}, row.height, row.width)
+        for path, a in _arrow_images(batches, data_col):
+            plane = a[:, :, channel]
+            if mode == "clamped":
+                out = px.filter_plane(plane, w)
+            elif mode == "padded":
+                out = px.filter_plane_padded(plane, w)
+            elif mode == "truncating":
+                out = px.filter_plane_truncating(plane, w[0])
+            else:
+                raise ValueError(f"unknown filter mode {mode!r}")
+            yield from _pixel_batches(path, {"value": np.asarray(out).astype(np.int32)}, schema)
 
-    src = images.where(F.col("channels") > channel).select("path", "height", "width", "channels", data_col)
-    return src.mapInPandas(run, schema)
+    return _image_source(images, F.col("channels") > channel, data_col).mapInArrow(run, schema)
 
 
 def filter_sums(images: DataFrame, weights, channel: int = 0, data_col: str = "data") -> DataFrame:
@@ -124,32 +157,24 @@ def filter_sums(images: DataFrame, weights, channel: int = 0, data_col: str = "d
     )
 
     def run(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.height < 3 or row.width < 3:
-                    continue
-                raw = px.filter_sum(_image_array(row, data_col)[:, :, channel], w)
-                h, wd = raw.shape
-                yy, xx = np.divmod(np.arange(h * wd, dtype=np.int32), np.int32(wd))
-                yield pd.DataFrame(
-                    {"path": np.full(h * wd, row.path, dtype=object), "y": yy + 1, "x": xx + 1, "raw": raw.reshape(-1)}
-                )
+        for path, a in _arrow_images(batches, data_col):
+            if a.shape[0] < 3 or a.shape[1] < 3:
+                continue
+            raw = px.filter_sum(a[:, :, channel], w)
+            yield from _pixel_batches(path, {"raw": np.asarray(raw, dtype=np.float32)}, schema, y0=1, x0=1)
 
-    src = images.where(F.col("channels") > channel).select("path", "height", "width", "channels", data_col)
-    return src.mapInPandas(run, schema)
+    return _image_source(images, F.col("channels") > channel, data_col).mapInArrow(run, schema)
 
 
 def box_blur_pixels(images: DataFrame, data_col: str = "data") -> DataFrame:
     """Box blur of each channel of RGB images, one row per pixel: ``path, y, x, r, g, b``."""
 
     def run(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                out = px.filter_image(_image_array(row, data_col), BOX_WEIGHTS)
-                yield _pixel_frame(row.path, {"r": out[:, :, 0], "g": out[:, :, 1], "b": out[:, :, 2]}, row.height, row.width)
+        for path, a in _arrow_images(batches, data_col):
+            out = np.asarray(px.filter_image(a, BOX_WEIGHTS)).astype(np.int32)
+            yield from _pixel_batches(path, {"r": out[:, :, 0], "g": out[:, :, 1], "b": out[:, :, 2]}, PIXEL_RGB_SCHEMA)
 
-    src = images.where(F.col("channels") == 3).select("path", "height", "width", "channels", data_col)
-    return src.mapInPandas(run, PIXEL_RGB_SCHEMA)
+    return _image_source(images, F.col("channels") == 3, data_col).mapInArrow(run, PIXEL_RGB_SCHEMA)
 
 
 def map_images(

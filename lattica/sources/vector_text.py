@@ -87,8 +87,13 @@ def vector_text(values: DataFrame, chunk: int = 4096) -> DataFrame:
 def write_vector_files(values: DataFrame, out_dir: str, num_partitions: int | None = None) -> None:
     """Write each vector as text under ``out_dir/path=<path>/``: values in ``pos`` order,
     each followed by one space. The part files of a folder, concatenated in name order,
-    are the file; no task ever holds a whole file."""
-    ranged = values.repartitionByRange(num_partitions, "path", "pos") if num_partitions else values.repartitionByRange("path", "pos")
+    are the file; no task ever holds a whole file.
+
+    The write costs about one file open and commit per path and task, whatever the bytes,
+    so the range exchange keeps the session's partition count (``num_partitions`` if given)
+    rather than letting adaptive execution merge small ranges into a few writing tasks."""
+    n = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.repartitionByRange(n, "path", "pos")
     (
         ranged
         .sortWithinPartitions("path", "pos")
