@@ -14,7 +14,15 @@ from lattica.context import new_run_dir, reliable_checkpoint
 from lattica.operators import ordering as od
 from lattica.operators.numbering import global_rank, group_rank, running_total
 from lattica.sources.tables import read_table
-from lattica.sources.vector_text import parse_vectors, vector_file_status as _status, vector_text, write_vector_files
+from lattica.sources.vector_text import (
+    parse_vectors,
+    status_of,
+    tokenized_vectors,
+    values_of,
+    vector_file_status as _status,
+    vector_text,
+    write_vector_files,
+)
 
 BENCH_PATH = "vectors/bench/main.txt"
 
@@ -47,10 +55,10 @@ def _runs(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_vector_text(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Positioned values of every vector file, each cut at its first bad token. Writes the
     parsed table and a report of the files cut at a bad token; returns the parsed table."""
-    lines = read_table(spark, table_dir, "vector_lines")
+    tokenized = tokenized_vectors(read_table(spark, table_dir, "vector_lines"))
     out = out_dir or new_run_dir(spark, "read_vector_text")
-    _status(lines).where(F.col("cut_at").isNotNull()).write.mode("errorifexists").parquet(f"{out}/cut_files")
-    parse_vectors(lines).write.mode("errorifexists").parquet(f"{out}/values")
+    status_of(tokenized).where(F.col("cut_at").isNotNull()).write.mode("errorifexists").parquet(f"{out}/cut_files")
+    values_of(tokenized).write.mode("errorifexists").parquet(f"{out}/values")
     return spark.read.parquet(f"{out}/values")
 
 

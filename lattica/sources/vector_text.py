@@ -9,20 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lattica.context import reliable_checkpoint
 from lattica.sources.text_tokens import dedupe_lines, explode_tokens, first_bad_tokens, tokenize_lines
 
 FILE_KEYS = ["path"]
 
 
-def _tokenized(vector_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tokenized_vectors(vector_lines: DataFrame) -> DataFrame:
+    """The distinct lines of every file with their tokens, token offsets and copy counts.
+
+    The line table is shuffled and tokenized once and the result is materialised in the
+    reliable checkpoint folder, so the parse, the first-bad-token search and the audit all
+    read it instead of each re-reading and re-shuffling the raw lines."""
     lines = dedupe_lines(vector_lines, ["path", "line_no"])
-    tokenized = tokenize_lines(lines, FILE_KEYS)
-    return tokenized, first_bad_tokens(tokenized, FILE_KEYS)
+    return reliable_checkpoint(tokenize_lines(lines, FILE_KEYS))
 
 
-def parse_vectors(vector_lines: DataFrame) -> DataFrame:
-    """``path, pos, value``: the kept values of every file, ``pos`` 0-based in file order."""
-    tokenized, bad = _tokenized(vector_lines)
+def values_of(tokenized: DataFrame) -> DataFrame:
+    """``path, pos, value`` from :func:`tokenized_vectors`: tokens before each file's first
+    bad token, ``pos`` 0-based in file order."""
+    bad = first_bad_tokens(tokenized, FILE_KEYS)
     limited = tokenized.join(bad.select("path", "bad_at"), FILE_KEYS, "left").withColumn(
         "__limit", F.coalesce(F.col("bad_at"), F.col("tok_offset") + F.col("n_tok"))
     )
@@ -31,14 +37,19 @@ def parse_vectors(vector_lines: DataFrame) -> DataFrame:
     )
 
 
-def vector_file_status(vector_lines: DataFrame) -> DataFrame:
-    """One row per path: values kept, where and by which token the file was cut, line
-    counts, twice-delivered lines, and the range of the kept values."""
-    lines = vector_lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("line_no").alias("n_lines")
+def parse_vectors(vector_lines: DataFrame) -> DataFrame:
+    """``path, pos, value``: the kept values of every file, ``pos`` 0-based in file order."""
+    return values_of(tokenized_vectors(vector_lines))
+
+
+def status_of(tokenized: DataFrame) -> DataFrame:
+    """One row per path from :func:`tokenized_vectors`: values kept, where and by which
+    token the file was cut, line counts, twice-delivered lines, and the kept value range."""
+    lines = tokenized.groupBy("path").agg(
+        F.sum("n_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_lines")
     )
-    tokenized, bad = _tokenized(vector_lines)
-    values = parse_vectors(vector_lines).groupBy("path").agg(
+    bad = first_bad_tokens(tokenized, FILE_KEYS)
+    values = values_of(tokenized).groupBy("path").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -59,6 +70,11 @@ def vector_file_status(vector_lines: DataFrame) -> DataFrame:
     )
 
 
+def vector_file_status(vector_lines: DataFrame) -> DataFrame:
+    """One row per path: the audit of :func:`status_of` over the raw line table."""
+    return status_of(tokenized_vectors(vector_lines))
+
+
 def vector_text(values: DataFrame, chunk: int = 4096) -> DataFrame:
     """``path, text``: each vector as one line, every value followed by a space.
 
