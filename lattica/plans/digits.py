@@ -222,14 +222,14 @@ def trained_softmax(spark: SparkSession, table_dir: str, mode: str = "sync", sha
     return _TRAINED[key]
 
 
-def trained_mlp(spark: SparkSession, table_dir: str) -> L.TrainResult:
-    key = ("mlp", _fingerprint(table_dir))
+def trained_mlp(spark: SparkSession, table_dir: str, mode: str = "sync", shards: int = 8) -> L.TrainResult:
+    key = ("mlp", mode, shards, _fingerprint(table_dir))
     if key not in _TRAINED:
         ex = _examples(spark, table_dir)
         model = L.MlpModel(
             L.gaussian_weights(N_FEATURES, MLP_HIDDEN, MLP_SEED), L.gaussian_weights(MLP_HIDDEN, N_CLASSES, MLP_SEED + 1)
         )
-        _TRAINED[key] = L.train(ex.where(F.col("dataset") == "train"), model, MLP_EPOCHS, LR, BATCH, ex)
+        _TRAINED[key] = L.train(ex.where(F.col("dataset") == "train"), model, MLP_EPOCHS, LR, BATCH, ex, mode, shards)
     return _TRAINED[key]
 
 
@@ -304,6 +304,18 @@ def train_mlp(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/weights")
 
 
+def train_mlp_averaged(spark: SparkSession, table_dir: str, shards: int = 8) -> DataFrame:
+    """The two-layer network trained shard-parallel, saved with its history.
+
+    The training rows are cut into ``shards`` contiguous parts; every epoch each part runs
+    ordered minibatch SGD from the same weights in its own task, and the weights are then
+    averaged by row count. An epoch is one Spark job instead of one job per minibatch, so
+    the wall time no longer grows with the number of minibatches of the whole table."""
+    result = trained_mlp(spark, table_dir, mode="averaged", shards=shards)
+    out = _save(spark, "train_mlp_averaged", L.weight_rows(spark, result.model), _history_frame(spark, result))
+    return spark.read.parquet(f"{out}/weights")
+
+
 def mlp_digit_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-epoch train and test loss and error of the two-layer network."""
     result = trained_mlp(spark, table_dir)

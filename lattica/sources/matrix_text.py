@@ -147,9 +147,13 @@ def matrix_text_lines(cells: DataFrame) -> DataFrame:
 
 
 def write_matrix_files(lines: DataFrame, out_dir: str) -> None:
-    """Write each matrix as text under ``out_dir/path=<path>/``, lines in order."""
+    """Write each matrix as text under ``out_dir/path=<path>/``, lines in order.
+
+    Writing costs about one file per path and task whatever the bytes, so the range
+    exchange keeps the session's partition count instead of a few merged writing tasks."""
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartitionByRange("path", "line_no")
+        lines.repartitionByRange(n, "path", "line_no")
         .sortWithinPartitions("path", "line_no")
         .select("path", "text")
         .write.mode("errorifexists")

@@ -79,3 +79,17 @@ def test_softmax_epoch_matches_sequential_numpy(spark, table_dir, examples):
     for r in D.softmax_epoch(spark, table_dir).collect():
         got[r["i"], r["j"]] = r["v"]
     assert np.allclose(got, theta, atol=1e-9)
+
+
+def test_averaged_network_learns_held_out_digits(spark):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    table_dir = os.path.join(root, "sf0.01")
+    result = D.trained_mlp(spark, table_dir, mode="averaged", shards=8)
+    assert len(result.history) == D.MLP_EPOCHS
+    first, last = result.history[0], result.history[-1]
+    assert last["train_loss"] < first["train_loss"]
+    assert last["test_err"] < 0.30
+    weights = D.train_mlp_averaged(spark, table_dir)
+    assert weights.count() == D.N_FEATURES * D.MLP_HIDDEN + D.MLP_HIDDEN * D.N_CLASSES

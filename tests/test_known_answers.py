@@ -199,6 +199,49 @@ def test_mlp_epoch_small_case(spark):
     assert abs(result.history[0]["train_loss"] - 0.982124) < 1e-6
 
 
+def _numpy_mlp_sgd(x, y, w1, w2, lr, batch):
+    """Ordered minibatch SGD of the relu network in plain NumPy, both gradients from the
+    weights before the step."""
+    w1, w2 = w1.copy(), w2.copy()
+    for start in range(0, len(y), batch):
+        xb, yb = x[start : start + batch], y[start : start + batch]
+        pre = xb @ w1
+        h = np.maximum(pre, 0.0)
+        z = h @ w2
+        p = np.exp(z - z.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        p[np.arange(len(yb)), yb] -= 1.0
+        g2 = h.T @ p / len(yb)
+        g1 = xb.T @ ((p @ w2.T) * (pre > 0)) / len(yb)
+        w1, w2 = w1 - lr * g1, w2 - lr * g2
+    return w1, w2
+
+
+def test_averaged_network_epoch_equals_weighted_shard_runs(spark):
+    x = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [0.5, 0.0], [0.0, 0.5], [2.0, 1.0], [1.0, 3.0]])
+    y = np.array([0, 1, 2, 0, 1, 2, 1])
+    w1 = np.array([[0.5, -0.5], [0.25, 1.0]])
+    w2 = np.array([[1.0, 0.0, -1.0], [-0.5, 0.5, 0.0]])
+    # The NumPy reference reproduces the known sequential answer first.
+    s1, s2 = _numpy_mlp_sgd(x[:4], y[:4], w1, w2, 0.2, 2)
+    assert np.allclose(s1, [[0.469832, -0.497106], [0.110581, 1.039329]], atol=1e-6)
+    assert np.allclose(s2, [[0.994181, -0.043652, -0.950529], [-0.550865, 0.528094, 0.022771]], atol=1e-6)
+    ex = spark.createDataFrame(
+        [("train", i, x[i].tolist(), int(y[i])) for i in range(len(y))],
+        "dataset STRING, pos LONG, features ARRAY<DOUBLE>, label INT",
+    )
+    got = L.train(ex, L.MlpModel(w1, w2), 1, 0.2, 2, ex, mode="averaged", shards=2).model
+    # Two contiguous shards of 4 and 3 rows, batches restarting at each shard, then a
+    # row-weighted mean of the two shards' weights.
+    a1, a2 = _numpy_mlp_sgd(x[:4], y[:4], w1, w2, 0.2, 2)
+    b1, b2 = _numpy_mlp_sgd(x[4:], y[4:], w1, w2, 0.2, 2)
+    assert np.allclose(got.w1, (4 * a1 + 3 * b1) / 7, atol=1e-12)
+    assert np.allclose(got.w2, (4 * a2 + 3 * b2) / 7, atol=1e-12)
+    one = L.train(ex, L.MlpModel(w1, w2), 1, 0.2, 2, ex, mode="averaged", shards=1).model
+    o1, o2 = _numpy_mlp_sgd(x, y, w1, w2, 0.2, 2)
+    assert np.allclose(one.w1, o1, atol=1e-12) and np.allclose(one.w2, o2, atol=1e-12)
+
+
 def test_split_and_assemble_round_trip(spark):
     rng = np.random.default_rng(3)
     imgs = []
