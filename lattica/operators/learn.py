@@ -262,20 +262,26 @@ class TrainResult:
     history: list[dict] = field(default_factory=list)
 
 
-BATCHES_PER_BLOCK = 8
+# Training rows per stored block. Consecutive minibatches of one block run in order inside
+# the single task that reads it, so a block is at most this many rows in one task.
+BLOCK_ROWS = 4096
+
+
+def batches_per_block(batch_size: int) -> int:
+    return max(1, BLOCK_ROWS // batch_size)
 
 
 def _prepared(train: DataFrame, batch_size: int) -> DataFrame:
     """The training rows with ``batch`` and ``block`` columns, written once as a table
-    partitioned by ``block`` in the shared checkpoint folder. A step then reads the one
-    folder holding its batch (partition pruning), so it runs as a single small task."""
+    partitioned by ``block`` in the shared checkpoint folder. A step reads only the folder
+    holding its block (partition pruning)."""
     spark = train.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/lattica-train-{uuid.uuid4().hex[:12]}"
     batch = F.floor(F.col("pos") / batch_size).cast("long")
     (
         train.select("pos", "features", "label")
         .withColumn("batch", batch)
-        .withColumn("block", F.floor(F.col("batch") / BATCHES_PER_BLOCK).cast("long"))
+        .withColumn("block", F.floor(F.col("batch") / batches_per_block(batch_size)).cast("long"))
         .repartition("block")
         .sortWithinPartitions("pos")
         .write.mode("errorifexists")
@@ -297,11 +303,60 @@ def _without_adaptive_planning(spark):
         spark.conf.set(key, previous)
 
 
-def sgd_epoch_sync(prepared: DataFrame, model, lr: float, n_batches: int):
-    """One ordered pass of minibatch SGD; each step is one distributed gradient sum."""
+_WEIGHTS_SCHEMA = StructType([StructField("n", LongType()), StructField("weights", ArrayType(BinaryType()))])
+
+
+def _block_job(rows: DataFrame, model, lr: float):
+    """Run every minibatch of one stored block in order, in the one task that reads it.
+
+    The rows are put back in ``pos`` order inside the task, so the result does not depend
+    on how the block's files were split. Only the updated weights come back."""
+
+    def run(batches):
+        pos, bat, xs, ys = [], [], [], []
+        for b in batches:
+            if not b.num_rows:
+                continue
+            pos.append(b.column("pos").to_numpy(zero_copy_only=False))
+            bat.append(b.column("batch").to_numpy(zero_copy_only=False))
+            xs.append(features_matrix(b.column("features")))
+            ys.append(b.column("label").to_numpy(zero_copy_only=False).astype(np.int64))
+        if not pos:
+            return
+        order = np.argsort(np.concatenate(pos), kind="stable")
+        ids = np.concatenate(bat)[order]
+        x = np.concatenate(xs)[order]
+        y = np.concatenate(ys)[order]
+        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        ends = np.r_[starts[1:], len(ids)]
+        m = model
+        for start, end in zip(starts, ends):
+            m = m.apply(m.gradients(x[start:end], y[start:end]), lr / (end - start))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([len(y)], pa.int64()), pa.array([[np.ascontiguousarray(a).tobytes() for a in m.arrays]])],
+            names=["n", "weights"],
+        )
+
+    parts = rows.select("pos", "batch", "features", "label").coalesce(1).mapInArrow(run, _WEIGHTS_SCHEMA).collect()
+    if not parts:
+        return model
+    arrays = [np.frombuffer(parts[0]["weights"][k], dtype=np.float64).reshape(a.shape) for k, a in enumerate(model.arrays)]
+    return _rebuild(model, arrays)
+
+
+def sgd_epoch_sync(prepared: DataFrame, model, lr: float, n_batches: int, batch_size: int):
+    """One ordered pass of minibatch SGD.
+
+    Batches of at most :data:`BLOCK_ROWS` rows run block by block, one small job per block.
+    Larger batches take one step per job, their gradient summed over many tasks."""
+    per_block = batches_per_block(batch_size)
     with _without_adaptive_planning(prepared.sparkSession):
+        if batch_size <= BLOCK_ROWS:
+            for blk in range((n_batches + per_block - 1) // per_block):
+                model = _block_job(prepared.where(F.col("block") == blk), model, lr)
+            return model
         for b in range(n_batches):
-            rows = prepared.where((F.col("block") == b // BATCHES_PER_BLOCK) & (F.col("batch") == b))
+            rows = prepared.where((F.col("block") == b // per_block) & (F.col("batch") == b))
             n, grads = _gradient_job(rows, model)
             if n:
                 model = model.apply(grads, lr / n)
@@ -407,7 +462,7 @@ def train(
         current = model
         for epoch in range(epochs):
             if mode == "sync":
-                current = sgd_epoch_sync(prepared, current, lr, n_batches)
+                current = sgd_epoch_sync(prepared, current, lr, n_batches, batch_size)
             else:
                 parts = _epoch_in_shards(prepared, current, lr, batch_size).collect()
                 total = sum(r["n"] for r in parts)
