@@ -28,14 +28,16 @@ BENCH_PATH = "vectors/bench/main.txt"
 
 
 def _values(spark: SparkSession, table_dir: str, files=None) -> DataFrame:
-    """The parsed vector table, materialised once in the reliable checkpoint folder.
+    """The parsed vector table. Its tokenized lines are materialised once in the reliable
+    checkpoint folder; the values are a deterministic, shuffle-free explode of them, so each
+    use re-derives them instead of storing them a second time.
 
     ``files`` is an optional predicate on ``path``; a file is parsed from its own lines only,
     so filtering lines first is exact, and the predicate reaches the Parquet scan."""
     lines = read_table(spark, table_dir, "vector_lines")
     if files is not None:
         lines = lines.where(files)
-    return reliable_checkpoint(parse_vectors(lines))
+    return parse_vectors(lines)
 
 
 def _run_files():
@@ -264,10 +266,10 @@ def vector_bucket_sort_job(spark: SparkSession, table_dir: str, k: int = 10, out
     bucketed = od.bucketize(values, ["path"], k)
     ranked = group_rank(bucketed.withColumnRenamed("pos", "src_pos"), ["path"], ["value", "src_pos"], "pos")
     starts = ranked.groupBy("path", "bucket").agg(F.min("pos").alias("__b0"))
-    result = reliable_checkpoint(
-        ranked.join(starts, ["path", "bucket"]).select(
-            "path", "pos", "bucket", (F.col("pos") - F.col("__b0")).alias("rank_in_bucket"), "value"
-        )
+    # ``ranked`` is read back from its checkpoint, so the result is deterministic without
+    # being stored again.
+    result = ranked.join(starts, ["path", "bucket"]).select(
+        "path", "pos", "bucket", (F.col("pos") - F.col("__b0")).alias("rank_in_bucket"), "value"
     )
     out = out_dir or new_run_dir(spark, "vector_bucket_sort_job")
     write_vector_files(result.select("path", "pos", "value"), f"{out}/sorted")
