@@ -167,15 +167,18 @@ def fetch_rows(cells: DataFrame, shapes: DataFrame, first: int, last: int, keys:
 
 
 def matmul_by_size(
-    a: DataFrame, b: DataFrame, keys: Sequence[str], work: DataFrame, threshold: int = 1 << 22, tile: int = 128
+    a: DataFrame, b: DataFrame, keys: Sequence[str], work: DataFrame, threshold: int | None = None, tile: int = 128
 ) -> DataFrame:
     """Exact products that pick a method per matrix pair from its size.
 
     ``work`` lists ``keys`` and ``work = rows(A) * inner * cols(B)``. Pairs with at most
-    ``threshold`` multiply-adds use the cell join; larger (dense) pairs use ``tile``-square
-    blocks, so a large product never expands into one row per multiply-add.
+    ``threshold`` multiply-adds use the cell join; larger pairs use ``tile``-square blocks,
+    so a large product never expands into one row per multiply-add. The cell join emits a
+    row per multiply-add while a block pair emits a row per output cell, so the default
+    threshold is one tile's worth of work, ``tile * tile``.
     """
     keys = list(keys)
+    threshold = tile * tile if threshold is None else threshold
     large = work.where(F.col("work") > threshold).select(*keys)
     small_a, small_b = a.join(large, keys, "left_anti"), b.join(large, keys, "left_anti")
     big_a, big_b = a.join(large, keys, "left_semi"), b.join(large, keys, "left_semi")
