@@ -222,7 +222,7 @@ def test_averaged_network_epoch_equals_weighted_shard_runs(spark):
     y = np.array([0, 1, 2, 0, 1, 2, 1])
     w1 = np.array([[0.5, -0.5], [0.25, 1.0]])
     w2 = np.array([[1.0, 0.0, -1.0], [-0.5, 0.5, 0.0]])
-    # The NumPy reference reproduces the known sequential answer first.
+    # The plain NumPy version reproduces the known sequential answer first.
     s1, s2 = _numpy_mlp_sgd(x[:4], y[:4], w1, w2, 0.2, 2)
     assert np.allclose(s1, [[0.469832, -0.497106], [0.110581, 1.039329]], atol=1e-6)
     assert np.allclose(s2, [[0.994181, -0.043652, -0.950529], [-0.550865, 0.528094, 0.022771]], atol=1e-6)
