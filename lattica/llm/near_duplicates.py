@@ -10,10 +10,12 @@ A lookup may pass over segments as long as the others still add up: an exact seg
 worth 1, one matched up to a deleted shingle is worth 2, and H + 1 are needed. Segments
 with few shingles, which many sets share, are passed over first. Sets whose segments are
 still frequent get one-deletion neighbourhoods, and take the segments that cost least by
-their counted partners. Every candidate is verified on the whole sets.
+their counted partners. A parity bitmap per set tells most false candidates at once: its bits
+never differ in more places than the sets do. The others are verified on the whole sets.
 
-Documents end in groups, so copies are joined once, and a segment's sets are first compared
-with one of them. Only sets in different groups are then compared with each other.
+Documents end in groups, so copies are joined once, and each set is first compared with the
+one that stands for most of its segments. Only sets in different groups are then compared
+with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from lattica.llm.text import gram_hashes, let, lower_ascii, read_table, word_has
 
 BAND_GROWTH = 1.3
 SPARE_SEGMENTS = 0.15
+BITS = ("bits_0", "bits_1", "bits_2", "bits_3")
 CHEAP_SETS = 16  # sets on one segment up to which all their pairs are candidates
 
 _bands = [1]
@@ -153,6 +156,17 @@ def deletion_keys(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(_per_set(emit, names), ", ".join(f"{x} long" for x in names))
 
 
+def parity_bitmaps(sets: DataFrame) -> DataFrame:
+    """(sid, bits_0 .. bits_3): 256 bits, each the parity of the shingles hashed to it."""
+
+    def emit(sid: int, shingles: np.ndarray):
+        odd = np.bincount((_mixed(shingles) >> np.uint64(17)) % np.uint64(256), minlength=256).astype(np.uint8) & 1
+        words = np.packbits(odd).view(np.int64)
+        yield np.array([sid]), *(words[i : i + 1] for i in range(4))
+
+    return sets.mapInArrow(_per_set(emit, ["sid", *BITS]), ", ".join(f"{x} long" for x in ("sid", *BITS)))
+
+
 def allocate(exact: np.ndarray, shortened: np.ndarray, needed: int) -> np.ndarray:
     """Per segment -1 (pass over), 0 (exact) or 1 (up to a deletion), worth ``needed`` in all.
 
@@ -235,6 +249,12 @@ def shingles(text: str | Column, words: int) -> Column:
     return F.sort_array(F.array_distinct(gram_hashes(word_hashes(lower_ascii(text)), words)))
 
 
+def _repeats_ids(members: DataFrame) -> bool:
+    """Whether some doc_id stands in several rows."""
+    ids = members.where("doc_id is not null").groupBy("doc_id").count()
+    return not ids.where("count > 1").isEmpty()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -267,39 +287,60 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # One document stands for all with its set; only sets that share a segment are read again.
     one = members.join(shared.select("sid").distinct(), "sid").groupBy("sid").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(
-        docs.select("doc_id", "text").join(one, "doc_id").select("sid", shingles("text", words).alias("shingles"))
-        .where(F.xxhash64("shingles") == F.col("sid")).dropDuplicates(["sid"]),
-        "sets",
-    )
+    read = docs.select("doc_id", "text").join(one, "doc_id")
+    again = read.select("sid", F.inline(F.array(F.struct(shingles("text", words).alias("shingles")))))
+    # An id that is repeated with other texts brings their sets along.
+    sets = stored(again.where(F.xxhash64("shingles") == F.col("sid")), "sets")
+    if _repeats_ids(members):
+        sets = stored(sets.dropDuplicates(["sid"]), "distinct-sets")
 
     def near_sizes(a: Column | str, b: Column | str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    stars = shared.where((F.col("sid") != F.col("hub.sid")) & near_sizes("n", "hub.n")).select(
-        F.col("hub.sid").alias("a"), F.col("sid").alias("b")
+    stars = (
+        shared.where((F.col("sid") != F.col("hub.sid")) & near_sizes("n", "hub.n"))
+        .groupBy("sid", F.col("hub.sid").alias("hub"))
+        .agg(F.count(F.lit(1)).alias("n_shared"))
+        .groupBy("sid")
+        .agg(F.max(F.struct("n_shared", "hub")).alias("best"))
+        .select(F.col("best.hub").alias("a"), F.col("sid").alias("b"))
     )
     links = stored(linked_pairs(stars, sets, percent), "star-links")
     groups = components(links).select(F.col("node").alias("sid"), "root")
-
-    # Segments whose sets are still in several groups; two sets have been compared already.
-    placed = (
-        shared.where("n_sets > 2").join(groups, "sid", "left").withColumn("root", F.coalesce("root", "sid"))
+    about = stored(
+        parity_bitmaps(sets.select("sid", "shingles"))
+        .join(groups, "sid", "left")
+        .select("sid", F.coalesce("root", "sid").alias("root"), *BITS),
+        "about",
     )
+
+    # Segments whose sets are still in several groups.
+    placed = shared.drop("hub").join(about.select("sid", "root"), "sid")
     several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    undecided = stored(placed.join(several.select("key"), "key", "left_semi").drop("hub"), "undecided")
+    undecided = stored(placed.join(several.select("key"), "key", "left_semi").drop("root"), "undecided")
 
     def pairs(lookups: DataFrame, index: DataFrame, on: list[str]) -> DataFrame:
-        x = lookups.select(*on, F.col("sid").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-        y = index.select(*on, F.col("sid").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-        return x.join(y, on).where((F.col("root_a") != F.col("root_b")) & near_sizes("n_a", "n_b")).select("a", "b")
+        def side(df: DataFrame, name: str) -> DataFrame:
+            told = df.select(*on, "sid", "n").join(about, "sid")
+            return told.select(*on, *[F.col(c).alias(f"{c}_{name}") for c in ("sid", "n", "root", *BITS)])
+
+        differing = sum(
+            (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in BITS), F.lit(0)
+        )
+        near = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+        return (
+            side(lookups, "a")
+            .join(side(index, "b"), on)
+            .where((F.col("root_a") != F.col("root_b")) & near_sizes("n_a", "n_b") & near)
+            .select(F.col("sid_a").alias("a"), F.col("sid_b").alias("b"))
+        )
 
     cheap = undecided.where(F.col("n_sets") <= CHEAP_SETS)
-    costly = undecided.where(F.col("n_sets") > CHEAP_SETS).select("sid", "root").distinct()
+    costly = undecided.where(F.col("n_sets") > CHEAP_SETS).select("sid").distinct()
     near = stored(deletion_keys(sets.join(costly, "sid", "left_semi").select("sid", "shingles"), percent), "deletions")
-    lookups = _costed_lookups(near).join(costly, "sid")
-    index = near.where("role = 0").join(costly, "sid")
-    found = pairs(cheap.where("looks"), cheap, ["key"]).union(pairs(lookups, index, ["key", "kind"]))
+    found = pairs(cheap.where("looks"), cheap, ["key"]).union(
+        pairs(_costed_lookups(near), near.where("role = 0"), ["key", "kind"])
+    )
     groups = components(links.union(linked_pairs(found, sets, percent)))
 
     placed = members.join(groups.withColumnRenamed("node", "sid"), "sid", "left").withColumn(
