@@ -16,6 +16,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lattica.context import new_run_dir
+from lattica.llm.byte_pairs import byte_symbols
 from lattica.llm.text import read_table, whole_text
 
 CACHED_CHUNKS = 300_000
@@ -66,7 +68,7 @@ def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 class ChunkEncoder:
     """Encodes texts with a tokenizer whose pieces never cross white space.
 
-    Such a tokenizer gives every chunk between spaces the same ids wherever it stands, so
+    The tokenizer is byte-level and lower-cases. It gives every chunk between spaces the same ids wherever it stands, so
     each distinct chunk is encoded once and its ids are reused.
     """
 
@@ -76,18 +78,46 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.pieces_of = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
+        # In a byte-level vocabulary these stand for the bytes that aren't printable.
+        self.byte_characters = {b: c for c, b in byte_symbols().items()}
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the ids of new chunks.
+
+        A word of Latin letters is a single piece that normalising only lower-cases, so the
+        tokenizer's model alone encodes it, also before a full stop or comma.
+        """
+        known = self.known
+        for end in (".", ","):
+            known[end] = self._whole(end)
+        for chunk in chunks:
+            end = chunk[-1:] if chunk[-1:] in (".", ",") else ""
+            stem = chunk[:-1] if end else chunk
+            if stem.isalpha() and (stem.isascii() or (max(stem) < "\u0250" and "\u0130" not in stem)):
+                lower = stem.lower()
+                ids = known.get(lower)
+                if ids is None:
+                    symbols = lower
+                    if not lower.isascii():
+                        symbols = lower.encode().decode("latin-1").translate(self.byte_characters)
+                    ids = known[lower] = array("I", [t.id for t in self.pieces_of(symbols)]).tobytes()
+                known[chunk] = ids + known[end] if end else ids
+            else:
+                known[chunk] = self._whole(chunk)
+
+    def _whole(self, chunk: str) -> bytes:
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit integers."""
         chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in self.known]
-        if len(self.known) + len(new) > CACHED_CHUNKS:
+        if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-            new = list(set(chunks))
+        new = set(chunks).difference(self.known)
         if new:
-            for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, chunks))
 
 
