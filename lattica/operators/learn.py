@@ -453,7 +453,8 @@ def train(
             with_shard.join(F.broadcast(first), "shard")
             .withColumn("batch", F.floor((F.col("pos") - F.col("__p0")) / batch_size).cast("long"))
             .drop("__p0")
-            .repartitionByRange(shards, "shard", "pos")
+            # One task per shard: ranges over the position too would cut shards in two.
+            .repartitionByRange(shards, "shard")
             .sortWithinPartitions("shard", "pos")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )

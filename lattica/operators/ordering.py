@@ -22,6 +22,11 @@ def value_range(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).withColumn("range_size", F.col("max_value") - F.col("min_value") + F.lit(1))
 
 
+def whole_quotient(a, b):
+    """``a div b`` in 64-bit integers; a division as doubles is inexact above 2^53."""
+    return F.call_function("div", a, b)
+
+
 def bucket_of(value, lo, hi, k: int):
     """Bucket of ``value`` among ``k`` nearly equal-width ranges of ``lo..hi``, wider first.
 
@@ -30,12 +35,12 @@ def bucket_of(value, lo, hi, k: int):
     falls in the first branch.
     """
     size = hi - lo + F.lit(1)
-    q = F.floor(size / F.lit(k))
+    q = whole_quotient(size, F.lit(k))
     r = size - q * F.lit(k)
     edge = lo + r * (q + F.lit(1))
     safe_q = F.when(q > 0, q).otherwise(F.lit(1))
-    return F.when(value < edge, F.floor((value - lo) / (q + F.lit(1)))).otherwise(
-        r + F.floor((value - edge) / safe_q)
+    return F.when(value < edge, whole_quotient(value - lo, q + F.lit(1))).otherwise(
+        r + whole_quotient(value - edge, safe_q)
     ).cast("long")
 
 
@@ -89,7 +94,7 @@ def split_points(sorted_values: DataFrame, keys: Sequence[str], k: int) -> DataF
     n = F.col("__n")
     base = F.floor(n / k)
     # Part p starts after p parts of `base` values and min(p, n mod k) longer ones.
-    targets = counts.select(*keys, "__n", F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("p")).withColumn(
+    targets = counts.select(*keys, "__n", F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("p")).where(F.col("p").between(1, k - 1)).withColumn(
         "at", (F.col("p") * base + F.least(F.col("p"), n - base * k)).cast("long")
     )
     return targets.join(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lattica.context import new_run_dir, reliable_checkpoint
 from lattica.operators import matrix as mx
 from lattica.sources.matrix_text import ParsedMatrices, matrix_text_lines, write_matrix_files
-from lattica.sources.tables import read_table
+from lattica.sources.tables import read_table, trim_spaces
 
 CELL_COLUMNS = ["path", "modified_at", "i", "j", "v"]
 
@@ -174,9 +174,9 @@ def _requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """Product requests with trimmed paths and the winner of each output path marked."""
     req = read_table(spark, table_dir, "matmul_requests").select(
         "request_id",
-        F.trim("left_path").alias("left_path"),
-        F.trim("right_path").alias("right_path"),
-        F.trim("output_path").alias("output_path"),
+        trim_spaces("left_path").alias("left_path"),
+        trim_spaces("right_path").alias("right_path"),
+        trim_spaces("output_path").alias("output_path"),
         "requested_at",
     )
     latest = req.groupBy("output_path").agg(

@@ -193,7 +193,7 @@ def photo_export_jpeg(spark: SparkSession, table_dir: str, out_dir: str | None =
     from lattica.sources import jpeg
 
     out = out_dir or new_run_dir(spark, "photo_export_jpeg")
-    gray = photo_gray_job(spark, table_dir).withColumn("file", jpeg.jpeg_file_name())
+    gray = jpeg.with_file_names(photo_gray_job(spark, table_dir))
     jpeg.write_files(jpeg.encode_gray(gray), out)
     back = jpeg.read_back(spark, out)
     return gray.select("path", "file").join(back.select("file", "height", "width"), "file").select(

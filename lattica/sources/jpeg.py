@@ -8,40 +8,36 @@ written by the tasks that encode them; reading them back uses Spark's own image
 
 from __future__ import annotations
 
-import glob
 import os
 import subprocess
 import tempfile
 import zipfile
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-ENCODER_CLASS = "lattica.jpeg.GrayJpegEncoder"
-ENCODER_FUNCTION = "lattica_gray_jpeg"
-IMAGE_ENCODER_CLASS = "lattica.jpeg.ImageJpegEncoder"
-IMAGE_ENCODER_FUNCTION = "lattica_image_jpeg"
-_SOURCES = [
-    os.path.join(os.path.dirname(__file__), "java", "GrayJpegEncoder.java"),
-    os.path.join(os.path.dirname(__file__), "java", "ImageJpegEncoder.java"),
-]
+ENCODER_CLASS = "lattica.jpeg.ImageJpegEncoder"
+ENCODER_FUNCTION = "lattica_image_jpeg"
+_SOURCE = os.path.join(os.path.dirname(__file__), "java", "ImageJpegEncoder.java")
 _REGISTERED: set[int] = set()
 
 
-def _spark_jars() -> str:
-    import pyspark
+def _class_path(spark: SparkSession) -> str:
+    """Where the running JVM has Spark's classes from, whatever the installation looks like."""
+    jvm = spark._jvm
+    udf = jvm.java.lang.Thread.currentThread().getContextClassLoader().loadClass("org.apache.spark.sql.api.java.UDF4")
+    own = udf.getProtectionDomain().getCodeSource().getLocation().getPath()
+    return os.pathsep.join([own, jvm.java.lang.System.getProperty("java.class.path")])
 
-    return os.pathsep.join(glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "*.jar")))
 
-
-def _build_jar() -> str:
+def _build_jar(spark: SparkSession) -> str:
     work = tempfile.mkdtemp(prefix="lattica-jpeg-")
     classes = os.path.join(work, "classes")
     os.makedirs(classes)
     subprocess.run(
-        ["javac", "-nowarn", "-cp", _spark_jars(), "-d", classes, *_SOURCES], check=True, capture_output=True
+        ["javac", "-nowarn", "-cp", _class_path(spark), "-d", classes, _SOURCE], check=True, capture_output=True
     )
     jar = os.path.join(work, "lattica-jpeg.jar")
     with zipfile.ZipFile(jar, "w") as zf:
@@ -53,26 +49,35 @@ def _build_jar() -> str:
 
 
 def register_encoder(spark: SparkSession) -> str:
-    """Make the SQL functions ``lattica_gray_jpeg(gray, height, width)`` and
-    ``lattica_image_jpeg(data, height, width, channels)`` available."""
+    """Make the SQL function ``lattica_image_jpeg(data, height, width, channels)`` available."""
     key = id(spark)
     if key not in _REGISTERED:
-        spark.sql(f"ADD JAR '{_build_jar()}'")
+        spark.sql(f"ADD JAR '{_build_jar(spark)}'")
         spark.udf.registerJavaFunction(ENCODER_FUNCTION, ENCODER_CLASS, BinaryType())
-        spark.udf.registerJavaFunction(IMAGE_ENCODER_FUNCTION, IMAGE_ENCODER_CLASS, BinaryType())
         _REGISTERED.add(key)
     return ENCODER_FUNCTION
 
 
-def jpeg_file_name(path_col: str = "path"):
-    """The output name of a source path: its extension replaced by ``.jpg``."""
-    return F.concat(F.regexp_replace(F.col(path_col), r"\.[^./]*$", ""), F.lit(".jpg"))
+def with_file_names(images: DataFrame) -> DataFrame:
+    """Add ``file``: the path with its extension replaced by ``.jpg``.
+
+    Where paths differ only in their extension, one gets that name, first of all the path
+    that is called so already, and the others keep theirs with ``.jpg`` added.
+    """
+    name = F.concat(F.regexp_replace("path", r"\.[^./]*$", ""), F.lit(".jpg"))
+    same = Window.partitionBy("name").orderBy(F.col("path") != F.col("name"), "path")
+    names = (
+        images.select("path", name.alias("name"))
+        .withColumn("nth", F.row_number().over(same))
+        .select("path", F.when(F.col("nth") == 1, F.col("name")).otherwise(F.concat("path", F.lit(".jpg"))).alias("file"))
+    )
+    return images.join(names, "path")
 
 
 def encode_gray(images: DataFrame) -> DataFrame:
     """Add ``jpeg``: the gray plane of each ``path, height, width, gray`` row as JPEG bytes."""
     fn = register_encoder(images.sparkSession)
-    return images.withColumn("jpeg", F.call_function(fn, F.col("gray"), F.col("height"), F.col("width")))
+    return images.withColumn("jpeg", F.call_function(fn, "gray", "height", "width", F.lit(1)))
 
 
 def encode_images(images: DataFrame) -> DataFrame:
@@ -80,13 +85,13 @@ def encode_images(images: DataFrame) -> DataFrame:
     encoded at quality 100."""
     register_encoder(images.sparkSession)
     return images.withColumn(
-        "jpeg", F.call_function(IMAGE_ENCODER_FUNCTION, F.col("data"), F.col("height"), F.col("width"), F.col("channels"))
+        "jpeg", F.call_function(ENCODER_FUNCTION, F.col("data"), F.col("height"), F.col("width"), F.col("channels"))
     )
 
 
 def write_images(images: DataFrame, out_dir: str) -> None:
     """Encode every image as a JPEG file named after its path (extension ``.jpg``)."""
-    write_files(encode_images(images).withColumn("file", jpeg_file_name()), out_dir)
+    write_files(encode_images(with_file_names(images)), out_dir)
 
 
 def write_files(encoded: DataFrame, out_dir: str) -> None:
@@ -109,7 +114,8 @@ def read_back(spark: SparkSession, out_dir: str) -> DataFrame:
     Spark's image source; ``file`` is relative to ``out_dir``."""
     images = spark.read.format("image").option("recursiveFileLookup", "true").load(out_dir)
     base = _path_part(out_dir)
-    origin = F.col("image.origin")
+    # The origin is a URI: decode its escapes, but keep a plus sign, which stands for itself.
+    origin = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
     start = F.instr(origin, base) + F.lit(len(base) + 1)
     return images.select(
         F.substring(origin, start, F.length(origin)).alias("file"),

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lattica.sources.tables import trim_spaces
+
 
 class KernelError(ValueError):
     """Raised when a kernel name resolves to no usable kernel."""
 
 
 def normalized_name(col: str = "name"):
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(trim_spaces(F.col(col)))
 
 
 def usable_weights():

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -94,3 +95,8 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files: int = 1)
     """Table ``name`` as a stream from ``source`` (a folder of arriving Parquet files or a
     glob), with its fixed schema, at most ``max_files`` new files per micro-batch."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(source)
+
+
+def trim_spaces(text: str | Column) -> Column:
+    """The text without the ASCII white space around it, tabs and line ends included."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))

@@ -19,7 +19,7 @@ from lattica.context import new_run_dir
 from lattica.operators import matrix as mx
 from lattica.plans.matrices import _request_status
 from lattica.sources.matrix_text import ParsedMatrices
-from lattica.sources.tables import read_stream, read_table, stream_source_path
+from lattica.sources.tables import read_stream, read_table, stream_source_path, trim_spaces
 from lattica.streaming import store
 
 WINNER_SCHEMA = StructType(
@@ -50,9 +50,9 @@ def run(spark: SparkSession, source: str, out_dir: str, matrices: ParsedMatrices
     def handle(batch: DataFrame, batch_id: int) -> None:
         req = batch.select(
             "request_id",
-            F.trim("left_path").alias("left_path"),
-            F.trim("right_path").alias("right_path"),
-            F.trim("output_path").alias("output_path"),
+            trim_spaces("left_path").alias("left_path"),
+            trim_spaces("right_path").alias("right_path"),
+            trim_spaces("output_path").alias("output_path"),
             "requested_at",
         )
         latest = req.groupBy("output_path").agg(F.max(F.struct("requested_at", "request_id")).alias("__k"))
