@@ -280,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     keys = keys.groupBy("key", "sid", "n").agg(F.max("looks").alias("looks"))
     frequent = (
         keys.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n_sets"), F.max("looks").alias("any"), F.min(F.struct("sid", "n")).alias("hub"))
+        .agg(F.count(F.lit(1)).alias("n_sets"), F.max("looks").alias("any"))
         .where("n_sets > 1 and any")
     )
     shared = stored(keys.join(frequent.drop("any"), "key"), "shared")
@@ -297,8 +297,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     def near_sizes(a: Column | str, b: Column | str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+    # The set with most partners stands for a segment: in a group of edited copies, the original.
+    central = shared.groupBy("sid").agg(F.sum("n_sets").alias("partners"))
+    hubs = shared.join(central, "sid").groupBy("key").agg(F.max(F.struct("partners", "sid", "n")).alias("hub"))
     stars = (
-        shared.where((F.col("sid") != F.col("hub.sid")) & near_sizes("n", "hub.n"))
+        shared.join(hubs, "key")
+        .where((F.col("sid") != F.col("hub.sid")) & near_sizes("n", "hub.n"))
         .groupBy("sid", F.col("hub.sid").alias("hub"))
         .agg(F.count(F.lit(1)).alias("n_shared"))
         .groupBy("sid")
@@ -315,7 +319,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
     # Segments whose sets are still in several groups.
-    placed = shared.drop("hub").join(about.select("sid", "root"), "sid")
+    placed = shared.join(about.select("sid", "root"), "sid")
     several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     undecided = stored(placed.join(several.select("key"), "key", "left_semi").drop("root"), "undecided")
 

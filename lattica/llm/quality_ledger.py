@@ -18,14 +18,14 @@ MEASURES = (
 )
 
 # Bit order is part of the stored format: append new rules, never reorder.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 50,
-    "repeated_phrases": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "symbols": 100 * F.col("n_symbols") > 25 * F.col("n_words"),
-    "repeated_lines": 100 * F.col("n_dup_lines") > 60 * F.col("n_lines"),
-    "exclamations": 100 * F.col("n_exclamations") > 25 * F.col("n_words"),
-    "long_words": F.col("word_chars") > 40 * F.col("n_words"),
-    "repeated_words": 100 * F.col("n_word_repeats") > 25 * F.col("n_words"),
+RULES: dict[str, str] = {
+    "few_words": "n_words < 50",
+    "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
+    "symbols": "100 * n_symbols > 25 * n_words",
+    "repeated_lines": "100 * n_dup_lines > 60 * n_lines",
+    "exclamations": "100 * n_exclamations > 25 * n_words",
+    "long_words": "word_chars > 40 * n_words",
+    "repeated_words": "100 * n_word_repeats > 25 * n_words",
 }
 
 POLICIES: dict[str, tuple[str, ...]] = {
@@ -123,7 +123,7 @@ def ledger(df: DataFrame, text: str = "text") -> DataFrame:
     """
     bits = F.lit(0).cast("long")
     for bit, fails in enumerate(RULES.values()):
-        bits = bits + F.when(fails, F.lit(1 << bit)).otherwise(F.lit(0))
+        bits = bits + F.when(F.expr(fails), F.lit(1 << bit)).otherwise(F.lit(0))
     return measure(df, text).withColumn("failed_rules", bits)
 
 
