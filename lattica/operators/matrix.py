@@ -69,13 +69,14 @@ def _dense(ti, tj, tv, tile: int) -> np.ndarray:
 
 def _exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact int64 product; float64 BLAS when the bound proves it exact, else Python ints."""
-    amax = int(np.abs(a).max(initial=0))
-    bmax = int(np.abs(b).max(initial=0))
+    # As Python integers: the absolute value of -2^63 does not fit in 64 bits.
+    amax = max(int(a.max(initial=0)), -int(a.min(initial=0)))
+    bmax = max(int(b.max(initial=0)), -int(b.min(initial=0)))
     bound = a.shape[1] * amax * bmax
     if bound < _EXACT_FLOAT:
         return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
     exact = a.astype(object) @ b.astype(object)
-    if bound > _INT64_MAX and np.abs(exact).max(initial=0) > _INT64_MAX:
+    if bound > _INT64_MAX and (exact.max(initial=0) > _INT64_MAX or exact.min(initial=0) < -_INT64_MAX - 1):
         raise OverflowError("matrix product overflows 64-bit integers")
     return exact.astype(np.int64)
 
@@ -164,22 +165,3 @@ def fetch_rows(cells: DataFrame, shapes: DataFrame, first: int, last: int, keys:
     ok = checked.where(F.col("reason").isNull()).select(*keys)
     rows = cells.where(F.col("i").between(first, last)).join(ok, keys, "left_semi")
     return rows, checked.where(F.col("reason").isNotNull())
-
-
-def matmul_by_size(
-    a: DataFrame, b: DataFrame, keys: Sequence[str], work: DataFrame, threshold: int | None = None, tile: int = 128
-) -> DataFrame:
-    """Exact products that pick a method per matrix pair from its size.
-
-    ``work`` lists ``keys`` and ``work = rows(A) * inner * cols(B)``. Pairs with at most
-    ``threshold`` multiply-adds use the cell join; larger pairs use ``tile``-square blocks,
-    so a large product never expands into one row per multiply-add. The cell join emits a
-    row per multiply-add while a block pair emits a row per output cell, so the default
-    threshold is one tile's worth of work, ``tile * tile``.
-    """
-    keys = list(keys)
-    threshold = tile * tile if threshold is None else threshold
-    large = work.where(F.col("work") > threshold).select(*keys)
-    small_a, small_b = a.join(large, keys, "left_anti"), b.join(large, keys, "left_anti")
-    big_a, big_b = a.join(large, keys, "left_semi"), b.join(large, keys, "left_semi")
-    return matmul(small_a, small_b, keys).unionByName(matmul_blocked(big_a, big_b, keys, tile))

@@ -14,6 +14,7 @@ from lattica.operators import matrix as mx
 from lattica.sources.matrix_text import ParsedMatrices, matrix_text_lines, write_matrix_files
 from lattica.sources.tables import read_table, trim_spaces
 
+PRODUCT_TILE = 128
 CELL_COLUMNS = ["path", "modified_at", "i", "j", "v"]
 
 
@@ -127,9 +128,8 @@ def matrix_rows_rejected(spark: SparkSession, table_dir: str, first: int = 0, la
     return rejected
 
 
-def _set_operands(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cells of A and B for every set folder whose a.txt and b.txt are valid and fit, and
-    the multiply-add count of each set's product."""
+def _set_operands(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cells of A and B for every set folder whose a.txt and b.txt are valid and fit."""
     parsed = _parsed(spark, table_dir)
     versions = parsed.versions
     cells = parsed.cells().withColumn("set_path", _folder()).withColumn("__f", _file_name())
@@ -143,23 +143,22 @@ def _set_operands(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataF
     fitting = (
         a_shape.join(b_shape, "set_path")
         .where(F.col("ak") == F.col("bk"))
-        .select("set_path", (F.col("am") * F.col("ak") * F.col("bn")).alias("work"))
+        .select("set_path")
     )
     a = cells.where(F.col("__f") == "a.txt").join(fitting, "set_path", "left_semi")
     b = cells.where(F.col("__f") == "b.txt").join(fitting, "set_path", "left_semi")
-    return a, b, fitting
+    return a, b
 
 
 def matmul(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Exact product A·B of the a.txt and b.txt matrices of every set folder: a cell join
-    for small products, dense blocks for large ones."""
-    a, b, work = _set_operands(spark, table_dir)
-    return mx.matmul_by_size(a, b, ["set_path"], work).select("set_path", "i", "j", "v")
+    """Exact product A·B of the a.txt and b.txt matrices of every set folder."""
+    a, b = _set_operands(spark, table_dir)
+    return mx.matmul_blocked(a, b, ["set_path"], PRODUCT_TILE).select("set_path", "i", "j", "v")
 
 
 def matmul_blocked(spark: SparkSession, table_dir: str, tile: int = 64) -> DataFrame:
     """The same products as :func:`matmul`, multiplied as dense ``tile``-square blocks."""
-    a, b, _ = _set_operands(spark, table_dir)
+    a, b = _set_operands(spark, table_dir)
     return mx.matmul_blocked(a, b, ["set_path"], tile).select("set_path", "i", "j", "v")
 
 
@@ -238,8 +237,7 @@ def serve_requests(requests: DataFrame, parsed: ParsedMatrices) -> DataFrame:
     cells = parsed.cells().select("path", "i", "j", "v")
     a = status.select("output_path", F.col("left_path").alias("path")).join(cells, "path")
     b = status.select("output_path", F.col("right_path").alias("path")).join(cells, "path")
-    work = status.select("output_path", (F.col("m") * F.col("k") * F.col("n")).alias("work"))
-    return mx.matmul_by_size(a, b, ["output_path"], work).select("output_path", "i", "j", "v")
+    return mx.matmul_blocked(a, b, ["output_path"], PRODUCT_TILE).select("output_path", "i", "j", "v")
 
 
 def matmul_request_job(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -282,12 +282,11 @@ def test_banded_filter_equals_whole_image(spark, rows):
     assert banded == whole
 
 
-def test_size_routed_product(spark):
-    a = np.arange(1, 13).reshape(3, 4)
-    b = np.arange(8, 0, -1).reshape(4, 2)
-    ca = _cells(spark, a).withColumn("k", F.lit("s"))
-    cb = _cells(spark, b).withColumn("k", F.lit("s"))
-    for threshold in (0, 10**6):
-        work = spark.createDataFrame([("s", 24)], "k STRING, work LONG")
-        got = _dense(mx.matmul_by_size(ca, cb, ["k"], work, threshold=threshold, tile=2), (3, 2))
-        assert (got == a @ b).all()
+@pytest.mark.parametrize("tile", [1, 3, 64])
+def test_products_near_the_64_bit_limits(spark, tile):
+    low = -(2**63)
+    for a, b in (([[low, 3]], [[1], [1]]), ([[2**40, 7]], [[2**22], [1]])):
+        got = mx.matmul_blocked(_cells(spark, np.array(a)), _cells(spark, np.array(b)), tile=tile).collect()
+        assert [r["v"] for r in got] == [a[0][0] * b[0][0] + a[0][1] * b[1][0]]
+    with pytest.raises(Exception):
+        mx.matmul_blocked(_cells(spark, np.array([[low]])), _cells(spark, np.array([[2]])), tile=tile).collect()
