@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.llm.text import UPPER, LOWER, let, read_table
+from lattica.context import reliable_checkpoint
+from lattica.llm.text import LOWER, UPPER, let, read_table
 
 # (host, path start, verdict); a rule fits its host and all subdomains, the longest one wins
 RULES = (
@@ -19,7 +20,9 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 FEATURES = ("length", "depth", "digit_ratio", "entropy", "n_params", "n_labels", "site_blocked", "suffix_blocked")
-TREES = {"maxIter": 12, "maxDepth": 4, "stepSize": 0.3, "seed": 7}
+TREES = {"maxIter": 8, "maxDepth": 3, "stepSize": 0.4, "seed": 7}
+# Bound of the labelled sample that the trees are fitted on, and the tasks that share it.
+SAMPLE_ROWS, SAMPLE_TASKS = 50_000, 6
 SMOOTHING = 20.0
 
 
@@ -91,7 +94,9 @@ def learned_verdicts(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     seen = labelled.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if seen["low"] == seen["high"]:
         return urls.withColumn("block_score", F.lit(float(seen["low"] or 0)))
-    training = vectors(known).select("features", "label")
+    # Every level of every tree reads the sample again, so it is stored once, in few parts.
+    sample = vectors(known).orderBy(F.xxhash64("url")).limit(SAMPLE_ROWS).select("features", "label")
+    training = reliable_checkpoint(sample.repartition(SAMPLE_TASKS))
     model = GBTClassifier(featuresCol="features", labelCol="label", **TREES).fit(training)
     scored = model.transform(vectors(lexical_features(urls)))
     return scored.select(*urls.columns, F.get(vector_to_array("probability"), F.lit(1)).alias("block_score"))
