@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattica.context import new_run_dir, reliable_checkpoint
-from lattica.llm.text import gram_hashes, let, lower_ascii, read_table, word_hashes
+from lattica.llm.text import let, read_table
 
 BAND_GROWTH = 1.3
 SPARE_SEGMENTS = 0.15
@@ -51,6 +51,62 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+WORD_BASE = 0x9E3779B97F4A7C13  # odd, so its powers have inverses in 64 bits
+PIECE = 1 << 16  # bytes of a text hashed at once
+SPACE_BYTES = [9, 10, 11, 12, 13, 32]
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+WORD_INVERSE = pow(WORD_BASE, -1, 2**64)
+POWERS, INVERSES = _powers(WORD_BASE, 2 * PIECE), _powers(WORD_INVERSE, 2 * PIECE)
+# What each byte adds to its word: A-Z as much as a-z, white space nothing.
+BYTE_TERMS = _mixed(np.arange(1, 257, dtype=np.uint64))
+BYTE_TERMS[65:91] = BYTE_TERMS[97:123]
+BYTE_TERMS[SPACE_BYTES] = 0
+IN_WORD = BYTE_TERMS != 0
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of every word of a UTF-8 text, in order, with A-Z lower-cased.
+
+    A word's bytes are the coefficients of a polynomial. Texts are hashed in pieces that end
+    between words.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    inside = IN_WORD[codes]
+    starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
+    if inside[:1].any():
+        starts = np.append(0, starts)
+    cuts = [*np.searchsorted(starts, np.arange(0, len(codes), PIECE)), len(starts)]
+    hashes = [np.zeros(0, np.uint64)]
+    for low, high in zip(cuts, cuts[1:]):
+        if low == high:
+            continue
+        end = starts[high] if high < len(starts) else len(codes)
+        piece, at = codes[starts[low] : end], starts[low:high] - starts[low]
+        long = len(piece) > len(POWERS)
+        powers = _powers(WORD_BASE, len(piece)) if long else POWERS[: len(piece)]
+        inverses = _powers(WORD_INVERSE, len(piece)) if long else INVERSES
+        hashes.append(np.add.reduceat(BYTE_TERMS[piece] * powers, at) * inverses[at])
+    return _mixed(np.concatenate(hashes))
+
+
+def shingle_hashes(text: bytes, words: int) -> np.ndarray:
+    """Sorted distinct hashes of every run of ``words`` words; a shorter text is one run."""
+    hashes = word_hashes(text)
+    size = min(words, len(hashes))
+    if size == 0:
+        return hashes
+    runs = sum(hashes[i : len(hashes) - size + 1 + i] * POWERS[i] for i in range(size))
+    found = np.sort(_mixed(runs).view(np.int64))
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
 class Segments:
     """One set cut into the segments of one band: their sizes, hashes and shingles."""
 
@@ -244,9 +300,24 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def shingles(text: str | Column, words: int) -> Column:
-    """Sorted distinct hashes of every run of ``words`` words, A-Z lower-cased."""
-    return F.sort_array(F.array_distinct(gram_hashes(word_hashes(lower_ascii(text)), words)))
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of every row of ``docs`` (doc_id, text); a null text has no shingles."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets: list[np.ndarray] = []
+            first = size = 0
+            for i, text in enumerate(batch.column(1), 1):
+                sets.append(shingle_hashes(text.as_py() or b"", words))
+                size += len(sets[-1])
+                if size > 500_000 or i == batch.num_rows:
+                    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), lists], ["doc_id", "shingles"])
+                    sets, first, size = [], i, 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(cut, f"doc_id {kind}, shingles array<long>")
 
 
 def _repeats_ids(members: DataFrame) -> bool:
@@ -270,7 +341,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         df.write.parquet(f"{run}/{name}")
         return spark.read.schema(df.schema).parquet(f"{run}/{name}")
 
-    cut = docs.select("doc_id", F.inline(F.array(F.struct(shingles("text", words).alias("shingles")))))
+    cut = shingle_sets(docs, words)
     members = stored(
         cut.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.xxhash64("shingles").alias("sid")),
         "members",
@@ -287,10 +358,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # One document stands for all with its set; only sets that share a segment are read again.
     one = members.join(shared.select("sid").distinct(), "sid").groupBy("sid").agg(F.min("doc_id").alias("doc_id"))
-    read = docs.select("doc_id", "text").join(one, "doc_id")
-    again = read.select("sid", F.inline(F.array(F.struct(shingles("text", words).alias("shingles")))))
+    again = shingle_sets(docs.join(one, "doc_id", "left_semi"), words)
     # An id that is repeated with other texts brings their sets along.
-    sets = stored(again.where(F.xxhash64("shingles") == F.col("sid")), "sets")
+    sets = again.select(F.xxhash64("shingles").alias("sid"), "shingles")
+    sets = stored(sets.join(one.select("sid"), "sid", "left_semi"), "sets")
     if _repeats_ids(members):
         sets = stored(sets.dropDuplicates(["sid"]), "distinct-sets")
 

@@ -91,6 +91,21 @@ def test_winnowing_keeps_the_rightmost_minimum_of_each_window(docs):
         assert [(x["pos"], x["hash"]) for x in r["p"]] == [(i, g[i]) for i in expected]
 
 
+def test_shingle_hashes_tell_runs_of_words_apart():
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    texts = [*(t or "" for t in _texts()), "x" * 200_000 + " End " + "ab c " * 30_000, "\x00 \x00\x00 É é"]
+    known = {}
+    for text in texts:
+        w = WORD.findall(text.translate(lower))
+        hashes = near_duplicates.word_hashes(text.encode()).tolist()
+        assert len(hashes) == len(w)
+        assert all(known.setdefault(a, b) == b for a, b in zip(w, hashes))
+        size = min(3, len(w))
+        runs = {tuple(w[i : i + size]) for i in range(len(w) - size + 1)} if w else set()
+        assert len(near_duplicates.shingle_hashes(text.encode(), 3)) == len(runs)
+    assert len(set(known.values())) == len(known)
+
+
 def test_similarity_groups_match_all_pairs(spark, docs):
     def grams(text: str | None) -> frozenset:
         w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in WORD.findall(text or "")]
