@@ -46,6 +46,18 @@ def _most_differences(a: int, b: int, percent: int) -> int:
     return (a + b) * (100 - percent) // (100 + percent)
 
 
+def _segment_counts(band: int, percent: int) -> int:
+    """Segments that sets of one band are cut into: more than linked sets of its size differ in."""
+    top = int(BANDS[band + 1]) - 1
+    needed = _most_differences(top, top * 100 // percent, percent) + 1
+    return needed + int(np.ceil(needed * SPARE_SEGMENTS))
+
+
+def _needed(n: int, band: int, percent: int) -> int:
+    """Units that a set of ``n`` elements needs to find all linked sets of a band."""
+    return _most_differences(n, min(n, int(BANDS[band + 1]) - 1), percent) + 1
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -111,9 +123,7 @@ class Segments:
     """One set cut into the segments of one band: their sizes, hashes and shingles."""
 
     def __init__(self, shingles: np.ndarray, band: int, percent: int):
-        top = int(BANDS[band + 1]) - 1
-        needed = _most_differences(top, top * 100 // percent, percent) + 1
-        self.count = needed + int(np.ceil(needed * SPARE_SEGMENTS))
+        self.count = _segment_counts(band, percent)
         mixed = _mixed(shingles)
         self.segment_of = ((mixed >> np.uint64(33)) % np.uint64(self.count)).astype(np.int64)
         self.sizes = np.bincount(self.segment_of, minlength=self.count)
@@ -134,9 +144,7 @@ class Segments:
 def _lookups(n: int, percent: int) -> list[tuple[int, int]]:
     """(band, units needed) of every band that holds sets of at most ``n`` elements to compare with."""
     own, least = np.searchsorted(BANDS, [n, -(-n * percent // 100)], side="right") - 1
-    return [
-        (int(b), _most_differences(n, min(n, int(BANDS[b + 1]) - 1), percent) + 1) for b in range(least, own + 1)
-    ]
+    return [(int(b), _needed(n, b, percent)) for b in range(least, own + 1)]
 
 
 def _as_batch(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
@@ -182,36 +190,46 @@ def segment_keys(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(_per_set(emit, ["key", "sid", "n", "looks"]), "key long, sid long, n long, looks boolean")
 
 
+INDEXED, EXACT, SHORTENED = 0, 1, 2  # roles of a deletion key
+
+
 def deletion_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """Index entries (role 0) and possible lookups (role 1) with one-deletion neighbourhoods.
+    """Index entries and possible lookups with one-deletion neighbourhoods.
 
-    ``level`` is 0 for a lookup that an exact segment makes, and 1 for those that one with a
-    deletion makes besides. Keys of whole segments and of shortened ones never match by
-    chance: shortened ones of the index have their own sign of ``kind``.
+    An ``EXACT`` lookup finds equal segments. The ``SHORTENED`` ones of a segment find those
+    that have one shingle more or less besides. Entries of shortened segments have their own
+    kind of key, which only lookups by whole segments use.
     """
+    shorter_kind = np.int64(0x5851F42D4C957F2D)
 
     def emit(sid: int, shingles: np.ndarray):
         n = len(shingles)
         own = int(np.searchsorted(BANDS, n, side="right") - 1)
-
-        def rows(keys, role, level, kind, band, segment, needed):
-            full = lambda x: np.full(len(keys), x)
-            return keys, full(sid), full(n), full(role), full(level), full(kind), full(band), segment, full(needed)
-
-        for band, needed in _lookups(n, percent):
+        for band, _ in _lookups(n, percent):
             s = Segments(shingles, band, percent)
             whole, shorter, at = s.exact(), s.without_one(), np.arange(s.count)
+            rows = [(whole, EXACT, at), (whole ^ shorter_kind, SHORTENED, at), (shorter, SHORTENED, s.segment_of)]
             if band == own:
-                yield rows(whole, 0, 0, 0, band, at, 0)
-                yield rows(shorter, 0, 0, 1, band, s.segment_of, 0)
-            yield rows(whole, 1, 0, 0, band, at, needed)
-            yield rows(whole, 1, 1, 1, band, at, needed)
-            yield rows(shorter, 1, 1, 0, band, s.segment_of, needed)
+                rows += [(whole, INDEXED, at), (shorter ^ shorter_kind, INDEXED, s.segment_of)]
+            for keys, role, segment in rows:
+                yield keys, *(np.full(len(keys), x) for x in (sid, n, role, band)), segment
 
-    names = ["key", "sid", "n", "role", "level", "kind", "band", "segment", "needed"]
+    names = ["key", "sid", "n", "role", "band", "segment"]
     return sets.mapInArrow(_per_set(emit, names), ", ".join(f"{x} long" for x in names))
 
 
+def meeting_keys(keys: DataFrame) -> DataFrame:
+    """The ``deletion_keys`` by which some set may find another, with their count of index entries."""
+    met = keys.groupBy("key").agg(
+        F.count_if(F.col("role") == INDEXED).alias("partners"),
+        F.max("role").alias("role"),
+        F.min("sid").alias("low"),
+        F.max("sid").alias("high"),
+    )
+    met = met.where((F.col("partners") > 0) & (F.col("role") != INDEXED) & (F.col("low") != F.col("high")))
+    return keys.join(met.select("key", "partners"), "key")
+
+
 def parity_bitmaps(sets: DataFrame) -> DataFrame:
     """(sid, bits_0 .. bits_3): 256 bits, each the parity of the shingles hashed to it."""
 
@@ -235,34 +253,37 @@ def allocate(exact: np.ndarray, shortened: np.ndarray, needed: int) -> np.ndarra
     return np.bincount(taken, minlength=len(exact)) - 1
 
 
-def _costed_lookups(keys: DataFrame) -> DataFrame:
-    """The lookups of ``deletion_keys`` that each set's cheapest allocation makes."""
-    index = keys.where("role = 0").groupBy("key", "kind").agg(F.count(F.lit(1)).alias("partners"))
+def costed_lookups(keys: DataFrame, percent: int) -> DataFrame:
+    """The lookups of ``meeting_keys`` that each set's cheapest allocation makes.
+
+    A segment without a row there finds no other set and costs nothing.
+    """
+    lookups = keys.where(F.col("role") != INDEXED)
     costs = (
-        keys.where("role = 1")
-        .join(index, ["key", "kind"], "left")
-        .groupBy("sid", "band", "segment", "needed")
+        lookups.groupBy("sid", "n", "band", "segment")
         .agg(
-            F.sum(F.when(F.col("level") == 0, F.col("partners"))).alias("exact"),
+            F.sum(F.when(F.col("role") == EXACT, F.col("partners")).otherwise(0)).alias("exact"),
             F.sum("partners").alias("shortened"),
         )
-        .groupBy("sid", "band", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("segment", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("exact", "shortened")]))).alias("costs"))
+        .groupBy("sid", "n", "band")
+        .agg(F.collect_list(F.struct("segment", "exact", "shortened")).alias("costs"))
     )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"sid": [], "band": [], "segment": [], "most": []}
             for r in batch.to_pylist():
-                exact, shortened = (np.array([c[k] for c in r["costs"]], float) for k in ("exact", "shortened"))
-                for c, most in zip(r["costs"], allocate(exact, shortened, r["needed"]).tolist()):
-                    if most >= 0:
-                        for k, v in zip(rows, (r["sid"], r["band"], c["segment"], most)):
-                            rows[k].append(v)
+                exact, shortened = np.zeros((2, _segment_counts(r["band"], percent)))
+                for c in r["costs"]:
+                    exact[c["segment"]], shortened[c["segment"]] = c["exact"], c["shortened"]
+                most = allocate(exact, shortened, _needed(r["n"], r["band"], percent))
+                for c in r["costs"]:
+                    for k, v in zip(rows, (r["sid"], r["band"], c["segment"], int(most[c["segment"]]))):
+                        rows[k].append(v)
             yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in rows.items()})
 
-    chosen = costs.mapInArrow(choose, "sid long, band long, segment long, most long")
-    return keys.where("role = 1").join(chosen, ["sid", "band", "segment"]).where("level <= most")
+    chosen = costs.mapInArrow(choose, "sid long, band long, segment long, most long").where("most >= 0")
+    return lookups.join(chosen, ["sid", "band", "segment"]).where(F.col("role") - EXACT <= F.col("most"))
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -394,10 +415,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     undecided = stored(placed.join(several.select("key"), "key", "left_semi").drop("root"), "undecided")
 
-    def pairs(lookups: DataFrame, index: DataFrame, on: list[str]) -> DataFrame:
+    def pairs(lookups: DataFrame, index: DataFrame) -> DataFrame:
         def side(df: DataFrame, name: str) -> DataFrame:
-            told = df.select(*on, "sid", "n").join(about, "sid")
-            return told.select(*on, *[F.col(c).alias(f"{c}_{name}") for c in ("sid", "n", "root", *BITS)])
+            told = df.select("key", "sid", "n").join(about, "sid")
+            return told.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("sid", "n", "root", *BITS)])
 
         differing = sum(
             (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in BITS), F.lit(0)
@@ -405,16 +426,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         near = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
         return (
             side(lookups, "a")
-            .join(side(index, "b"), on)
+            .join(side(index, "b"), "key")
             .where((F.col("root_a") != F.col("root_b")) & near_sizes("n_a", "n_b") & near)
             .select(F.col("sid_a").alias("a"), F.col("sid_b").alias("b"))
         )
 
     cheap = undecided.where(F.col("n_sets") <= CHEAP_SETS)
     costly = undecided.where(F.col("n_sets") > CHEAP_SETS).select("sid").distinct()
-    near = stored(deletion_keys(sets.join(costly, "sid", "left_semi").select("sid", "shingles"), percent), "deletions")
-    found = pairs(cheap.where("looks"), cheap, ["key"]).union(
-        pairs(_costed_lookups(near), near.where("role = 0"), ["key", "kind"])
+    deletions = deletion_keys(sets.join(costly, "sid", "left_semi").select("sid", "shingles"), percent)
+    near = stored(meeting_keys(deletions), "deletions")
+    found = pairs(cheap.where("looks"), cheap).union(
+        pairs(costed_lookups(near, percent), near.where(F.col("role") == INDEXED))
     )
     groups = components(links.union(linked_pairs(found, sets, percent)))
 
