@@ -12,11 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-_INT64_MAX = np.iinfo(np.int64).max
 _EXACT_FLOAT = 2**53
 
 
@@ -67,18 +66,30 @@ def _dense(ti, tj, tv, tile: int) -> np.ndarray:
     return m
 
 
-def _exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact int64 product; float64 BLAS when the bound proves it exact, else Python ints."""
+def _exact_product(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact product as ``v + over * 2**64``, both 64-bit.
+
+    Float64 BLAS where the bound proves it exact, else Python integers.
+    """
     # As Python integers: the absolute value of -2^63 does not fit in 64 bits.
     amax = max(int(a.max(initial=0)), -int(a.min(initial=0)))
     bmax = max(int(b.max(initial=0)), -int(b.min(initial=0)))
     bound = a.shape[1] * amax * bmax
     if bound < _EXACT_FLOAT:
-        return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+        v = (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+        return v, np.zeros_like(v)
     exact = a.astype(object) @ b.astype(object)
-    if bound > _INT64_MAX and (exact.max(initial=0) > _INT64_MAX or exact.min(initial=0) < -_INT64_MAX - 1):
-        raise OverflowError("matrix product overflows 64-bit integers")
-    return exact.astype(np.int64)
+    over = (exact + 2**63) // 2**64
+    return (exact - over * 2**64).astype(np.int64), over.astype(np.int64)
+
+
+def _exact_total() -> Column:
+    """Sum of ``v + over * 2**64``, where only the total has to fit in 64 bits."""
+    low = F.sum(F.col("v").bitwiseAND(F.lit(2**32 - 1)))
+    high = F.sum(F.shiftright("v", 32))
+    parts = [x.cast("decimal(38,0)") for x in (low, high, F.sum("over"))]
+    unit = F.lit(2**32).cast("decimal(11,0)")
+    return (parts[0] + unit * (parts[1] + unit * parts[2])).cast("long")
 
 
 def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: int = 64) -> DataFrame:
@@ -86,7 +97,8 @@ def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: i
 
     Blocks of A and B meet on the inner block index; each pair is multiplied exactly in
     NumPy inside the task that holds it, and partial blocks are summed per output cell by a
-    Spark aggregation (64-bit, overflow raises). Any tile size from 1 up gives the same cells.
+    Spark aggregation. A cell that does not fit in 64 bits fails the job; partial sums may
+    be larger. Any tile size from 1 up gives the same cells.
     """
     if tile < 1:
         raise ValueError("tile size must be at least 1")
@@ -100,7 +112,7 @@ def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: i
     pairs = at.join(bt, [*keys, "bk"])
     key_fields = [f for f in pairs.schema.fields if f.name in keys]
     out_schema = StructType(
-        key_fields + [StructField("i", LongType()), StructField("j", LongType()), StructField("v", LongType())]
+        key_fields + [StructField("i", LongType()), StructField("j", LongType()), StructField("v", LongType()), StructField("over", LongType())]
     )
 
     def multiply(batches):
@@ -108,7 +120,7 @@ def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: i
             out = []
             for row in pdf.itertuples(index=False):
                 r = row._asdict()
-                prod = _exact_product(
+                prod, over = _exact_product(
                     _dense(r["ai"], r["ak"], r["av"], tile), _dense(r["bki"], r["bjj"], r["bv"], tile)
                 )
                 rows_used = int(np.max(r["ai"])) + 1 if len(r["ai"]) else 0
@@ -119,6 +131,7 @@ def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: i
                         "i": (ii.ravel() + r["bi"] * tile).astype(np.int64),
                         "j": (jj.ravel() + r["bj"] * tile).astype(np.int64),
                         "v": prod[:rows_used, :cols_used].ravel(),
+                        "over": over[:rows_used, :cols_used].ravel(),
                     }
                 )
                 for k in keys:
@@ -128,7 +141,7 @@ def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: i
                 yield pd.concat(out, ignore_index=True)[[f.name for f in out_schema.fields]]
 
     partials = pairs.mapInPandas(multiply, out_schema)
-    return partials.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
+    return partials.groupBy(*keys, "i", "j").agg(_exact_total().alias("v"))
 
 
 def subtract(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

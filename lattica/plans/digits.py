@@ -8,8 +8,6 @@ the 784x16 hidden layer and 2 for the 16x10 output layer.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,16 +189,16 @@ def matrix_divide(spark: SparkSession, table_dir: str, s: float = 2.0) -> DataFr
 _TRAINED: dict[tuple, L.TrainResult] = {}
 
 
-def _fingerprint(table_dir: str) -> tuple:
-    """Identity of the input tables, so a trained model is reused only for the same data."""
+def _fingerprint(spark: SparkSession, table_dir: str) -> tuple:
+    """Identity of the input files, so a trained model is reused only for the same data."""
     parts = []
     for name in ("digit_images", "digit_labels"):
-        p = table_path(table_dir, name)
-        try:
-            st = os.stat(p)
-            parts.append((os.path.realpath(p), st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((p,))
+        path = table_path(table_dir, name)
+        files = spark.read.parquet(path).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        digest = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+        parts.append((path, *files.distinct().agg(F.count(F.lit(1)), digest).first()))
     return tuple(parts)
 
 
@@ -213,26 +211,51 @@ def _history_frame(spark: SparkSession, result: L.TrainResult) -> DataFrame:
     )
 
 
-def trained_softmax(spark: SparkSession, table_dir: str, mode: str = "sync", shards: int = 8) -> L.TrainResult:
-    key = ("softmax", mode, shards, _fingerprint(table_dir))
+def trained_softmax(
+    spark: SparkSession,
+    table_dir: str,
+    mode: str = "sync",
+    shards: int = 8,
+    epochs: int = EPOCHS,
+    rate: float = LR,
+    batch: int = BATCH,
+) -> L.TrainResult:
+    key = ("softmax", mode, shards, epochs, rate, batch, _fingerprint(spark, table_dir))
     if key not in _TRAINED:
         ex = _examples(spark, table_dir)
         model = L.SoftmaxModel(np.zeros((N_FEATURES, N_CLASSES)))
-        _TRAINED[key] = L.train(ex.where(F.col("dataset") == "train"), model, EPOCHS, LR, BATCH, ex, mode, shards)
+        _TRAINED[key] = L.train(ex.where(F.col("dataset") == "train"), model, epochs, rate, batch, ex, mode, shards)
     return _TRAINED[key]
 
 
-def trained_mlp(spark: SparkSession, table_dir: str, mode: str = "sync", shards: int = 8) -> L.TrainResult:
-    key = ("mlp", mode, shards, _fingerprint(table_dir))
+def trained_mlp(
+    spark: SparkSession,
+    table_dir: str,
+    mode: str = "sync",
+    shards: int = 8,
+    epochs: int = MLP_EPOCHS,
+    rate: float = LR,
+    batch: int = BATCH,
+    hidden: int = MLP_HIDDEN,
+) -> L.TrainResult:
+    key = ("mlp", mode, shards, epochs, rate, batch, hidden, _fingerprint(spark, table_dir))
     if key not in _TRAINED:
         ex = _examples(spark, table_dir)
         model = L.MlpModel(
-            L.gaussian_weights(N_FEATURES, MLP_HIDDEN, MLP_SEED), L.gaussian_weights(MLP_HIDDEN, N_CLASSES, MLP_SEED + 1)
+            L.gaussian_weights(N_FEATURES, hidden, MLP_SEED), L.gaussian_weights(hidden, N_CLASSES, MLP_SEED + 1)
         )
-        _TRAINED[key] = L.train(ex.where(F.col("dataset") == "train"), model, MLP_EPOCHS, LR, BATCH, ex, mode, shards)
+        _TRAINED[key] = L.train(ex.where(F.col("dataset") == "train"), model, epochs, rate, batch, ex, mode, shards)
     return _TRAINED[key]
 
 
+def saved_softmax(spark: SparkSession, weights_path: str) -> L.SoftmaxModel:
+    """The model of a stored weights table (i, j, v); as small as the model itself."""
+    theta = np.zeros((N_FEATURES, N_CLASSES))
+    for r in spark.read.parquet(weights_path).select("i", "j", "v").collect():
+        theta[r["i"], r["j"]] = r["v"]
+    return L.SoftmaxModel(theta)
+
+
 def _theta_rows(spark: SparkSession, model) -> DataFrame:
     return L.weight_rows(spark, model).select("i", "j", "v")
 
@@ -252,9 +275,12 @@ def _save(spark: SparkSession, job: str, weights: DataFrame, history: DataFrame
     return out
 
 
-def train_softmax(spark: SparkSession, table_dir: str) -> DataFrame:
-    """θ after ten epochs with the shipped settings; weights and history are saved."""
-    result = trained_softmax(spark, table_dir)
+def train_softmax(spark: SparkSession, table_dir: str, **settings) -> DataFrame:
+    """θ after ten epochs with the shipped settings; weights and history are saved.
+
+    ``settings`` are those of :func:`trained_softmax`, such as ``epochs``, ``rate`` and ``batch``.
+    """
+    result = trained_softmax(spark, table_dir, **settings)
     out = _save(spark, "train_softmax", _theta_rows(spark, result.model), _history_frame(spark, result))
     return spark.read.parquet(f"{out}/weights")
 
@@ -272,9 +298,9 @@ def softmax_digit_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history")
 
 
-def softmax_predict(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Logits X·θ and the predicted class of every example, θ from training."""
-    model = trained_softmax(spark, table_dir).model
+def softmax_predict(spark: SparkSession, table_dir: str, weights_path: str | None = None) -> DataFrame:
+    """Logits X·θ and the predicted class of every example, θ from training or a stored table."""
+    model = saved_softmax(spark, weights_path) if weights_path else trained_softmax(spark, table_dir).model
     return L.logits(_examples(spark, table_dir), model).select("dataset", "pos", "z", A.argmax("z").alias("prediction"))
 
 
@@ -297,9 +323,12 @@ def mlp_epoch(spark: SparkSession, table_dir: str) -> DataFrame:
     return L.weight_rows(spark, result.model)
 
 
-def train_mlp(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The 400-unit network after 20 epochs from seeded Gaussian weights; saved with history."""
-    result = trained_mlp(spark, table_dir)
+def train_mlp(spark: SparkSession, table_dir: str, **settings) -> DataFrame:
+    """The 400-unit network after 20 epochs from seeded Gaussian weights; saved with history.
+
+    ``settings`` are those of :func:`trained_mlp`, such as ``epochs`` and ``hidden``.
+    """
+    result = trained_mlp(spark, table_dir, **settings)
     out = _save(spark, "train_mlp", L.weight_rows(spark, result.model), _history_frame(spark, result))
     return spark.read.parquet(f"{out}/weights")
 

@@ -166,7 +166,7 @@ def matmul_a_bt(spark: SparkSession, table_dir: str) -> DataFrame:
     """A·Aᵀ of every current valid a.txt matrix: every row dotted with every row."""
     lines = _lines(spark, table_dir).where(F.col("path").endswith("/a.txt") | (F.col("path") == "a.txt"))
     cells = ParsedMatrices(lines).cells()
-    return mx.matmul(cells, mx.transpose(cells), ["path"]).select("path", "i", "j", "v")
+    return mx.matmul_blocked(cells, mx.transpose(cells), ["path"], PRODUCT_TILE).select("path", "i", "j", "v")
 
 
 def _requests(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -93,3 +93,47 @@ def test_averaged_network_learns_held_out_digits(spark):
     assert last["test_err"] < 0.30
     weights = D.train_mlp_averaged(spark, table_dir)
     assert weights.count() == D.N_FEATURES * D.MLP_HIDDEN + D.MLP_HIDDEN * D.N_CLASSES
+
+
+def _softmax(z):
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    return p / p.sum(axis=1, keepdims=True)
+
+
+def _by_position(df, column, dataset=None):
+    rows = [r for r in df.collect() if dataset is None or r["dataset"] == dataset]
+    return np.array([r[column] for r in sorted(rows, key=lambda r: r["pos"])])
+
+
+def test_array_jobs_match_numpy(spark, table_dir, examples):
+    rows = examples["train"]
+    x, y = np.stack([f for _, f, _ in rows]), np.eye(10)[[label for _, _, label in rows]]
+    w, w1, w2 = D._w_softmax(), D._w1(), D._w2()
+    product = np.zeros((x.shape[1], 10))
+    for r in D.matmul_at_b(spark, table_dir).collect():
+        product[r["i"], r["j"]] = r["v"]
+    assert np.allclose(product, x.T @ y)
+    hidden = np.maximum(x @ w1, 0)
+    assert np.allclose(_by_position(D.matrix_subtract(spark, table_dir), "e"), _softmax(x @ w) - y)
+    error = (_softmax(hidden @ w2) - y) @ w2.T * (x @ w1 > 0)
+    assert np.allclose(_by_position(D.matrix_hadamard(spark, table_dir), "d"), error)
+    assert np.allclose(_by_position(D.matrix_scale(spark, table_dir), "values", "train"), x * 255)
+    assert np.allclose(_by_position(D.matrix_divide(spark, table_dir), "values", "train"), x / 2)
+    assert np.allclose(_by_position(D.relu(spark, table_dir), "h", "train"), hidden)
+    assert np.allclose(_by_position(D.mlp_predict(spark, table_dir), "z", "train"), hidden @ w2)
+
+
+def test_saved_weights_score_like_the_trained_model(spark, small_dir, tmp_path):
+    D.train_softmax(spark, small_dir, epochs=2, rate=0.1, batch=50).write.parquet(f"{tmp_path}/weights")
+    theta = D.trained_softmax(spark, small_dir, epochs=2, rate=0.1, batch=50).model.theta
+    x = np.stack([f for _, f, _ in _examples(small_dir)["train"]])
+    scored = D.softmax_predict(spark, small_dir, f"{tmp_path}/weights").where("dataset = 'train'")
+    assert np.allclose(_by_position(scored, "z"), x @ theta)
+
+
+def test_softmax_jobs_agree_on_the_test_error(spark, small_dir):
+    history = D.softmax_digit_job(spark, small_dir).orderBy("epoch").collect()
+    counts = D.softmax_confusion(spark, small_dir).collect()
+    wrong = sum(r["n"] for r in counts if r["label"] != r["prediction"])
+    assert len(history) == D.EPOCHS and history[-1]["train_loss"] < history[0]["train_loss"]
+    assert abs(wrong / sum(r["n"] for r in counts) - history[-1]["test_err"]) < 1e-12

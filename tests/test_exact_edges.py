@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lattica.operators.learn import SoftmaxModel, train
+from lattica.operators.matrix import matmul_blocked
 from lattica.operators.ordering import bucketize, split_points
 from lattica.sources import jpeg
 from lattica.sources.tables import trim_spaces
@@ -65,3 +67,25 @@ def test_images_with_odd_and_clashing_names_all_come_back(spark, tmp_path):
     jpeg.write_images(images, str(tmp_path / "out"))
     back = jpeg.read_back(spark, str(tmp_path / "out")).where(F.col("height") == 2)
     assert {r["file"] for r in back.collect()} == set(files.values())
+
+
+def test_products_fail_only_where_the_result_does_not_fit(spark):
+    schema = "i long, j long, v long"
+    low = -(2**63)
+    cases = [
+        ([2**40, 2**40], [2**40, -(2**40)], 0),
+        ([low, 3], [1, 1], low + 3),
+        ([2**62, 2**62, -(2**62)], [1, 1, 1], 2**62),
+        ([low, 0], [2, 1], None),
+        ([2**62, 2**62], [1, 1], None),
+    ]
+    for left, right, expected in cases:
+        a = spark.createDataFrame([(0, k, v) for k, v in enumerate(left)], schema)
+        b = spark.createDataFrame([(k, 0, v) for k, v in enumerate(right)], schema)
+        for tile in (1, 3, 64):
+            product = matmul_blocked(a, b, [], tile)
+            if expected is None:
+                with pytest.raises(Exception, match="(?i)overflow"):
+                    product.collect()
+            else:
+                assert [r["v"] for r in product.collect()] == [expected]
