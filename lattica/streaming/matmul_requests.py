@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lattica.context import new_run_dir
 from lattica.operators import matrix as mx
-from lattica.plans.matrices import _request_status
+from lattica.plans.matrices import PRODUCT_TILE, _request_status
 from lattica.sources.matrix_text import ParsedMatrices
 from lattica.sources.tables import read_stream, read_table, stream_source_path, trim_spaces
 from lattica.streaming import store
@@ -74,7 +74,7 @@ def run(spark: SparkSession, source: str, out_dir: str, matrices: ParsedMatrices
         ok = status.where(F.col("status") == "ok")
         a = ok.select("output_path", F.col("left_path").alias("path")).join(cells, "path")
         b = ok.select("output_path", F.col("right_path").alias("path")).join(cells, "path")
-        store.write_batch(mx.matmul(a, b, ["output_path"]).select(*PRODUCT_SCHEMA.fieldNames()), products_path, batch_id)
+        store.write_batch(mx.matmul_blocked(a, b, ["output_path"], PRODUCT_TILE).select(*PRODUCT_SCHEMA.fieldNames()), products_path, batch_id)
 
     source_df = read_stream(spark, source, "matmul_requests")
     store.run_until_caught_up(source_df, handle, f"{out_dir}/checkpoint", f"matmul_requests_{uuid.uuid4().hex[:8]}")
