@@ -25,7 +25,7 @@ from lattica.llm.text import read_table, whole_text
 # The split pattern published with the vocabulary.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACE_THEN_SPACE = re.compile(r" \s")
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
 NO_RANK = np.int64(2**62)
 
 
@@ -147,7 +147,7 @@ def load(tokenizer_file: str) -> BytePairs:
     return BytePairs(tokenizer_file)
 
 
-def encode_documents(df: DataFrame, tokenizer_file: str, text: str = "text", group_chars: int = 2_000_000) -> DataFrame:
+def encode_documents(df: DataFrame, tokenizer_file: str, text: str = "text", group_chars: int = 500_000) -> DataFrame:
     """Replace the text by ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
     A null or empty text has no tokens. Columns named like a result are replaced by it, and

@@ -21,6 +21,7 @@ from lattica.llm.text import read_table, whole_text
 WIDTH, STRIDE = 8, 4  # bytes a filter sees, and how far it moves
 BLOCK = 256  # bytes; a chunk is two neighbouring blocks
 GROUP_BYTES = 1 << 20
+SLICE = 512 * BLOCK  # bytes that the filters see at once when scoring
 KEEP_SCORE = 0.7
 
 # Bounds of the labelled sample that the network is fitted on.
@@ -49,29 +50,43 @@ class QualityNet:
             }
         )
 
-    def forward(self, texts: list[bytes]) -> dict[str, np.ndarray]:
-        w = self.weights
-        # Zero bytes between texts keep every filter inside its own text.
-        blocks = np.array([(len(t) + WIDTH) // BLOCK + 1 for t in texts])
-        flat = b"".join(t.ljust(n * BLOCK, b"\0") for t, n in zip(texts, blocks.tolist())) + bytes(WIDTH)
-        codes = np.frombuffer(flat, np.uint8)
-        x = w["embed"][codes]
+    def respond(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the filters see in whole blocks of bytes, and their responses per block.
+
+        ``WIDTH`` more bytes follow the last block.
+        """
+        x = self.weights["embed"][codes]
         seen = np.lib.stride_tricks.as_strided(
             x,
             ((len(codes) - WIDTH) // STRIDE, WIDTH * x.shape[1]),
             (STRIDE * x.strides[0], x.itemsize),
             writeable=False,
         )
-        responses = (seen @ w["filters"]).reshape(blocks.sum(), BLOCK // STRIDE, -1)
-        pooled = np.maximum(responses.max(axis=1) + w["filter_bias"], 0)
+        return seen, (seen @ self.weights["filters"]).reshape(-1, BLOCK // STRIDE, self.weights["filters"].shape[1])
+
+    def forward(self, texts: list[bytes], training: bool = False) -> dict[str, np.ndarray]:
+        """All layers for some texts; ``training`` also keeps what the filters saw."""
+        w, first = self.weights, {}
+        # Zero bytes between texts keep every filter inside its own text.
+        blocks = np.array([(len(t) + WIDTH) // BLOCK + 1 for t in texts])
+        flat = b"".join(t.ljust(n * BLOCK, b"\0") for t, n in zip(texts, blocks.tolist())) + bytes(WIDTH)
+        codes = np.frombuffer(flat, np.uint8)
+        if training:
+            first["seen"], first["responses"] = self.respond(codes)
+            highest = first["responses"].max(axis=1)
+        else:
+            # In slices, so that memory doesn't grow with the length of a text.
+            slices = (codes[i : i + SLICE + WIDTH] for i in range(0, len(codes) - WIDTH, SLICE))
+            highest = np.concatenate([self.respond(s)[1].max(axis=1) for s in slices])
+        pooled = np.maximum(highest + w["filter_bias"], 0)
         text_of = np.repeat(np.arange(len(texts)), blocks)
         has_next = np.append(text_of[1:] == text_of[:-1], False)
         following = np.where(has_next[:, None], np.roll(pooled, -1, axis=0), 0)
         chunks = np.maximum(pooled, following)
         signals = np.maximum(chunks @ w["mix"] + w["mix_bias"], 0)
         strongest = np.maximum.reduceat(signals, np.cumsum(blocks) - blocks, axis=0)
-        return {
-            "codes": codes, "seen": seen, "responses": responses, "pooled": pooled, "chunks": chunks,
+        return first | {
+            "codes": codes, "pooled": pooled, "chunks": chunks,
             "from_next": following > pooled, "signals": signals, "strongest": strongest, "text_of": text_of,
             "logits": strongest @ w["out"] + w["out_bias"][0],
         }
@@ -82,7 +97,7 @@ class QualityNet:
 
     def gradients(self, texts: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy; they follow the maxima back to single positions."""
-        w, f = self.weights, self.forward(texts)
+        w, f = self.weights, self.forward(texts, training=True)
         error = ((1 / (1 + np.exp(-f["logits"])) - labels) / len(texts)).astype(np.float32)
         top = (f["signals"] == f["strongest"][f["text_of"]]) & (f["signals"] > 0)
         d_signals = np.where(top, (error[:, None] * w["out"])[f["text_of"]], 0)

@@ -11,12 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lattica.context import bound_arrow_batches
+
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    bound_arrow_batches(spark)
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
