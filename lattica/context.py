@@ -10,10 +10,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_CONF = "lattica.output.dir"
+_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 << 20
+_FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # SQL settings the jobs rely on; all are runtime settings a running session accepts.
 RECOMMENDED_SQL_CONF = {
@@ -30,6 +35,27 @@ def apply_sql_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def bound_arrow_batches(spark: SparkSession, size: int = ARROW_BATCH_BYTES) -> None:
+    """Cap the bytes of Arrow batches, so that one of large images or long texts stays small.
+
+    A limit that the session already sets is kept."""
+    if spark.conf.get(_BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(_BATCH_BYTES_CONF, str(size))
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of queries that run inside as soon as they end.
+
+    For jobs that store each step as a table: what they shuffled is never read again."""
+    before = spark.conf.get(_FREE_SHUFFLES_CONF)
+    spark.conf.set(_FREE_SHUFFLES_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_CONF, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session, set up on first use.
 

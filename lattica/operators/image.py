@@ -27,15 +27,6 @@ from lattica.functions import pixels as px
 
 # Box blur weights: nine times 1/9.
 BOX_WEIGHTS = (1.0 / 9.0,) * 9
-IMAGE_BATCH_ROWS = 64
-
-
-def limit_image_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
-    """Cap Arrow batches at ``rows`` records so a batch of large images stays small."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set(key, str(rows))
 
 
 def _image_array(row, data_col: str = "data") -> np.ndarray:

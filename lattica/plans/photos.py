@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.context import new_run_dir
+from lattica.context import bound_arrow_batches, new_run_dir
 from lattica.functions import pixels as px
 from lattica.operators import image as im
 from lattica.sources import photos as ph
@@ -19,7 +19,7 @@ from lattica.sources.tables import read_table
 
 
 def _photos(spark: SparkSession, table_dir: str) -> DataFrame:
-    im.limit_image_batches(spark)
+    bound_arrow_batches(spark)
     return read_table(spark, table_dir, "photos")
 
 

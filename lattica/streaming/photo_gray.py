@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lattica.context import new_run_dir
+from lattica.context import bound_arrow_batches, new_run_dir
 from lattica.operators import image as im
 from lattica.sources import photos as ph
 from lattica.sources.tables import read_stream, stream_source_path
@@ -50,7 +50,7 @@ QUARANTINE_SCHEMA = StructType(
 
 def run(spark: SparkSession, source: str, out_dir: str) -> None:
     """Bring the gray table under ``out_dir`` up to date with the deliveries in ``source``."""
-    im.limit_image_batches(spark)
+    bound_arrow_batches(spark)
     gray_path, quarantine_path = f"{out_dir}/gray", f"{out_dir}/quarantine"
     store.ensure_table(spark, gray_path, GRAY_SCHEMA)
     store.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
