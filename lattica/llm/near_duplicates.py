@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.context import new_run_dir, reliable_checkpoint
+from lattica.context import freed_shuffles, new_run_dir, reliable_checkpoint
 from lattica.llm.text import let, read_table
 
 BAND_GROWTH = 1.3
@@ -152,14 +152,21 @@ def _as_batch(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
 
 
 def _per_set(emit, names: list[str]):
-    """A mapInArrow function that calls ``emit(sid, shingles)`` per row and gathers its columns."""
+    """A mapInArrow function that calls ``emit(sid, shingles)`` per set and gathers its columns.
+
+    Copies of a set that a task has had before are passed over.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        had: set[int] = set()
         for batch in batches:
             out, size = {k: [] for k in names}, 0
             sets = batch.column(1)
             flat, ends = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
             for i, sid in enumerate(batch.column(0).to_pylist()):
+                if sid in had:
+                    continue
+                had.add(sid)
                 for columns in emit(sid, flat[ends[i] : ends[i + 1]]):
                     for k, v in zip(names, columns):
                         out[k].append(v)
@@ -359,7 +366,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     run = new_run_dir(spark, "near-duplicates")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{run}/{name}")
+        with freed_shuffles(spark):
+            df.write.parquet(f"{run}/{name}")
         return spark.read.schema(df.schema).parquet(f"{run}/{name}")
 
     cut = shingle_sets(docs, words)
@@ -369,13 +377,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
     some = (F.size("shingles") > 0) & F.col("doc_id").isNotNull()
     keys = segment_keys(cut.where(some).select(F.xxhash64("shingles").alias("sid"), "shingles"), percent)
-    keys = keys.groupBy("key", "sid", "n").agg(F.max("looks").alias("looks"))
-    frequent = (
-        keys.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n_sets"), F.max("looks").alias("any"))
-        .where("n_sets > 1 and any")
+    # Most keys belong to one set alone. They are told by a small aggregate, so that only the
+    # others are gathered and counted.
+    met = keys.groupBy("key").agg(
+        F.min("sid").alias("low"), F.max("sid").alias("high"), F.max("looks").alias("any")
     )
-    shared = stored(keys.join(frequent.drop("any"), "key"), "shared")
+    met = stored(met.where("low != high and any").select("key"), "met")
+    entries = keys.join(met.hint("merge"), "key").groupBy("key", "sid", "n").agg(F.max("looks").alias("looks"))
+    entries = stored(entries, "entries")
+    shared = stored(entries.join(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets")), "key"), "shared")
 
     # One document stands for all with its set; only sets that share a segment are read again.
     one = members.join(shared.select("sid").distinct(), "sid").groupBy("sid").agg(F.min("doc_id").alias("doc_id"))
