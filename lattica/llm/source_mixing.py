@@ -29,6 +29,7 @@ TOPICS = {
     "table": r" \| .* \| ",
 }
 SEED = 11
+LEAST_TAKEN = 0.5  # share of all tokens that a mix takes at least
 
 
 def topic(text: Column) -> Column:
@@ -38,17 +39,34 @@ def topic(text: Column) -> Column:
     return found
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 0.01) -> np.ndarray:
+def reachable(share: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares cut to what their values can give; what is cut off is spread over the others."""
+    cut = np.zeros(len(share), bool)
+    while True:
+        rest = np.where(cut, 0, share)
+        now = np.where(cut, most, rest * (1 - most[cut].sum()) / max(rest.sum(), 1e-300))
+        if not (over := ~cut & (now > most)).any():
+            return now
+        cut |= over
+
+
+def rake(
+    tokens: np.ndarray,
+    targets: list[np.ndarray],
+    rounds: int = 200,
+    tolerance: float = 0.01,
+    least: float = 0.01,
+) -> np.ndarray:
     """Tokens to take from each cell, as much as the target shares allow.
 
-    ``targets`` holds the shares along each axis. A share whose values have no tokens is
-    spread over the others of its axis. The total is the largest, to 1 %, at which every
-    share is met within ``tolerance``; if none is, the best fit at the smallest total tried.
+    ``targets`` holds the shares along each axis. The total is the largest, to 1 %, at which
+    every share is met within ``tolerance``, and never below ``least`` of all tokens. Values
+    too scarce for their share even then leave the rest of it to the others of their axis.
     """
     shares = []
     for axis, share in enumerate(targets):
-        there = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis)) > 0
-        shares.append(np.where(there, share, 0) / max((share * there).sum(), 1e-300))
+        there = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis))
+        shares.append(reachable(share, there / max(tokens.sum(), 1) / least))
 
     def fit(total: float) -> tuple[np.ndarray, float]:
         taken, gap = tokens * (total / tokens.sum()), 0.0
@@ -66,7 +84,7 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, toler
 
     if tokens.sum() == 0:
         return tokens.astype(float)
-    low, high = 0.01, 1.0
+    low, high = least, 1.0
     best = fit(low * tokens.sum())[0]
     while high - low > 0.01:
         middle = (low + high) / 2
@@ -103,7 +121,7 @@ def mix(df: DataFrame, targets: Mapping[str, Mapping[str, float]] = TARGETS, see
     tokens = np.zeros([len(named[a]) for a in axes])
     for r in cells:
         tokens[tuple(named[a].index(r[a]) for a in axes)] = r["n"]
-    taken = rake(tokens, [np.array(list(targets[a].values()), float) for a in axes])
+    taken = rake(tokens, [np.array(list(targets[a].values()), float) for a in axes], least=LEAST_TAKEN)
     probability = F.create_map(
         *[
             F.lit(x)

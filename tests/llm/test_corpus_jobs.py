@@ -206,6 +206,15 @@ def test_raking_meets_the_shares_without_exceeding_cells():
         np.testing.assert_allclose(got, share, atol=0.02)
 
 
+def test_a_scarce_value_does_not_shrink_the_mix():
+    shares = [np.array([0.5, 0.4, 0.1]), np.array([0.5, 0.5])]
+    for scarce in (0, 1, 40):
+        tokens = np.array([[3000.0, 3000], [2400, 2400], [scarce, 0]])
+        taken = source_mixing.rake(tokens, shares, least=0.5)
+        assert taken.sum() > 0.9 * tokens.sum()
+        np.testing.assert_allclose(taken[:2].sum(axis=1) / taken.sum(), [5 / 9, 4 / 9], atol=0.02)
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.where("false")
     tokenizers = os.environ["TOKENIZER_DIR"]
