@@ -1,87 +1,143 @@
-"""Removes passages of three lines or more that the corpus has had before.
-
-Every three neighbouring lines of a document are hashed as one window. A window found
-again, later in the document or in one with a higher id, marks its lines; marked lines go,
-and overlapping windows merge. Each removed line has an equal one that stays: following a
-line to the first place of its window leads strictly backwards.
+"""Removes passages that the corpus has had before, wherever they start in a line.
+
+Texts are cut at newlines and sentence ends. Two kinds of windows are hashed: three
+neighbouring lines, and from every sentence on the shortest run of sentences with
+``PASSAGE_CHARS`` characters, so that short common sentences stay. A window found again,
+later in the document or in one with a higher id, marks its sentences; marked sentences go,
+and overlapping windows merge. Each removed sentence has an equal one that stays: following
+a sentence to the first place of its window leads strictly backwards.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.llm.text import SPACES, let, read_table, whole_text
+from lattica.llm.text import SPACES, read_table, whole_text
 
 WINDOW_LINES = 3
+PASSAGE_CHARS = 100
+SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*[ \t\r\f\v]+|[。！？]+""")
 
 
-def line_windows(df: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """(key, line, window): the hash of ``size`` lines from each line that has any text.
+def sentences(line: str) -> list[str]:
+    """The sentences of a line with the white space after them; joined they give the line."""
+    ends = [m.end() for m in SENTENCE_END.finditer(line)]
+    return [line[a:b] for a, b in zip([0, *ends], [*ends, len(line)])]
+
 
-    Lines count without surrounding white space. Blank lines are skipped, so that a passage
-    is found again under other spacing. ``line`` is the place among the lines with text.
+def windows(text: str, size: int = WINDOW_LINES) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, hash) of the windows of a text, as places among its sentences.
+
+    Sentences count without surrounding white space, and blank ones are skipped, so that a
+    passage is found again under other spacing.
     """
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES))), lambda x: x != ""
-    )
-    windows = let(
-        F.transform(lines, lambda x: F.xxhash64(x)),
-        lambda h: F.transform(
-            F.slice(h, F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(0))),
-            lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, size)]),
-        ),
-    )
-    return df.select("key", F.posexplode(windows).alias("line", "window"))
+    lines = [[x for s in sentences(line) if (x := s.strip(SPACES))] for line in text.split("\n")]
+    starts = list(accumulate((len(line) for line in lines if line), initial=0))
+    found = set(zip(starts, starts[size:]))
+    all_sentences = [s for line in lines for s in line]
+    end = length = 0
+    for start, sentence in enumerate(all_sentences):
+        while length < PASSAGE_CHARS and end < len(all_sentences):
+            length += len(all_sentences[end])
+            end += 1
+        if length < PASSAGE_CHARS:
+            break
+        found.add((start, end))
+        length -= len(sentence)
+    for start, end in found:
+        yield start, end, blake2b("\n".join(all_sentences[start:end]).encode(), digest_size=8).digest()
+
+
+def without(text: str, gone: set[int]) -> tuple[str, int]:
+    """The text without the sentences at the places ``gone``, and how many lines lost any."""
+    kept, place, n_lines = [], -1, 0
+    for line in text.split("\n"):
+        left = []
+        for sentence in sentences(line):
+            there = bool(sentence.strip(SPACES))
+            place += there
+            if not (there and place in gone):
+                left.append(sentence)
+        rest = "".join(left)
+        n_lines += rest != line
+        if rest == line:
+            kept.append(line)
+        elif rest.strip(SPACES):
+            kept.append(rest.rstrip(SPACES))
+    return "\n".join(kept), n_lines
+
+
+def line_windows(df: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
+    """(id, text_hash, start, end, window) of every window of ``df`` (id, text_hash, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, ends, hashes = [], [], [], []
+            for i, text in enumerate(batch.column(2)):
+                for start, end, window in windows(text.as_py(), size):
+                    rows.append(i)
+                    starts.append(start)
+                    ends.append(end)
+                    hashes.append(window)
+            at = pa.array(rows, pa.int32())
+            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int32()),
+                       pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(hashes), np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "start", "end", "window"])
+
+    schema = df.select("id", "text_hash").schema.add("start", "integer").add("end", "integer").add("window", "long")
+    return df.select("id", "text_hash", "text").mapInArrow(run, schema)
 
 
 def drop_repeated_lines(df: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """Take later occurrences of repeated windows out of ``text``; add ``n_removed_lines``.
 
-    Rows are ordered by ``doc_id``, nulls first, then by text. Equal rows count as one
-    document and are treated alike. Texts that are null, empty or shorter than a window stay
-    as they are.
+    ``n_removed_lines`` counts the lines that went, whole or in part. Rows are ordered by
+    ``doc_id``, nulls first, then by text. Equal rows count as one document and are treated
+    alike. Texts that are null, empty or shorter than a window stay as they are.
     """
     names = [c for c in df.columns if c != "n_removed_lines"]
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     docs = df.select(*names, key.alias("key"))
-    windows = line_windows(docs.select("key", whole_text("text").alias("text")), size)
-    place = F.struct("key", "line")
+    found = line_windows(docs.select("key.id", F.col("key.text").alias("text_hash"), whole_text("text").alias("text")), size)
+    place = F.struct("id", "text_hash", "start")
     # One row per repeated window, summed before the shuffle; a frequent one is then joined
     # with its occurrences, whose partitions Spark splits where they are large.
     first = (
-        windows.groupBy("window")
+        found.groupBy("window")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last")
         .select("window", "first")
     )
     marked = (
-        windows.join(first, "window").where(place != F.col("first")).groupBy("key").agg(F.collect_set("line").alias("starts"))
+        found.join(first, "window")
+        .where(place != F.col("first"))
+        .groupBy(F.struct(F.col("id"), F.col("text_hash").alias("text")).alias("key"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = names.index("text")
         for batch in batches:
-            columns = batch.to_pydict()
-            starts, texts, removed = columns.pop("starts"), columns["text"], []
-            for i, found in enumerate(starts):
-                gone = {line for start in found or () for line in range(start, start + size)}
-                removed.append(len(gone))
+            texts, removed = batch.column(at).to_pylist(), []
+            for i, spans in enumerate(batch.column(len(names)).to_pylist()):
+                gone = {place for span in spans or () for place in range(span["start"], span["end"])}
+                n_lines = 0
                 if gone:
-                    kept, place = [], -1
-                    for line in texts[i].split("\n"):
-                        place += bool(line.strip(SPACES))
-                        if not (line.strip(SPACES) and place in gone):
-                            kept.append(line)
-                    texts[i] = "\n".join(kept)
+                    texts[i], n_lines = without(texts[i], gone)
+                removed.append(n_lines)
             out = [*batch.columns[: len(names)], pa.array(removed, pa.int64())]
             out[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(out, [*names, "n_removed_lines"])
 
-    rows = docs.join(marked, docs["key"].eqNullSafe(marked["key"]), "left").select(*names, "starts")
+    rows = docs.join(marked, docs["key"].eqNullSafe(marked["key"]), "left").select(*names, "spans")
     return rows.mapInArrow(run, df.select(*names).schema.add("n_removed_lines", "long"))
 
 

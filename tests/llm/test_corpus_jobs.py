@@ -141,6 +141,17 @@ def test_repeated_passages_go_and_every_line_stays_somewhere(spark):
     assert found == {1: "a\nb\nc\nd", 2: "x\n\ny", 3: "a", 4: None, 5: "", 6: "b\nc"}
 
 
+def test_passages_inside_lines_go_and_short_common_sentences_stay(spark):
+    # Made-up texts.
+    passage = " ".join(f"Sentence {i} of the passage has some words." for i in range(6))
+    texts = [f"One begins here {passage} One goes on.", f"Two starts\nhalfway and then {passage} Thanks. Two ends.", "Thanks. Two ends.", passage]
+    found = {r["doc_id"]: (r["n_removed_lines"], r["text"]) for r in line_windows.drop_repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[0] == (0, texts[0]) and found[2] == (0, texts[2])
+    assert found[1] == (1, "Two starts\nhalfway and then Sentence 0 of the passage has some words. Thanks. Two ends.")
+    assert found[3] == (1, "Sentence 0 of the passage has some words.")
+
+
 def test_token_records_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
