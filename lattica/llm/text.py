@@ -47,22 +47,3 @@ def lower_ascii(col: str | Column) -> Column:
     """The text with A-Z lower-cased and every other character kept."""
     text = whole_text(col)
     return F.when(text.rlike("^[\\x00-\\x7F]*$"), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-
-
-def word_hashes(col: str | Column) -> Column:
-    return F.transform(words(col), lambda w: F.xxhash64(w))
-
-
-def gram_hashes(hashes: Column, size: int) -> Column:
-    """Hash of every run of ``size`` neighbouring word hashes; a shorter text is one run."""
-
-    def grams(h: Column) -> Column:
-        runs = F.transform(
-            F.slice(h, F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(0))),
-            lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, size)]),
-        )
-        return F.when(F.size(h) >= size, runs).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(
-            F.array().cast("array<bigint>")
-        )
-
-    return let(hashes, grams)

@@ -82,15 +82,27 @@ def test_peak_entropy_matches_every_window(spark):
 
 def test_winnowing_keeps_the_rightmost_minimum_of_each_window(docs):
     k, w = 3, 4
-    rows = docs.select("doc_id", fingerprints.gram_hashes(fingerprints.word_hashes("text"), k).alias("g"),
-                       fingerprints.prints("text", k, w).alias("p")).collect()
+    rows = docs.select("doc_id", fingerprints.prints("text", k, w).alias("p")).collect()
+    known = {}
     for r in rows:
-        g = r["g"]
+        g = fingerprints.gram_hashes(_texts()[r["doc_id"]] or "", k).tolist()
+        text = " ".join(WORD.findall(_texts()[r["doc_id"]] or ""))
+        grams = [text[i : i + k] for i in range(max(len(text) - k + 1, min(len(text), 1)))]
+        assert len(g) == len(grams) and all(known.setdefault(a, b) == b for a, b in zip(grams, g))
         spans = [range(i, min(i + w, len(g))) for i in range(max(len(g) - w + 1, min(len(g), 1)))]
         expected = sorted({min(s, key=lambda i: (g[i] >> 32, -i)) for s in spans})
         assert [(x["pos"], x["hash"]) for x in r["p"]] == [(i, g[i]) for i in expected]
 
 
+def test_short_and_unspaced_texts_stay_like_their_edited_copies(spark):
+    # Made-up texts.
+    unspaced = "".join(chr(0x4E00 + i * i % 977) for i in range(120))
+    pairs = [("Seven words stand in this short text", "Seven words stand in this short note"), (unspaced, unspaced[:90] + unspaced[:30])]
+    hashes = [fingerprints.print_hashes(fingerprints.prints(c)) for c in ("a", "b")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.likeness(*hashes).alias("likeness"))
+    assert all(r["likeness"] > 0.5 for r in rows.collect())
+
+
 def test_shingle_hashes_tell_runs_of_words_apart():
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     texts = [*(t or "" for t in _texts()), "x" * 200_000 + " End " + "ab c " * 30_000, "\x00 \x00\x00 É é"]
