@@ -238,6 +238,20 @@ def test_a_scarce_value_does_not_shrink_the_mix():
         np.testing.assert_allclose(taken[:2].sum(axis=1) / taken.sum(), [5 / 9, 4 / 9], atol=0.02)
 
 
+def test_scarce_and_hot_sources_reach_their_shares(spark):
+    sources = ["src0"] * 50 + ["hot"] * 700 + ["cold"] * 250
+    rows = spark.createDataFrame([(i, "word " * 20, "en", s) for i, s in enumerate(sources)], "doc_id long, text string, lang string, source string")
+    targets = {"source": source_mixing.TARGETS["source"], "lang": {"en": 1.0, source_mixing.OTHER: 0.0}}
+    mixed = source_mixing.mix(rows, targets)
+    total = mixed.agg(F.sum("copies")).first()[0]
+    found = {r["source"]: r for r in mixed.groupBy("source").agg(
+        (F.sum("copies") / total).alias("share"), F.max("source_target").alias("target"), F.max("source_reached").alias("reached")).collect()}
+    assert found["src0"]["target"] == 0.3 and total > 900
+    assert found["hot"]["target"] / found["cold"]["target"] == pytest.approx((700 / 250) ** 0.5)
+    for r in found.values():
+        assert r["share"] == pytest.approx(r["target"], abs=0.04) and r["reached"] == pytest.approx(r["target"], abs=0.01)
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.where("false")
     tokenizers = os.environ["TOKENIZER_DIR"]
