@@ -27,13 +27,19 @@ KINDS: dict[str, tuple[str, int, int]] = {
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_="
 CANDIDATE = rf"([A-Za-z0-9+/_=]{{{WINDOW},}})"
+# Up to three words, abbreviations or numbers in a row; longer mixtures look random.
+WORDY = "(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++){1,3}+"
+NO_NAME = f"(?!(?=.*_)(?:{WORDY}(?:_++|$))++$)"  # no words joined by underscores
 # character class: (what its strings look like, bits per character from which one is random)
 CLASSES: dict[str, tuple[str, float]] = {
     "random_hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     "random_mixed": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.7),
+    "random_lower": (rf"^{NO_NAME}(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", 3.5),
+    "random_upper": (rf"^{NO_NAME}(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", 3.4),
 }
-# strings that look random but are no secret: placeholders, alphabets, paths
-ALLOWED = r"(?i)example|sample|placeholder|changeme|xxxx|abcdefgh|12345678|^/|/.*/.*/"
+# strings that look random but are no secret: placeholders, alphabets, paths of words
+PATH = f"^(?=/|.*/.*/)[/_=]*+(?:{WORDY}(?:[/_=]++|$))++$"
+ALLOWED = rf"(?i:example|sample|placeholder|changeme|xxxx|abcdefgh|12345678)|{PATH}"
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:

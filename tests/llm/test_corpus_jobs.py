@@ -73,6 +73,20 @@ def test_secrets_have_their_offsets(spark):
     assert found == {0: "assign:2:20,access:26:46", 1: "hex:0:24", 2: "random_mixed:2:26", 3: "", 4: ""}
 
 
+def test_random_keys_of_every_alphabet_are_found_and_names_are_not(spark):
+    # Made-up credentials.
+    r = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    base64 = letters + letters.upper() + "0123456789+"
+    long_key = "/".join("".join(r.choice(base64) for _ in range(60)) for _ in range(9))
+    texts = ["q7x2m9k4w8z3v6t1p5r0bnhj", "K7XQ2M5WZ3VTJ6RPBN4HYGDC", long_key, "/" + long_key[:50],
+             "/usr/lib/python3/site/packages/Numpy", "data/year=2024/month=11/part_00017", "user_profile_image_2024", "MAX_RETRY_COUNT_2_SECONDS"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x["doc_id"]: x["s"] for x in secret_scan.find_secrets(rows).select("doc_id", secret_scan.span_list("random").alias("s")).collect()}
+    assert found == {0: "random_lower:0:24", 1: "random_upper:0:24", 2: f"random_mixed:0:{len(long_key)}", 3: "random_mixed:0:51",
+                     4: "", 5: "", 6: "", 7: ""}
+
+
 def test_peak_entropy_matches_every_window(spark):
     value = "aaaabbbbccccddddeeeeffff0123456789"
     got = spark.range(1).select(secret_scan.peak_entropy(F.lit(value)).alias("e")).first()["e"]
