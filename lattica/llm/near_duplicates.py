@@ -468,9 +468,11 @@ def document_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all columns.
 
-    Of rows that repeat an id and text, one stays. Rows without an id all stay.
+    Of rows that repeat an id and text, one stays. Rows that share an id but not the text are
+    documents of their own. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
+    key = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = docs.select("*", key.alias("key")).join(others, "key", "left_anti").select(*docs.columns)
     return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))

@@ -151,6 +151,13 @@ def test_similarity_groups_match_all_pairs(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id = 3").count() == 1
 
 
+def test_a_repeated_id_does_not_take_another_text_along(spark):
+    copied, unique = (" ".join(f"{name}{i}" for i in range(40)) for name in ("copied", "unique"))
+    rows = spark.createDataFrame([(1, copied), (2, copied), (2, unique), (None, copied)], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each_group(spark, rows, "").collect()
+    assert {tuple(r) for r in kept} == {(1, copied), (2, unique), (None, copied)} and len(kept) == 3
+
+
 def test_allocation_reaches_the_units_needed():
     r = np.random.default_rng(2)
     for _ in range(200):
