@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lattica.context import reliable_checkpoint
 from lattica.llm.text import read_table
 from lattica.operators.numbering import global_rank
 
@@ -146,7 +147,8 @@ def draw_like_target(
         "doc_id", "n_features", "weight", (F.col("weight") + noise).alias("score"), (F.col("n_words") >= LEAST_WORDS).alias("long")
     )
     order = [F.col("long").desc(), F.col("score").desc(), F.col("doc_id"), F.col("n_features")]
-    ranked = global_rank(scored, order, "place")
+    # Ranking reads its rows twice, to find ranges and to deal rows out; the texts are read once.
+    ranked = global_rank(reliable_checkpoint(scored), order, "place")
     n_drawn = percent * ranked.where("long").count() // 100
     rank = F.when(F.col("place") < n_drawn, F.col("place") + 1)
     return ranked.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))
