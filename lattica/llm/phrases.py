@@ -14,7 +14,7 @@ own: the path is compacted into the longer phrase.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import compress
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lattica.context import freed_shuffles, new_run_dir
 from lattica.llm.text import read_table
 
-COUNTED_BYTES = 2 << 20
+COUNTED_BYTES = 4 << 20
 # A-Z to a-z, white space to a space, and everything that ends a piece to a newline.
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 CLEANED = bytes.maketrans(UPPER + b"\t" + b".,;:!?\x0b\x0c\r", LOWER + b" " + b"\n" * 9)
@@ -61,8 +61,12 @@ def count_edges(block: bytes, longest: int) -> Counter[tuple[bytes, bytes]]:
     return Counter(compress(zip(nodes, words[longest - 1 :]), words))
 
 
-def edge_counts(df: DataFrame, longest: int) -> DataFrame:
-    """(lang, node, next, n) of ``df`` (lang, text), counted in each task but not yet summed."""
+def edge_lists(df: DataFrame, longest: int) -> DataFrame:
+    """(lang, node, nexts) of ``df`` (lang, text): the edges that leave a node in one block of text.
+
+    ``nexts`` joins the next words by spaces, each followed by a newline and its count if that
+    isn't 1. A node's words and a row's overhead are then shuffled once for all its edges.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,15 +74,13 @@ def edge_counts(df: DataFrame, longest: int) -> DataFrame:
             for lang in set(langs):
                 texts = (t.as_py() for t, x in zip(batch.column(1), langs) if x == lang and t.is_valid)
                 for block in text_blocks(texts):
-                    edges = count_edges(block, longest)
-                    nodes, nexts = zip(*edges) if edges else ((), ())
-                    words = [pa.array(x, pa.binary()).cast(pa.string()) for x in (nodes, nexts)]
-                    columns = [pa.repeat(lang, len(edges)), *words, pa.array(edges.values(), pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "node", "next", "n"])
-
-    return df.select("lang", F.col("text").cast("binary")).mapInArrow(
-        run, "lang string, node string, next string, n long"
-    )
+                    nexts = defaultdict(list)
+                    for (node, word), n in count_edges(block, longest).items():
+                        nexts[node].append(word if n == 1 else b"%s\n%d" % (word, n))
+                    words = [pa.array(x, pa.binary()).cast(pa.string()) for x in (nexts, map(b" ".join, nexts.values()))]
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(nexts)), *words], ["lang", "node", "nexts"])
+
+    return df.select("lang", F.col("text").cast("binary")).mapInArrow(run, "lang string, node string, nexts string")
 
 
 def phrase_counts(df: DataFrame, longest: int, least: int) -> list[DataFrame]:
@@ -102,8 +104,13 @@ def phrase_counts(df: DataFrame, longest: int, least: int) -> list[DataFrame]:
 
     # One shuffle by node serves the sums of edges and of nodes. Tasks have counted their own
     # edges before, so a frequent one brings a row per block of text, not per occurrence.
-    edges = edge_counts(df, longest).repartition("lang", "node").groupBy("lang", "node", "next")
-    levels = [stored(edges.agg(F.sum("n").alias("n"), F.lit(None).cast("long").alias("ahead")), longest)]
+    lists = edge_lists(df, longest).repartition("lang", "node")
+    edge, count = F.substring_index("edge", "\n", 1), F.substring_index("edge", "\n", -1)
+    edges = lists.select("lang", "node", F.explode(F.split("nexts", " ")).alias("edge")).select(
+        "lang", "node", edge.alias("next"), F.when(F.contains("edge", F.lit("\n")), count.cast("long")).otherwise(1).alias("n")
+    )
+    counts = edges.groupBy("lang", "node", "next").agg(F.sum("n").alias("n"), F.lit(None).cast("long").alias("ahead"))
+    levels = [stored(counts, longest)]
     for size in range(longest - 1, 0, -1):
         nodes = levels[-1].groupBy("lang", "node").agg(
             F.sum("n").alias("n"), F.max(F.when(F.col("next").isNotNull(), F.col("n"))).alias("ahead")
