@@ -305,7 +305,7 @@ def drop_repeated_bytes(df: DataFrame, size: int = SIZE) -> DataFrame:
         found.select("id", "text_hash", "key", "stretch", F.col("start").alias("offset"))
         .join(repeats, ["key", "stretch"])
         .groupBy("id", "text_hash")
-        .agg(F.collect_set(F.struct(F.col("start") + F.col("offset"), F.col("end") + F.col("offset"))).alias("spans"))
+        .agg(F.collect_set(F.struct(F.col("start") + F.col("offset"), F.col("end") + F.col("offset"))).alias("__spans"))
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,7 +325,7 @@ def drop_repeated_bytes(df: DataFrame, size: int = SIZE) -> DataFrame:
     rows = df.select(*[F.col(c).cast("binary") if c == "text" else F.col(c) for c in names], F.xxhash64("text").alias("__hash"))
     rows = rows.join(marked, rows["__hash"].eqNullSafe(marked["text_hash"]) & rows["doc_id"].eqNullSafe(marked["id"]), "left")
     schema = rows.select(*names).schema.add("n_removed", "long").add("n_spans", "long")
-    return rows.select(*[rows[c] for c in names], marked["spans"]).mapInArrow(remove, schema)
+    return rows.select(*[rows[c] for c in names], marked["__spans"]).mapInArrow(remove, schema)
 
 
 def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
