@@ -99,7 +99,7 @@ def phrase_counts(df: DataFrame, longest: int, least: int) -> list[DataFrame]:
             F.sum("n").alias("n"), F.max("ahead").alias("ahead")
         )
         with freed_shuffles(spark):
-            flows.write.parquet(f"{folder}/{size}")
+            flows.write.option("compression", "zstd").parquet(f"{folder}/{size}")
         return spark.read.schema(flows.schema).parquet(f"{folder}/{size}")
 
     # One shuffle by node serves the sums of edges and of nodes. Tasks have counted their own
