@@ -222,6 +222,8 @@ def sorted_repeats(distinct: DataFrame, size: int) -> DataFrame:
         length = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and row[:2] == held[-1][:2]:
+                    continue  # cut from an equal row
                 if length > BLOCK_BYTES and row[0] != held[-1][0]:
                     yield found(held)
                     held, length = [], 0
@@ -239,7 +241,7 @@ def sorted_repeats(distinct: DataFrame, size: int) -> DataFrame:
         columns = np.array(rows, np.int64).reshape(-1, 4).T
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "stretch", "start", "end"])
 
-    dealt = distinct.select("key", "stretch", "bytes").repartition("key").sortWithinPartitions("key")
+    dealt = distinct.select("key", "stretch", "bytes").repartition("key").sortWithinPartitions("key", "stretch")
     return dealt.mapInArrow(run, "key long, stretch long, start long, end long")
 
 
@@ -305,7 +307,8 @@ def drop_repeated_bytes(df: DataFrame, size: int = SIZE) -> DataFrame:
         found.select("id", "text_hash", "key", "stretch", F.col("start").alias("offset"))
         .join(repeats, ["key", "stretch"])
         .groupBy("id", "text_hash")
-        .agg(F.collect_set(F.struct(F.col("start") + F.col("offset"), F.col("end") + F.col("offset"))).alias("__spans"))
+        .agg(F.collect_set(F.struct(F.col("start") + F.col("offset"), F.col("end") + F.col("offset"))).alias("spans"))
+        .toDF("__id", "__text", "__spans")
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,9 +326,9 @@ def drop_repeated_bytes(df: DataFrame, size: int = SIZE) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*names, "n_removed", "n_spans"])
 
     rows = df.select(*[F.col(c).cast("binary") if c == "text" else F.col(c) for c in names], F.xxhash64("text").alias("__hash"))
-    rows = rows.join(marked, rows["__hash"].eqNullSafe(marked["text_hash"]) & rows["doc_id"].eqNullSafe(marked["id"]), "left")
+    rows = rows.join(marked, F.col("__hash").eqNullSafe(F.col("__text")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left")
     schema = rows.select(*names).schema.add("n_removed", "long").add("n_spans", "long")
-    return rows.select(*[rows[c] for c in names], marked["__spans"]).mapInArrow(remove, schema)
+    return rows.select(*names, "__spans").mapInArrow(remove, schema)
 
 
 def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
