@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lattica.context import bound_arrow_batches, new_run_dir
 from lattica.functions import pixels as px
 from lattica.operators import image as im
+from lattica.operators import mosaic
 from lattica.sources import photos as ph
 from lattica.sources.kernels import kernel_catalog, resolve_kernel
 from lattica.sources.tables import read_table
@@ -120,6 +121,20 @@ def photo_blur_job(spark: SparkSession, table_dir: str, out_dir: str | None = No
     return _write_and_read(blurred, f"{out}/blurred")
 
 
+def mosaic_blur_job(
+    spark: SparkSession, table_dir: str, band_rows: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Box blur of one picture too large for a value or task, stored row by row.
+
+    The picture is all clean colour photos, one below the other in path order. Photos that
+    meet are blurred across their seam."""
+    out = out_dir or new_run_dir(spark, "mosaic_blur_job")
+    photos = _photos(spark, table_dir)
+    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    colour = ph.clean_images(photos).where("channels = 3").withColumnRenamed("data_rgb", "data")
+    return _write_and_read(mosaic.blur_stack(colour, im.BOX_WEIGHTS, band_rows), f"{out}/rows")
+
+
 def photo_filter_job(spark: SparkSession, table_dir: str, kernel: str = "sobel_x", out_dir: str | None = None) -> DataFrame:
     """One named stored kernel applied to every channel of every clean photo."""
     kernel_id, weights = resolve_kernel(_kernels(spark, table_dir), kernel)
