@@ -258,6 +258,84 @@ def matmul_request_job(spark: SparkSession, table_dir: str, out_dir: str | None
     return product
 
 
+def _outdated_products(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per request the operand versions of its old and its current product, where one exists.
+
+    ``old`` and ``new`` hold the left and right modification times and the product's shape, or
+    null. ``fresh`` tells that neither file has a version later than the request."""
+    until = F.lead("modified_at").over(Window.partitionBy("path").orderBy("modified_at"))
+    valid = F.when(F.col("status") == "ok", F.struct("modified_at", "rows", "cols"))
+    dated = versions.select("path", "modified_at", until.alias("until"), "is_current", valid.alias("file"))
+
+    chosen = requests
+    for side in ("left", "right"):
+        file = dated.select(F.col("path").alias("p"), F.col("modified_at").alias("since"), "until", "is_current", "file")
+        at_request = (F.col("since") <= F.col("requested_at")) & (F.col("until").isNull() | (F.col("requested_at") < F.col("until")))
+        old = requests.join(file, (F.col(f"{side}_path") == F.col("p")) & at_request).select(
+            "request_id", F.col("file").alias(f"old_{side}")
+        )
+        new = file.where("is_current").select(
+            F.col("p").alias(f"{side}_path"), F.col("since").alias(f"{side}_changed"), F.col("file").alias(f"new_{side}")
+        )
+        chosen = chosen.join(old, "request_id", "left").join(new, f"{side}_path", "left")
+
+    def product(age: str):
+        left, right = F.col(f"{age}_left"), F.col(f"{age}_right")
+        return F.when(
+            left["cols"] == right["rows"],
+            F.struct(
+                left["modified_at"].alias("left"), right["modified_at"].alias("right"), left["rows"].alias("rows"), right["cols"].alias("cols")
+            ),
+        ).alias(age)
+
+    fresh = F.greatest("left_changed", "right_changed") <= F.col("requested_at")
+    return chosen.select(
+        "request_id", "output_path", "left_path", "right_path", fresh.alias("fresh"), product("old"), product("new")
+    ).where("old is not null or new is not null")
+
+
+def matmul_refresh_job(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute the products that revised matrix files made outdated; report every request.
+
+    A request is ``fresh``, ``broken`` (no product any more), ``added`` (it had none before) or
+    ``refreshed``. Only added and refreshed products are multiplied, and written as text."""
+    parsed = _parsed(spark, table_dir)
+    requests = _requests(spark, table_dir).where("winner")
+    status = (
+        F.when(F.col("fresh"), "fresh").when(F.col("new").isNull(), "broken").when(F.col("old").isNull(), "added").otherwise("refreshed")
+    )
+    judged = reliable_checkpoint(_outdated_products(requests, parsed.versions).withColumn("status", status))
+    outdated = judged.where(F.col("status").isin("added", "refreshed"))
+    products = outdated.select("*", F.explode(F.array(*(F.struct(F.lit(a).alias("age"), F.col(a).alias("of")) for a in ("old", "new")))).alias("p"))
+    products = products.where("p.of is not null").select("request_id", "p.age", "left_path", "right_path", "p.of.*")
+    operands = {
+        side: products.select("request_id", "age", F.col(f"{side}_path").alias("path"), F.col(side).alias("modified_at"))
+        for side in ("left", "right")
+    }
+    needed = operands["left"].union(operands["right"]).select("path", "modified_at").distinct()
+    cells = parsed.cells(parsed.versions.join(needed, ["path", "modified_at"], "left_semi"))
+    cells = cells.select("path", "modified_at", "i", "j", "v")
+    a, b = (operands[side].join(cells, ["path", "modified_at"]) for side in ("left", "right"))
+    values = reliable_checkpoint(mx.matmul_blocked(a, b, ["request_id", "age"], PRODUCT_TILE))
+
+    # A cell of one product alone has a single value here.
+    differs = (F.col("n") == 1) | (F.col("low") != F.col("high"))
+    changed = (
+        values.groupBy("request_id", "i", "j")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        .groupBy("request_id")
+        .agg(F.count_if(differs).alias("changed"))
+    )
+    out = out_dir or new_run_dir(spark, "matmul_refresh_job")
+    current = values.where("age = 'new'").join(outdated.select("request_id", F.col("output_path").alias("path"), "new.rows", "new.cols"), "request_id")
+    write_matrix_files(matrix_text_lines(current), f"{out}/products")
+    shape = [F.when(F.col("status") != "broken", F.col(f"new.{c}")).alias(n) for c, n in (("rows", "n_rows"), ("cols", "n_cols"))]
+    n_changed = F.when(F.col("status") != "broken", F.coalesce("changed", F.lit(0).cast("long")))
+    report = judged.join(changed, "request_id", "left").select("request_id", "output_path", "status", *shape, n_changed.alias("changed"))
+    report.write.mode("errorifexists").parquet(f"{out}/status")
+    return spark.read.parquet(f"{out}/status")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states one query's result over the raw tables registered as views.
 
@@ -400,3 +478,49 @@ UNION ALL
 SELECT path, i + 1 AS line_no, string_agg(CAST(v AS VARCHAR) || ' ', '' ORDER BY j) AS text
 FROM cells GROUP BY path, i
 """
+
+# Every version with the time the next one replaced it; the product of two versions where they fit.
+MATMUL_REFRESH_SQL = MATRIX_VERSIONS_CTE + """
+, req AS (
+    SELECT request_id, trim(left_path) AS lp, trim(right_path) AS rp, trim(output_path) AS op, requested_at
+    FROM matmul_requests
+    QUALIFY row_number() OVER (PARTITION BY trim(output_path) ORDER BY requested_at DESC, request_id DESC) = 1
+), picked AS (
+    SELECT r.*, (SELECT max(modified_at) FROM status WHERE path = lp AND modified_at <= requested_at) AS l0,
+           (SELECT max(modified_at) FROM status WHERE path = rp AND modified_at <= requested_at) AS r0,
+           (SELECT max(modified_at) FROM status WHERE path = lp) AS l1,
+           (SELECT max(modified_at) FROM status WHERE path = rp) AS r1
+    FROM req r
+), products AS (
+    SELECT p.request_id, g.age, a.path AS lp, a.modified_at AS lm, b.path AS rp, b.modified_at AS rm, a.rows, b.cols
+    FROM picked p, (VALUES (0), (1)) g(age)
+    JOIN status a ON a.path = p.lp AND a.modified_at = CASE g.age WHEN 0 THEN p.l0 ELSE p.l1 END AND a.status = 'ok'
+    JOIN status b ON b.path = p.rp AND b.modified_at = CASE g.age WHEN 0 THEN p.r0 ELSE p.r1 END AND b.status = 'ok'
+    WHERE a.cols = b.rows
+), every_cell AS (
+    SELECT n.path, n.modified_at, (n.t - 2) // s.cols AS i, (n.t - 2) % s.cols AS j, TRY_CAST(n.tok AS BIGINT) AS v
+    FROM numbered n JOIN status s USING (path, modified_at)
+    WHERE s.status = 'ok' AND n.t >= 2 AND n.t < 2 + s.rows * s.cols
+), results AS (
+    SELECT p.request_id, p.age, a.i, b.j, sum(a.v * b.v) AS v
+    FROM products p JOIN every_cell a ON a.path = p.lp AND a.modified_at = p.lm
+    JOIN every_cell b ON b.path = p.rp AND b.modified_at = p.rm AND b.i = a.j
+    GROUP BY ALL
+), changes AS (
+    SELECT coalesce(o.request_id, n.request_id) AS request_id, count(*) FILTER (WHERE o.v IS DISTINCT FROM n.v) AS changed
+    FROM (SELECT * FROM results WHERE age = 0) o FULL JOIN (SELECT * FROM results WHERE age = 1) n
+      ON o.request_id = n.request_id AND o.i = n.i AND o.j = n.j
+    GROUP BY 1
+), judged AS (
+    SELECT p.request_id, p.op, o.request_id IS NOT NULL AS had, n.rows, n.cols,
+           CASE WHEN p.l1 <= p.requested_at AND p.r1 <= p.requested_at THEN 'fresh'
+                WHEN n.request_id IS NULL THEN 'broken'
+                WHEN o.request_id IS NULL THEN 'added' ELSE 'refreshed' END AS status
+    FROM picked p LEFT JOIN (SELECT * FROM products WHERE age = 0) o USING (request_id)
+    LEFT JOIN (SELECT * FROM products WHERE age = 1) n USING (request_id)
+    WHERE o.request_id IS NOT NULL OR n.request_id IS NOT NULL
+)
+SELECT request_id, op AS output_path, status, rows AS n_rows, cols AS n_cols,
+       CASE WHEN status <> 'broken' THEN changed END AS changed
+FROM judged JOIN changes USING (request_id)
+"""
