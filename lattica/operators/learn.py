@@ -303,14 +303,14 @@ def _without_adaptive_planning(spark):
         spark.conf.set(key, previous)
 
 
-_WEIGHTS_SCHEMA = StructType([StructField("n", LongType()), StructField("weights", ArrayType(BinaryType()))])
+WEIGHTS_SCHEMA = StructType([StructField("n", LongType()), StructField("weights", ArrayType(BinaryType()))])
 
 
-def _block_job(rows: DataFrame, model, lr: float):
-    """Run every minibatch of one stored block in order, in the one task that reads it.
+def ordered_steps(model, lr: float, epochs: int = 1):
+    """A mapInArrow function that runs the minibatches it reads in ``pos`` order.
 
-    The rows are put back in ``pos`` order inside the task, so the result does not depend
-    on how the block's files were split. Only the updated weights come back."""
+    Rows are put back in order inside the task, so the result does not depend on how files
+    were split. Only the updated weights come out."""
 
     def run(batches):
         pos, bat, xs, ys = [], [], [], []
@@ -330,18 +330,27 @@ def _block_job(rows: DataFrame, model, lr: float):
         starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
         ends = np.r_[starts[1:], len(ids)]
         m = model
-        for start, end in zip(starts, ends):
-            m = m.apply(m.gradients(x[start:end], y[start:end]), lr / (end - start))
+        for _ in range(epochs):
+            for start, end in zip(starts, ends):
+                m = m.apply(m.gradients(x[start:end], y[start:end]), lr / (end - start))
         yield pa.RecordBatch.from_arrays(
             [pa.array([len(y)], pa.int64()), pa.array([[np.ascontiguousarray(a).tobytes() for a in m.arrays]])],
             names=["n", "weights"],
         )
 
-    parts = rows.select("pos", "batch", "features", "label").coalesce(1).mapInArrow(run, _WEIGHTS_SCHEMA).collect()
-    if not parts:
-        return model
-    arrays = [np.frombuffer(parts[0]["weights"][k], dtype=np.float64).reshape(a.shape) for k, a in enumerate(model.arrays)]
-    return _rebuild(model, arrays)
+    return run
+
+
+def updated_model(model, weights: list[bytes]):
+    """``model`` with the weights that :func:`ordered_steps` gave back."""
+    return _rebuild(model, [np.frombuffer(w, dtype=np.float64).reshape(a.shape) for w, a in zip(weights, model.arrays)])
+
+
+def _block_job(rows: DataFrame, model, lr: float):
+    """Run every minibatch of one stored block in order, in the one task that reads it."""
+    steps = rows.select("pos", "batch", "features", "label").coalesce(1)
+    parts = steps.mapInArrow(ordered_steps(model, lr), WEIGHTS_SCHEMA).collect()
+    return updated_model(model, parts[0]["weights"]) if parts else model
 
 
 def sgd_epoch_sync(prepared: DataFrame, model, lr: float, n_batches: int, batch_size: int):
