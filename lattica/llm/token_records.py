@@ -2,7 +2,8 @@
 
 A record is framed as: payload length (8 bytes), masked checksum of those 8 bytes (4), the
 payload, masked checksum of the payload (4). All numbers are little-endian, checksums are
-CRC-32. The payload holds the row's key (8 bytes) and its ids (4 bytes each). Beside every
+CRC-32. The payload holds the row's key (8 bytes) and its ids (2 bytes each, or 4 where the
+vocabulary needs them; the table of shards tells which). Beside every
 record file lies an index file of record offsets (8 bytes each), so that a reader can visit
 records in any order.
 
@@ -33,7 +34,7 @@ from lattica.llm.text import read_table, whole_text
 CACHED_CHUNKS = 300_000
 BATCH_BYTES = 8 << 20
 NO_KEY = -(2**63)
-SHARDS = "path string, first_key long, n_records long, n_ids long"
+SHARDS = "path string, first_key long, n_records long, n_ids long, id_bytes int"
 
 
 def masked_crc(data: bytes) -> int:
@@ -79,6 +80,8 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces_of = self.tokenizer.model.tokenize
+        # Ids are kept as 2 bytes each where the vocabulary allows it.
+        self.id_type = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.known: dict[str, bytes] = {}
         # In a byte-level vocabulary these stand for the bytes that aren't printable.
         self.byte_characters = {b: c for c, b in byte_symbols().items()}
@@ -102,16 +105,16 @@ class ChunkEncoder:
                     symbols = lower
                     if not lower.isascii():
                         symbols = lower.encode().decode("latin-1").translate(self.byte_characters)
-                    ids = known[lower] = array("I", [t.id for t in self.pieces_of(symbols)]).tobytes()
+                    ids = known[lower] = array(self.id_type, [t.id for t in self.pieces_of(symbols)]).tobytes()
                 known[chunk] = ids + known[end] if end else ids
             else:
                 known[chunk] = self._whole(chunk)
 
     def _whole(self, chunk: str) -> bytes:
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return array(self.id_type, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of the text as little-endian 32-bit integers."""
+        """Ids of the text as integers of ``id_type``."""
         chunks = text.replace("\n", " ").split(" ")
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
@@ -138,7 +141,8 @@ def write_token_records(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder = _encoder(tokenizer_file)
+        end = array(encoder.id_type, [end_id]).tobytes()
         name = f"{path}/{uuid.uuid4().hex}.records"
         offsets, at, n_ids, first, out = [], 0, 0, None, None
         for batch in batches:
@@ -151,13 +155,14 @@ def write_token_records(
                 out.write(record)
                 offsets.append(at)
                 at += len(record)
-                n_ids += (len(record) - 24) // 4
+                n_ids += (len(record) - 24) // len(end)
         if out is not None:
             out.close()
             with fs.open_output_stream(f"{local}.index") as index:
                 index.write(np.array(offsets, "<u8").tobytes())
             yield pa.RecordBatch.from_pydict(
-                {"path": [name], "first_key": pa.array([first], pa.int64()), "n_records": [len(offsets)], "n_ids": [n_ids]}
+                {"path": [name], "first_key": pa.array([first], pa.int64()), "n_records": [len(offsets)], "n_ids": [n_ids],
+                 "id_bytes": pa.array([len(end)], pa.int32())}
             )
 
     rows = df.select(F.col(key).cast("long").alias("key"), whole_text(text).alias("text"))
@@ -180,7 +185,7 @@ def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None
                 with fs.open_input_stream(f"{local}.index") as index:
                     offsets = np.frombuffer(index.read(), "<u8").astype(np.int64)
                 # A record is its ids and 24 bytes more, so offsets also tell the ids before it.
-                starts = shard["start"] + (offsets - 24 * np.arange(len(offsets))) // 4
+                starts = shard["start"] + (offsets - 24 * np.arange(len(offsets))) // shard["id_bytes"]
                 order = np.arange(len(offsets))
                 if shuffle_seed is not None:
                     np.random.default_rng([shuffle_seed, shard["start"]]).shuffle(order)
@@ -191,8 +196,9 @@ def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None
                     for i in order:
                         payload = unframe(file.read_at(int(ends[i] - offsets[i]), int(offsets[i])), 0)
                         k = struct.unpack_from("<q", payload)[0]
-                        rows.append((None if k == NO_KEY else k, int(starts[i]), payload[8:]))
-                        size += len(payload)
+                        ids = np.frombuffer(payload, f"<u{shard['id_bytes']}", offset=8).astype("<u4").tobytes()
+                        rows.append((None if k == NO_KEY else k, int(starts[i]), ids))
+                        size += len(ids)
                         if size > BATCH_BYTES:
                             yield _batch(rows)
                             rows, size = [], 0
