@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.llm.text import SPACES, read_table, whole_text
+from lattica.context import new_run_dir
+from lattica.llm.text import SPACES, read_table, stored, whole_text
 
 WINDOW_LINES = 3
 PASSAGE_CHARS = 100
@@ -104,23 +105,21 @@ def drop_repeated_lines(df: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     alike. Texts that are null, empty or shorter than a window stay as they are.
     """
     names = [c for c in df.columns if c != "n_removed_lines"]
-    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    docs = df.select(*names, key.alias("key"))
-    found = line_windows(docs.select("key.id", F.col("key.text").alias("text_hash"), whole_text("text").alias("text")), size)
+    folder = new_run_dir(df.sparkSession, "line-windows")
+    docs = df.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), whole_text("text").alias("text"))
+    found = stored(line_windows(docs, size), f"{folder}/windows")
+    # Few windows repeat. They are told by their hashes alone, and only their places are dealt out.
+    again = stored(found.groupBy("window").count().where("count > 1").select("window"), f"{folder}/repeated")
+    places = stored(found.join(again, "window"), f"{folder}/places")
     place = F.struct("id", "text_hash", "start")
-    # One row per repeated window, summed before the shuffle; a frequent one is then joined
-    # with its occurrences, whose partitions Spark splits where they are large.
-    first = (
-        found.groupBy("window")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
-        .select("window", "first")
-    )
+    # Stored by itself, so that Spark may split the places of a frequent window over many tasks.
+    first = stored(places.groupBy("window").agg(F.min(place).alias("first")), f"{folder}/first")
     marked = (
-        found.join(first, "window")
+        places.join(first, "window")
         .where(place != F.col("first"))
-        .groupBy(F.struct(F.col("id"), F.col("text_hash").alias("text")).alias("key"))
+        .groupBy("id", "text_hash")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .toDF("__id", "__text", "__spans")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +136,8 @@ def drop_repeated_lines(df: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
             out[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(out, [*names, "n_removed_lines"])
 
-    rows = docs.join(marked, docs["key"].eqNullSafe(marked["key"]), "left").select(*names, "spans")
+    same = F.xxhash64("text").eqNullSafe(F.col("__text")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    rows = df.select(*names).join(marked, same, "left").select(*names, "__spans")
     return rows.mapInArrow(run, df.select(*names).schema.add("n_removed_lines", "long"))
 
 

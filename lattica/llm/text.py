@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.context import bound_arrow_batches
+from lattica.context import bound_arrow_batches, freed_shuffles
 
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table and read back; the shuffle files it took are deleted."""
+    with freed_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is computed once per row.
 

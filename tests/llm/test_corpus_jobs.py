@@ -169,8 +169,10 @@ def test_allocation_reaches_the_units_needed():
 
 def test_repeated_passages_go_and_every_line_stays_somewhere(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\n\nb\n c\nd\ny"), (3, "a\na\na\na\na"), (4, None), (5, ""), (6, "b\nc")]
-    found = {r["doc_id"]: r["text"] for r in line_windows.drop_repeated_lines(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({c: F.lit("own") for c in ("key", "id", "window", "spans")})
+    result = line_windows.drop_repeated_lines(table)
+    assert result.select("key", "id", "window", "spans").distinct().collect() == [("own",) * 4]
+    found = {r["doc_id"]: r["text"] for r in result.collect()}
     assert found == {1: "a\nb\nc\nd", 2: "x\n\ny", 3: "a", 4: None, 5: "", 6: "b\nc"}
 
 
