@@ -8,8 +8,8 @@ the bands where they may lie.
 
 A lookup may pass over segments as long as the others still add up: an exact segment is
 worth 1, one matched up to a deleted shingle is worth 2, and H + 1 are needed. Segments
-with few shingles, which many sets share, are passed over first. Sets whose segments are
-still frequent get one-deletion neighbourhoods, and take the segments that cost least by
+with few shingles, which many sets share, are passed over first, then those counted to have
+many partners. Sets whose segments are still frequent get one-deletion neighbourhoods, and take the segments that cost least by
 their counted partners. A parity bitmap per set tells most false candidates at once: its bits
 never differ in more places than the sets do. The others are verified on the whole sets.
 
@@ -33,6 +33,7 @@ from lattica.llm.text import let, read_table
 BAND_GROWTH = 1.3
 SPARE_SEGMENTS = 0.15
 BITS = ("bits_0", "bits_1", "bits_2", "bits_3")
+STAR_ROUNDS = 4
 CHEAP_SETS = 16  # sets on one segment up to which all their pairs are candidates
 
 _bands = [1]
@@ -181,7 +182,11 @@ def _per_set(emit, names: list[str]):
 
 
 def segment_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, sid, n, looks): the index entries of every set, and those it looks others up by."""
+    """(key, sid, n, band, spare): the index entries of every set, and those it looks others up by.
+
+    A lookup has the ``band`` it is for, and ``spare`` tells how many of these may be passed over.
+    An index entry that is no lookup has a band of -1.
+    """
 
     def emit(sid: int, shingles: np.ndarray):
         n = len(shingles)
@@ -189,12 +194,15 @@ def segment_keys(sets: DataFrame, percent: int) -> DataFrame:
         for band, needed in _lookups(n, percent):
             s = Segments(shingles, band, percent)
             looks = np.zeros(s.count, bool)
-            looks[np.argsort(-s.sizes, kind="stable")[:needed]] = True
+            # Half of the spare segments are the smallest, the other half depends on their partners.
+            spare = (s.count - needed) // 2
+            looks[np.argsort(-s.sizes, kind="stable")[: needed + spare]] = True
             keep = slice(None) if band == own else looks
             keys = s.exact()[keep]
-            yield keys, np.full(len(keys), sid), np.full(len(keys), n), looks[keep]
+            yield keys, *(np.full(len(keys), x) for x in (sid, n)), np.where(looks[keep], band, -1), np.full(len(keys), spare)
 
-    return sets.mapInArrow(_per_set(emit, ["key", "sid", "n", "looks"]), "key long, sid long, n long, looks boolean")
+    names = ["key", "sid", "n", "band", "spare"]
+    return sets.mapInArrow(_per_set(emit, names), ", ".join(f"{x} long" for x in names))
 
 
 INDEXED, EXACT, SHORTENED = 0, 1, 2  # roles of a deletion key
@@ -380,10 +388,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Most keys belong to one set alone. They are told by a small aggregate, so that only the
     # others are gathered and counted.
     met = keys.groupBy("key").agg(
-        F.min("sid").alias("low"), F.max("sid").alias("high"), F.max("looks").alias("any")
+        F.min("sid").alias("low"), F.max("sid").alias("high"), F.max("band").alias("band")
+    )
+    met = stored(met.where("low != high and band >= 0").select("key"), "met")
+    entries = keys.join(met.hint("merge"), "key").groupBy("key", "sid", "n").agg(
+        F.max("band").alias("band"), F.max("spare").alias("spare")
     )
-    met = stored(met.where("low != high and any").select("key"), "met")
-    entries = keys.join(met.hint("merge"), "key").groupBy("key", "sid", "n").agg(F.max("looks").alias("looks"))
     entries = stored(entries, "entries")
     shared = stored(entries.join(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets")), "key"), "shared")
 
@@ -400,19 +410,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     # The set with most partners stands for a segment: in a group of edited copies, the original.
+    # Sets that don't link with their best one may link with that of another segment, so this is
+    # repeated while groups merge. Whatever is left is compared in pairs below.
     central = shared.groupBy("sid").agg(F.sum("n_sets").alias("partners"))
-    hubs = shared.join(central, "sid").groupBy("key").agg(F.max(F.struct("partners", "sid", "n")).alias("hub"))
-    stars = (
-        shared.join(hubs, "key")
-        .where((F.col("sid") != F.col("hub.sid")) & near_sizes("n", "hub.n"))
-        .groupBy("sid", F.col("hub.sid").alias("hub"))
-        .agg(F.count(F.lit(1)).alias("n_shared"))
-        .groupBy("sid")
-        .agg(F.max(F.struct("n_shared", "hub")).alias("best"))
-        .select(F.col("best.hub").alias("a"), F.col("sid").alias("b"))
-    )
-    links = stored(linked_pairs(stars, sets, percent), "star-links")
-    groups = components(links).select(F.col("node").alias("sid"), "root")
+    ranked = stored(shared.select("key", "sid", "n").join(central, "sid"), "ranked")
+    groups = ranked.select("sid", F.col("sid").alias("root")).distinct()
+    tried = links = None
+    for i in range(STAR_ROUNDS):
+        placed = ranked.join(groups, "sid", "left").withColumn("root", F.coalesce("root", "sid"))
+        hubs = placed.groupBy("key").agg(F.max(F.struct("partners", "sid", "n", "root")).alias("hub"))
+        stars = (
+            placed.join(hubs, "key")
+            .where((F.col("root") != F.col("hub.root")) & near_sizes("n", "hub.n"))
+            .groupBy(F.col("hub.sid").alias("a"), F.col("sid").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n_shared"))
+        )
+        if tried is not None:
+            stars = stars.join(tried, ["a", "b"], "left_anti")
+        best = stars.groupBy("b").agg(F.max(F.struct("n_shared", "a")).alias("best")).select("best.a", "b")
+        best = stored(best, f"stars-{i}")
+        found = stored(linked_pairs(best, sets, percent), f"star-links-{i}")
+        tried = best if tried is None else tried.union(best)
+        links = found if links is None else links.union(found)
+        if found.isEmpty():
+            break
+        groups = components(links).select(F.col("node").alias("sid"), "root")
     about = stored(
         parity_bitmaps(sets.select("sid", "shingles"))
         .join(groups, "sid", "left")
@@ -441,11 +463,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .select(F.col("sid_a").alias("a"), F.col("sid_b").alias("b"))
         )
 
+    # Lookups by frequent segments are passed over as far as the others suffice.
     cheap = undecided.where(F.col("n_sets") <= CHEAP_SETS)
-    costly = undecided.where(F.col("n_sets") > CHEAP_SETS).select("sid").distinct()
+    costly = (
+        undecided.where("band >= 0")
+        .groupBy("sid", "band")
+        .agg(F.count_if(F.col("n_sets") > CHEAP_SETS).alias("frequent"), F.max("spare").alias("spare"))
+        .where("frequent > spare")
+        .select("sid")
+        .distinct()
+    )
     deletions = deletion_keys(sets.join(costly, "sid", "left_semi").select("sid", "shingles"), percent)
     near = stored(meeting_keys(deletions), "deletions")
-    found = pairs(cheap.where("looks"), cheap).union(
+    found = pairs(cheap.where("band >= 0"), cheap).union(
         pairs(costed_lookups(near, percent), near.where(F.col("role") == INDEXED))
     )
     groups = components(links.union(linked_pairs(found, sets, percent)))

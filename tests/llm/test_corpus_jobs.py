@@ -151,6 +151,36 @@ def test_similarity_groups_match_all_pairs(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id = 3").count() == 1
 
 
+@pytest.mark.parametrize("cheap_sets,rounds,words,percent", [(0, 1, 3, 90), (0, 4, 5, 80), (2, 1, 5, 80), (16, 4, 5, 80)])
+def test_groups_of_edited_copies_match_all_pairs(spark, monkeypatch, cheap_sets, rounds, words, percent):
+    monkeypatch.setattr(near_duplicates, "CHEAP_SETS", cheap_sets)
+    monkeypatch.setattr(near_duplicates, "STAR_ROUNDS", rounds)
+    r = random.Random(7)
+    texts = []
+    for _ in range(9):
+        base = [f"w{r.randint(0, 400)}" for _ in range(r.choice([20, 60, 150]))]
+        for _ in range(r.randint(2, 25)):
+            copy = list(base)
+            for _ in range(r.randint(0, 1 + len(base) // 20)):
+                copy[r.randrange(len(copy))] = "edited"
+            texts.append(" ".join(copy))
+            base = copy if r.random() < 0.3 else base
+    sets = [frozenset(zip(*(t.split()[i:] for i in range(words)))) for t in texts]
+    root = list(range(len(sets)))
+
+    def find(i: int) -> int:
+        return i if root[i] == i else find(root[i])
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= percent * len(a | b):
+                x, y = sorted((find(i), find(j)))
+                root[y] = x
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(rows, words, percent).collect()
+    assert {x["doc_id"]: x["component_id"] for x in found} == {i: find(i) for i in range(len(sets))}
+
+
 def test_a_repeated_id_does_not_take_another_text_along(spark):
     copied, unique = (" ".join(f"{name}{i}" for i in range(40)) for name in ("copied", "unique"))
     rows = spark.createDataFrame([(1, copied), (2, copied), (2, unique), (None, copied)], "doc_id long, text string")
