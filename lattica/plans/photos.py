@@ -210,10 +210,7 @@ def photo_export_jpeg(spark: SparkSession, table_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "photo_export_jpeg")
     gray = jpeg.with_file_names(photo_gray_job(spark, table_dir))
     jpeg.write_files(jpeg.encode_gray(gray), out)
-    back = jpeg.read_back(spark, out)
-    return gray.select("path", "file").join(back.select("file", "height", "width"), "file").select(
-        "path", "file", "height", "width"
-    )
+    return jpeg.written_sizes(gray, out)
 
 # Clean three-channel pixels of the earliest valid delivery per path, samples read from the
 # hex text of the B, G, R(, A) bytes.

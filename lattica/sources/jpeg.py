@@ -13,6 +13,7 @@ import subprocess
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,14 +63,23 @@ def with_file_names(images: DataFrame) -> DataFrame:
     """Add ``file``: the path with its extension replaced by ``.jpg``.
 
     Where paths differ only in their extension, one gets that name, first of all the path
-    that is called so already, and the others keep theirs with ``.jpg`` added.
+    that is called so already, and the others keep theirs with ``.jpg`` added. Should that be
+    another path's name, a digest of the path goes before it.
     """
     name = F.concat(F.regexp_replace("path", r"\.[^./]*$", ""), F.lit(".jpg"))
     same = Window.partitionBy("name").orderBy(F.col("path") != F.col("name"), "path")
+    names = images.select("path", name.alias("name")).withColumn("nth", F.row_number().over(same))
+    taken = names.where("nth = 1").select(F.col("name").alias("longer"), F.lit(True).alias("taken"))
     names = (
-        images.select("path", name.alias("name"))
-        .withColumn("nth", F.row_number().over(same))
-        .select("path", F.when(F.col("nth") == 1, F.col("name")).otherwise(F.concat("path", F.lit(".jpg"))).alias("file"))
+        names.withColumn("longer", F.when(F.col("nth") > 1, F.concat("path", F.lit(".jpg"))))
+        .join(taken, "longer", "left")
+        .select(
+            "path",
+            F.when(F.col("nth") == 1, F.col("name"))
+            .when(F.col("taken"), F.concat("path", F.lit("."), F.sha2("path", 256), F.lit(".jpg")))
+            .otherwise(F.col("longer"))
+            .alias("file"),
+        )
     )
     return images.join(names, "path")
 
@@ -99,7 +109,7 @@ def write_files(encoded: DataFrame, out_dir: str) -> None:
     root = out_dir.rstrip("/")
 
     def write_partition(rows):
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else "file://" + os.path.abspath(root))
+        fs, base = _file_system(root)
         for row in rows:
             target = f"{base}/{row['file']}"
             fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
@@ -109,6 +119,39 @@ def write_files(encoded: DataFrame, out_dir: str) -> None:
     encoded.select("file", "jpeg").foreachPartition(write_partition)
 
 
+def _file_system(root: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else "file://" + os.path.abspath(root))
+
+
+def frame_size(jpeg: bytes) -> tuple[int, int]:
+    """Height and width that the frame header of a baseline or progressive JPEG states."""
+    at = 2
+    while jpeg[at + 1] not in (0xC0, 0xC1, 0xC2):
+        at += 2 + int.from_bytes(jpeg[at + 2 : at + 4], "big")
+    return int.from_bytes(jpeg[at + 5 : at + 7], "big"), int.from_bytes(jpeg[at + 7 : at + 9], "big")
+
+
+def written_sizes(names: DataFrame, out_dir: str) -> DataFrame:
+    """``path, file, height, width`` of every written file of ``names`` (path, file), read from it.
+
+    Files are opened by name, because Spark's readers pass over names that start with ``_``
+    or a full stop."""
+    root = out_dir.rstrip("/")
+
+    def read(batches):
+        fs, base = _file_system(root)
+        for batch in batches:
+            sizes = []
+            for name in batch.column(1).to_pylist():
+                with fs.open_input_stream(f"{base}/{name}") as file:
+                    sizes.append(frame_size(file.read()))
+            height, width = zip(*sizes) if sizes else ((), ())
+            columns = [*batch.columns, pa.array(height, pa.int32()), pa.array(width, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "file", "height", "width"])
+
+    return names.select("path", "file").mapInArrow(read, "path string, file string, height int, width int")
+
+
 def read_back(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file, height, width, n_channels, data`` of every JPEG under ``out_dir``, decoded by
     Spark's image source; ``file`` is relative to ``out_dir``."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -28,6 +28,8 @@ WINNER_SCHEMA = StructType(
         StructField("requested_at", TimestampType()),
         StructField("request_id", LongType()),
         StructField("status", StringType()),
+        StructField("m", LongType()),
+        StructField("n", LongType()),
     ]
 )
 PRODUCT_SCHEMA = StructType(
@@ -80,24 +82,40 @@ def run(spark: SparkSession, source: str, out_dir: str, matrices: ParsedMatrices
     store.run_until_caught_up(source_df, handle, f"{out_dir}/checkpoint", f"matmul_requests_{uuid.uuid4().hex[:8]}")
 
 
+def _latest_served(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest request of each output path, where it could be served."""
+    winners = store.read_table(spark, f"{out_dir}/winners", WINNER_SCHEMA)
+    return store.best_rows(winners, ["output_path"], ["requested_at", "request_id"], smallest=False).where("status = 'ok'")
+
+
 def current(spark: SparkSession, out_dir: str) -> DataFrame:
     """The merged product table: per output path, the product of its latest request, if
     that request could be served."""
-    winners = store.read_table(spark, f"{out_dir}/winners", WINNER_SCHEMA)
-    newest = Window.partitionBy("output_path").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
-    latest = (
-        winners.withColumn("__r", F.row_number().over(newest))
-        .where((F.col("__r") == 1) & (F.col("status") == "ok"))
-        .select("output_path", store.BATCH_COL)
-    )
+    latest = _latest_served(spark, out_dir).select("output_path", store.BATCH_COL)
     products = store.read_table(spark, f"{out_dir}/products", PRODUCT_SCHEMA)
     return products.join(latest, ["output_path", store.BATCH_COL]).select(*PRODUCT_SCHEMA.fieldNames())
 
 
+def history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every served request with its product's shape and the batch that served it."""
+    return _latest_served(spark, out_dir).select(
+        "request_id", "output_path", "requested_at", F.col("m").alias("n_rows"), F.col("n").alias("n_cols"), store.BATCH_COL
+    )
+
+
+def _streamed(spark: SparkSession, table_dir: str, job: str) -> str:
+    matrices = ParsedMatrices(read_table(spark, table_dir, "matrix_lines"))
+    out = new_run_dir(spark, job)
+    run(spark, stream_source_path(table_dir, "matmul_requests"), out, matrices)
+    return out
+
+
+def matmul_request_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stream the requests of ``table_dir``; list what was served, and in which batch."""
+    return history(spark, _streamed(spark, table_dir, "matmul_request_history"))
+
+
 def matmul_request_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stream the ``matmul_requests`` of ``table_dir`` against its matrices; return the
     merged products."""
-    matrices = ParsedMatrices(read_table(spark, table_dir, "matrix_lines"))
-    out = new_run_dir(spark, "matmul_request_stream")
-    run(spark, stream_source_path(table_dir, "matmul_requests"), out, matrices)
-    return current(spark, out)
+    return current(spark, _streamed(spark, table_dir, "matmul_request_stream"))

@@ -55,3 +55,15 @@ def test_colour_images_round_trip_within_jpeg_loss(spark):
     assert np.abs(got - rgb.astype(int)).mean() < 3
     got_gray = np.frombuffer(bytes(back["g/two.jpg"]["data"]), dtype=np.uint8).astype(int)
     assert np.abs(got_gray - gray.ravel().astype(int)).max() <= 8
+
+
+def test_every_file_comes_back_whatever_its_name(spark, tmp_path):
+    from lattica.sources import jpeg
+
+    paths = ["_a.png", ".b.png", "d/_c.png", "z.png", "z.jpg", "z.png.jpg"]
+    rows = [(p, 2, 3 + i, bytes(2 * (3 + i))) for i, p in enumerate(paths)]
+    named = jpeg.with_file_names(spark.createDataFrame(rows, "path string, height int, width int, gray binary")).cache()
+    jpeg.write_files(jpeg.encode_gray(named), str(tmp_path))
+    found = jpeg.written_sizes(named, str(tmp_path)).collect()
+    assert {r["path"]: (r["height"], r["width"]) for r in found} == {p: (h, w) for p, h, w, _ in rows}
+    assert len({r["file"] for r in found}) == len(paths)

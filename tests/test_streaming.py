@@ -52,3 +52,9 @@ def test_matmul_request_stream_resumes_to_batch_result(spark, table_dir):
     )
     want = M.matmul_request_job(spark, table_dir).toPandas()
     assert_same_rows(matmul_requests.current(spark, out), want)
+
+    served = {r["request_id"]: (r["m"], r["n"]) for r in M.matmul_request_status(spark, table_dir).where("status = 'ok'").collect()}
+    history = matmul_requests.history(spark, out).orderBy("requested_at", "request_id").collect()
+    assert {r["request_id"]: (r["n_rows"], r["n_cols"]) for r in history} == served and len(history) == len(served)
+    batches = [r["batch_id"] for r in history]
+    assert batches == sorted(batches)
