@@ -465,14 +465,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # Lookups by frequent segments are passed over as far as the others suffice.
     cheap = undecided.where(F.col("n_sets") <= CHEAP_SETS)
-    costly = (
-        undecided.where("band >= 0")
+    frequent = undecided.where(F.col("n_sets") > CHEAP_SETS)
+    short_of_others = (
+        frequent.where("band >= 0")
         .groupBy("sid", "band")
-        .agg(F.count_if(F.col("n_sets") > CHEAP_SETS).alias("frequent"), F.max("spare").alias("spare"))
-        .where("frequent > spare")
-        .select("sid")
-        .distinct()
+        .agg(F.count(F.lit(1)).alias("n_frequent"), F.max("spare").alias("spare"))
+        .where("n_frequent > spare")
     )
+    # Sets that they may link with need index entries too; by any other segment they were found above.
+    crowded = frequent.join(short_of_others.select("sid", "band"), ["sid", "band"], "left_semi").select("key").distinct()
+    costly = frequent.join(crowded, "key", "left_semi").select("sid").distinct()
     deletions = deletion_keys(sets.join(costly, "sid", "left_semi").select("sid", "shingles"), percent)
     near = stored(meeting_keys(deletions), "deletions")
     found = pairs(cheap.where("band >= 0"), cheap).union(
