@@ -220,8 +220,9 @@ def write_vector_text(spark: SparkSession, table_dir: str, out_dir: str | None =
     """Every parsed vector as one line of space-terminated integers; also written as files."""
     values = _values(spark, table_dir)
     out = out_dir or new_run_dir(spark, "write_vector_text")
-    write_vector_files(values, out)
     paths = read_table(spark, table_dir, "vector_lines").select("path").distinct()
+    empty = paths.join(values.select("path").distinct(), "path", "left_anti")
+    write_vector_files(values.unionByName(empty, allowMissingColumns=True), out)
     return paths.join(vector_text(values), "path", "left").select(
         "path", F.coalesce("text", F.lit("")).alias("text")
     )

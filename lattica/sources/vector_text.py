@@ -103,7 +103,8 @@ def vector_text(values: DataFrame, chunk: int = 4096) -> DataFrame:
 def write_vector_files(values: DataFrame, out_dir: str, num_partitions: int | None = None) -> None:
     """Write each vector as text under ``out_dir/path=<path>/``: values in ``pos`` order,
     each followed by one space. The part files of a folder, concatenated in name order,
-    are the file; no task ever holds a whole file.
+    are the file; no task ever holds a whole file. A row without a value stands for a vector
+    that has none; its file holds a single space.
 
     The write costs about one file open and commit per path and task, whatever the bytes,
     so the range exchange keeps the session's partition count (``num_partitions`` if given)

@@ -35,32 +35,41 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
+def ensure_tables(spark: SparkSession, out_dir: str) -> None:
+    store.ensure_table(spark, f"{out_dir}/scores", SCORE_SCHEMA)
+    store.ensure_table(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+
+
+def score_batch(batch: DataFrame, out_dir: str, batch_id: int, model: L.SoftmaxModel) -> None:
+    """Score the records of one micro-batch that no earlier batch scored, and set short ones aside."""
+    spark = batch.sparkSession
+    short = batch.where(F.length("pixels") != F.col("n_rows") * F.col("n_cols"))
+    store.write_batch(short.select(*QUARANTINE_SCHEMA.fieldNames()), f"{out_dir}/quarantine", batch_id)
+    usable = dg.usable_images(batch)
+    held = (
+        store.read_table(spark, f"{out_dir}/scores", SCORE_SCHEMA, before=batch_id)
+        .groupBy(*dg.RECORD_KEYS)
+        .agg(F.min("record_id").alias("__held"))
+    )
+    fresh = usable.join(held, dg.RECORD_KEYS, "left").where(
+        F.col("__held").isNull() | (F.col("record_id") < F.col("__held"))
+    ).drop("__held")
+    scored = L.logits(dg.with_features(fresh), model).select(
+        *dg.RECORD_KEYS, "record_id", A.argmax("z").alias("prediction"), F.array_max("z").alias("score")
+    )
+    store.write_batch(scored, f"{out_dir}/scores", batch_id)
+
+
 def run(spark: SparkSession, source: str, out_dir: str, theta: np.ndarray) -> None:
     """Score the records arriving in ``source`` with softmax weights ``theta``."""
     model = L.SoftmaxModel(np.asarray(theta, dtype=np.float64))
-    scores_path, quarantine_path = f"{out_dir}/scores", f"{out_dir}/quarantine"
-    store.ensure_table(spark, scores_path, SCORE_SCHEMA)
-    store.ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        short = batch.where(F.length("pixels") != F.col("n_rows") * F.col("n_cols"))
-        store.write_batch(short.select(*QUARANTINE_SCHEMA.fieldNames()), quarantine_path, batch_id)
-        usable = dg.usable_images(batch)
-        held = (
-            store.read_table(spark, scores_path, SCORE_SCHEMA, before=batch_id)
-            .groupBy(*dg.RECORD_KEYS)
-            .agg(F.min("record_id").alias("__held"))
-        )
-        fresh = usable.join(held, dg.RECORD_KEYS, "left").where(
-            F.col("__held").isNull() | (F.col("record_id") < F.col("__held"))
-        ).drop("__held")
-        scored = L.logits(dg.with_features(fresh), model).select(
-            *dg.RECORD_KEYS, "record_id", A.argmax("z").alias("prediction"), F.array_max("z").alias("score")
-        )
-        store.write_batch(scored, scores_path, batch_id)
-
-    source_df = read_stream(spark, source, "digit_images")
-    store.run_until_caught_up(source_df, handle, f"{out_dir}/checkpoint", f"digit_scores_{uuid.uuid4().hex[:8]}")
+    ensure_tables(spark, out_dir)
+    store.run_until_caught_up(
+        read_stream(spark, source, "digit_images"),
+        lambda batch, batch_id: score_batch(batch, out_dir, batch_id, model),
+        f"{out_dir}/checkpoint",
+        f"digit_scores_{uuid.uuid4().hex[:8]}",
+    )
 
 
 def current(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_photo_gray_stream_resumes_to_batch_result(spark, table_dir):
 
 
 def test_matrix_store_stream_resumes_to_batch_result(spark, table_dir):
-    out = _resume_twice(lambda src, o: matrix_store.run(spark, src, o), table_dir, "matrix_lines", "modified_at")
+    out = _resume_twice(lambda src, o: matrix_store.run(spark, src, o, ended=True), table_dir, "matrix_lines", "modified_at")
     want = M.matrix_ingest(spark, table_dir).toPandas()
     assert_same_rows(matrix_store.current(spark, out), want)
 
