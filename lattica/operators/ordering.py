@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lattica.context import reliable_checkpoint
 from lattica.operators.numbering import exclusive_prefix, global_rank, group_rank
 
 
@@ -86,20 +87,57 @@ def stable_sort_all(values: DataFrame, order: Sequence[str]) -> DataFrame:
     return global_rank(values, list(order), "pos")
 
 
-def split_points(sorted_values: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """For each sequence of at least ``k`` values (sorted, ``pos`` dense), the value at the
-    first position of each ``balanced_split`` part after the first: ``p, at, value``."""
+DIGIT_BITS = 10
+
+
+def values_at(values: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """``keys, at, value``: the values at the ``wanted`` positions (``keys, at``) of each sequence's
+    sorted order, found without sorting.
+
+    Values are counted by their leading bits, which tells the bucket of every wanted position.
+    Only these buckets are then counted by ten bits more, until a bucket is one value. A count
+    has at most a few thousand rows per sequence however long that is, and equal values are
+    added up before they are shuffled.
+    """
+    keys = list(keys)
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    if low is None:
+        return wanted.select(*keys, "at", F.lit(None).cast("long").alias("value")).limit(0)
+    differing = 64 if (low < 0) != (high < 0) else (low ^ high).bit_length()
+    shift = max(differing - DIGIT_BITS, 0)
+    within, found = keys, wanted.select(*keys, "at", F.col("at").alias("__rest"))
+    inside = values.select(*keys, "value")
+    while True:
+        counts = inside.groupBy(*within, F.shiftright("value", shift).alias("__next")).agg(F.count(F.lit(1)).alias("__n"))
+        upto = F.sum("__n").over(Window.partitionBy(*within).orderBy("__next"))
+        ranges = counts.withColumn("__upto", upto)
+        rest = F.col("__rest") - F.col("__upto") + F.col("__n")
+        found = reliable_checkpoint(
+            found.join(ranges, within)
+            .where((F.col("__rest") < F.col("__upto")) & (rest >= 0))
+            .select(*keys, "at", F.col("__next").alias("__bucket"), rest.alias("__rest"))
+        )
+        if shift == 0:
+            return found.select(*keys, "at", F.col("__bucket").alias("value"))
+        within = [*keys, "__bucket"]
+        buckets = found.select(*within).distinct()
+        inside = values.select(*keys, "value", F.shiftright("value", shift).alias("__bucket")).join(buckets, within)
+        shift = max(shift - DIGIT_BITS, 0)
+
+
+def split_points(values: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """For each sequence of at least ``k`` values, the value at the first position of each
+    ``balanced_split`` part of its sorted order after the first: ``p, at, value``."""
     keys = list(keys)
-    counts = sorted_values.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= k)
+    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= k)
     n = F.col("__n")
     base = F.floor(n / k)
     # Part p starts after p parts of `base` values and min(p, n mod k) longer ones.
-    targets = counts.select(*keys, "__n", F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("p")).where(F.col("p").between(1, k - 1)).withColumn(
-        "at", (F.col("p") * base + F.least(F.col("p"), n - base * k)).cast("long")
+    targets = counts.select(*keys, "__n", F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("p")).where(F.col("p").between(1, k - 1)).select(
+        *keys, F.col("p").cast("int").alias("p"), (F.col("p") * base + F.least(F.col("p"), n - base * k)).cast("long").alias("at")
     )
-    return targets.join(
-        sorted_values.select(*keys, F.col("pos").alias("at"), "value"), [*keys, "at"]
-    ).select(*keys, F.col("p").cast("int").alias("p"), "at", "value")
+    targets = reliable_checkpoint(targets)
+    return targets.join(values_at(values, keys, targets), [*keys, "at"]).select(*keys, "p", "at", "value")
 
 
 def approx_split_points(values: DataFrame, k: int, relative_error: float = 0.001) -> DataFrame:

@@ -132,7 +132,7 @@ def sorted_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def split_points(spark: SparkSession, table_dir: str, k: int = 4) -> DataFrame:
     """Exact values at fractions 1/k..(k-1)/k of each file's sorted order."""
-    return od.split_points(sorted_files(spark, table_dir), ["path"], k)
+    return od.split_points(_values(spark, table_dir), ["path"], k)
 
 
 def approx_split_points(spark: SparkSession, table_dir: str, k: int = 4) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lattica.operators.learn import SoftmaxModel, train
 from lattica.operators.matrix import matmul_blocked
-from lattica.operators.ordering import bucketize, split_points
+from lattica.operators.ordering import bucketize, split_points, values_at
 from lattica.sources import jpeg
 from lattica.sources.tables import trim_spaces
 
@@ -89,3 +91,13 @@ def test_products_fail_only_where_the_result_does_not_fit(spark):
                     product.collect()
             else:
                 assert [r["v"] for r in product.collect()] == [expected]
+
+
+@pytest.mark.parametrize("low,high", [(-(2**63), 2**63 - 1), (5, 5), (2**40, 2**40 + 3000), (-7, 2000)])
+def test_values_at_positions_equal_those_of_a_sort(spark, low, high):
+    rng = random.Random(low)
+    lists = {name: [low, high, *[rng.choice([high, rng.randint(low, high)]) for _ in range(n)]] for name, n in (("a", 300), ("b", 40))}
+    rows = spark.createDataFrame([(k, v) for k, vs in lists.items() for v in vs], "path string, value long")
+    wanted = [(k, at) for k, vs in lists.items() for at in (0, 1, len(vs) // 2, len(vs) - 1)]
+    found = values_at(rows, ["path"], spark.createDataFrame(wanted, "path string, at long")).collect()
+    assert sorted(map(tuple, found)) == sorted((k, at, sorted(lists[k])[at]) for k, at in wanted)

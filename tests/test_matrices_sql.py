@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from conftest import assert_same_rows, oracle
 from lattica.plans import matrices as M
+from lattica.sources.tables import SCHEMAS
 
 CASES = [
     ("matrix_file_status", M.matrix_file_status, M.MATRIX_FILE_STATUS_SQL),
@@ -47,3 +50,12 @@ def test_matrix_rows_rejects_ranges_outside_a_matrix(spark, table_dir):
     rejected = M.matrix_rows_rejected(spark, table_dir, 0, 10**9).count()
     assert rejected == M.matrix_ingest(spark, table_dir).select("path").distinct().count()
     assert M.matrix_rows(spark, table_dir, 3, 2).count() == 0
+
+
+def test_quarantine_lists_paths_whose_newest_version_is_invalid(spark, tmp_path):
+    old, new = datetime(2026, 1, 5), datetime(2026, 1, 6)
+    versions = [("a", old, "1 1 x"), ("a", new, "1 1 4"), ("b", old, "1 1 4"), ("b", new, "2 2 1 2 3"), ("c", old, "0 1"), ("d", new, "1 2 3 y")]
+    rows = [(i, path, 0, at, text) for i, (path, at, text) in enumerate(versions)]
+    spark.createDataFrame(rows, SCHEMAS["matrix_lines"]).write.parquet(f"{tmp_path}/matrix_lines.parquet")
+    found = {(r["path"], r["reason"]) for r in M.matrix_quarantine(spark, str(tmp_path)).collect()}
+    assert found == {("b", "short"), ("c", "bad_header"), ("d", "bad_token")}

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, oracle
 from lattica.plans import vectors as V
+from lattica.sources.tables import SCHEMAS
 
 CASES = [
     ("read_vector_text", V.read_vector_text, V.READ_VECTOR_TEXT_SQL),
@@ -62,3 +63,21 @@ def test_write_vector_text_round_trips(spark, table_dir):
         assert [int(t) for t in texts[path].split()] == group["value"].tolist()
         assert texts[path].endswith(" ")
     assert all(texts[p] == "" for p in set(texts) - set(values["path"]))
+
+
+def test_unsorted_runs_names_the_first_descent(spark, tmp_path):
+    texts = {"runs/g/1": "1 2 2 9", "runs/g/2": "5 7 6 8 1", "runs/h/1": "-4", "runs/h/2": "0 -1 x -2", "other/1": "3 2"}
+    rows = [(i, path, 0, None, text) for i, (path, text) in enumerate(texts.items())]
+    spark.createDataFrame(rows, SCHEMAS["vector_lines"]).write.parquet(f"{tmp_path}/vector_lines.parquet")
+    found = {r["path"]: (r["group_path"], r["first_descent"]) for r in V.unsorted_runs(spark, str(tmp_path)).collect()}
+    assert found == {"runs/g/2": ("runs/g", 2), "runs/h/2": ("runs/h", 1)}
+
+
+def test_written_vector_files_hold_the_values(spark, tmp_path):
+    rows = [(1, "a b", 0, None, "3 -1"), (2, "a b", 1, None, " 7"), (3, "none", 0, None, "x 1"), (4, "blank", 0, None, " ")]
+    spark.createDataFrame(rows, SCHEMAS["vector_lines"]).write.parquet(f"{tmp_path}/vector_lines.parquet")
+    texts = {r["path"]: r["text"] for r in V.write_vector_text(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert texts == {"a b": "3 -1 7 ", "none": "", "blank": ""}
+    for path, text in texts.items():
+        parts = sorted((tmp_path / "out" / f"path={path}").glob("part-*"))
+        assert parts and "".join(p.read_text() for p in parts).split() == text.split()
