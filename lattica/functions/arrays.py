@@ -7,6 +7,8 @@ do not overflow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,23 +17,33 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def array_sum(col: str | Column) -> Column:
-    return F.aggregate(_c(col), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once per row.
+
+    The optimizer may copy an expression to every place that uses its column, also into
+    the lambda of a higher-order function, where it would run once per element. A lambda
+    variable is never copied.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _total(z: Column) -> Column:
+    return F.aggregate(z, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+
+
+def _shifted_exp(z: Column, m: Column) -> Column:
+    return F.transform(z, lambda x: F.exp(x - m))
 
 
 def logsumexp(col: str | Column) -> Column:
     """``log(sum(exp(z)))`` computed as ``m + log(sum(exp(z - m)))`` with ``m = max(z)``."""
-    z = _c(col)
-    m = F.array_max(z)
-    return m + F.log(F.aggregate(z, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - m)))
+    return let(_c(col), lambda z: let(F.array_max(z), lambda m: m + F.log(_total(_shifted_exp(z, m)))))
 
 
 def softmax(col: str | Column) -> Column:
     """Row-wise ``exp(z - m) / sum(exp(z - m))``."""
-    z = _c(col)
-    m = F.array_max(z)
-    e = F.transform(z, lambda x: F.exp(x - m))
-    return F.transform(e, lambda x: x / F.aggregate(e, F.lit(0.0).cast("double"), lambda acc, y: acc + y))
+    powers = let(_c(col), lambda z: let(F.array_max(z), lambda m: _shifted_exp(z, m)))
+    return let(powers, lambda e: let(_total(e), lambda total: F.transform(e, lambda x: x / total)))
 
 
 def argmax(col: str | Column) -> Column:

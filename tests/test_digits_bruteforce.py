@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from lattica.operators import learn as L
 from lattica.plans import digits as D
+from lattica.streaming import digit_scores
 
 
 def _examples(table_dir):
@@ -137,3 +139,42 @@ def test_softmax_jobs_agree_on_the_test_error(spark, small_dir):
     wrong = sum(r["n"] for r in counts if r["label"] != r["prediction"])
     assert len(history) == D.EPOCHS and history[-1]["train_loss"] < history[0]["train_loss"]
     assert abs(wrong / sum(r["n"] for r in counts) - history[-1]["test_err"]) < 1e-12
+
+
+def test_trained_network_matches_sequential_numpy(spark, table_dir, examples):
+    hidden, epochs = 12, 3
+    w1 = L.gaussian_weights(D.N_FEATURES, hidden, D.MLP_SEED)
+    w2 = L.gaussian_weights(hidden, 10, D.MLP_SEED + 1)
+    x = np.stack([f for _, f, _ in examples["train"]])
+    y = np.eye(10)[[label for _, _, label in examples["train"]]]
+    for start in [s for _ in range(epochs) for s in range(0, len(y), 100)]:
+        xb, yb = x[start : start + 100], y[start : start + 100]
+        h = np.maximum(xb @ w1, 0)
+        p = np.exp(h @ w2)
+        e = (p / p.sum(axis=1, keepdims=True) - yb) / len(yb)
+        w1, w2 = w1 - 0.2 * xb.T @ (e @ w2.T * (h > 0)), w2 - 0.2 * h.T @ e
+    found = {"w1": np.zeros_like(w1), "w2": np.zeros_like(w2)}
+    for r in D.train_mlp(spark, table_dir, hidden=hidden, epochs=epochs).collect():
+        found[r["layer"]][r["i"], r["j"]] = r["v"]
+    assert np.allclose(found["w1"], w1, atol=1e-9) and np.allclose(found["w2"], w2, atol=1e-9)
+
+
+def test_network_job_reports_falling_loss(spark, small_dir):
+    history = D.mlp_digit_job(spark, small_dir).toPandas().sort_values("epoch")
+    assert history["epoch"].tolist() == list(range(D.MLP_EPOCHS))
+    assert np.isfinite(history[["train_loss", "test_loss"]]).all(axis=None)
+    assert history[["train_err", "test_err"]].stack().between(0, 1).all()
+    assert history["train_loss"].iloc[-1] < history["train_loss"].iloc[0]
+
+
+def test_streamed_scores_match_numpy(spark, table_dir):
+    theta = D.trained_softmax(spark, table_dir).model.theta
+    first = {}
+    for r in pq.read_table(os.path.join(table_dir, "digit_images.parquet")).sort_by("record_id").to_pylist():
+        if len(r["pixels"]) == r["n_rows"] * r["n_cols"]:
+            first.setdefault((r["dataset"], r["record_no"]), np.frombuffer(r["pixels"], np.uint8) / 255 @ theta)
+    found = digit_scores.digit_score_stream(spark, table_dir).collect()
+    assert len(found) == len(first)
+    for r in found:
+        z = first[r["dataset"], r["record_no"]]
+        assert abs(r["score"] - z.max()) < 1e-9 and z[r["prediction"]] > z.max() - 1e-6
