@@ -6,12 +6,11 @@ expressions run inside the JVM. A null text counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattica.context import bound_arrow_batches, freed_shuffles
+from lattica.functions.arrays import let
 
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -30,16 +29,6 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once per row.
-
-    The optimizer may copy an expression to every place that uses its column, also into
-    the lambda of a higher-order function, where it would run once per element. A lambda
-    variable is never copied.
-    """
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def whole_text(col: str | Column) -> Column:
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
 
