@@ -272,6 +272,28 @@ def test_urls_are_cut_and_ruled(spark):
                      ("c.net", "/es/1", "net/es/"), ("com", "", None), ("", "", None), ("", "", None), ("x.org", "", None)]
 
 
+def test_url_trees_learn_held_out_labels(spark, tmp_path):
+    r = random.Random(3)
+
+    def url(site, bad):  # made-up addresses; bad ones are long, deep and full of digits
+        words = [("".join(r.choice("0123456789" if bad else "abcdefgh") for _ in range(8))) for _ in range(5 if bad else 2)]
+        return f"http://{site}/{'/'.join(words)}"
+
+    rows = [(url(f"site{i % 40}.org", i % 2), float(i % 2)) for i in range(400)]
+    table = spark.createDataFrame(rows, "url string, label double").select(
+        "*", url_filter.host(F.col("url")).alias("host"), url_filter.path(F.col("url")).alias("path"))
+    known, held_out = table.where(F.crc32("url") % 4 != 0), table.where(F.crc32("url") % 4 == 0)
+    scored = url_filter.learned_verdicts(held_out, known).collect()
+    assert sum((x["block_score"] >= 0.5) == (x["label"] == 1) for x in scored) > 0.95 * len(scored)
+
+    pages = [(0, "http://a.net/es/1"), (1, "http://a.net/en/1"), (2, "http://b.com/"), (3, None), (4, ""), (4, "no scheme")]
+    for name, some in (("full", pages), ("empty", [])):
+        spark.createDataFrame(some, "page_id long, url string").write.parquet(f"{tmp_path}/{name}/pages.parquet")
+        found = url_filter.page_verdicts(spark, f"{tmp_path}/{name}").collect()
+        assert sorted(x["page_id"] for x in found) == [i for i, _ in some]
+        assert {(x["page_id"], x["verdict"]) for x in found if x["rule"]} == ({(0, "block"), (2, "allow")} if some else set())
+
+
 def test_raking_meets_the_shares_without_exceeding_cells():
     tokens = np.random.default_rng(0).integers(50, 1000, (3, 2, 2)).astype(float)
     shares = [np.array([0.4, 0.3, 0.3]), np.array([0.5, 0.5]), np.array([0.6, 0.4])]
