@@ -112,3 +112,19 @@ def filter_plane_truncating(plane: np.ndarray, weight: float = 1.0 / 9.0) -> np.
 def filter_image(pixels: np.ndarray, weights) -> np.ndarray:
     """:func:`filter_plane` on every channel of a ``(h, w, c)`` image, as uint8."""
     return np.stack([filter_plane(pixels[:, :, c], weights) for c in range(pixels.shape[2])], axis=2).astype(np.uint8)
+
+
+def slope_size(plane: np.ndarray, across, down) -> np.ndarray:
+    """``sqrt(gx^2 + gy^2)`` of interior pixels, clamped, where gx and gy are the unclamped
+    filter sums for the two kernels."""
+    gx = filter_sum(plane, across).astype(np.float64)
+    gy = filter_sum(plane, down).astype(np.float64)
+    return clamp(np.sqrt(gx * gx + gy * gy))
+
+
+def edge_plane(plane: np.ndarray, across, down) -> np.ndarray:
+    """:func:`slope_size` of one plane with a black border."""
+    h, w = plane.shape
+    if h < 3 or w < 3:
+        return np.zeros((h, w), dtype=np.int32)
+    return with_black_border(slope_size(plane, across, down), h, w)

@@ -293,9 +293,15 @@ def to_strips(images: DataFrame, rows_per_strip: int, data_col: str = "data") ->
 
 
 def filter_strips(strips: DataFrame, weights) -> DataFrame:
-    """Clamped float32 3x3 filter of every band (halo rows used, then dropped): the same
-    pixels as filtering the whole image, border rows and columns 0."""
+    """Clamped float32 3x3 filter of every band: the same pixels as filtering the whole
+    image, border rows and columns 0."""
     w = [float(v) for v in weights]
+    return map_strips(strips, lambda plane: px.clamp(px.filter_sum(plane, w)))
+
+
+def map_strips(strips: DataFrame, interior) -> DataFrame:
+    """Apply ``interior(plane) -> values of its inner pixels`` to every channel of every band
+    (halo rows used, then dropped); the image's border rows and columns are 0."""
 
     def run(batches):
         for pdf in batches:
@@ -307,7 +313,7 @@ def filter_strips(strips: DataFrame, weights) -> DataFrame:
                 band = np.zeros((row.n_rows, wd, c), dtype=np.uint8)
                 if h >= 3 and wd >= 3 and ext.shape[0] >= 3:
                     for k in range(c):
-                        inner = px.clamp(px.filter_sum(ext[:, :, k], w))
+                        inner = interior(ext[:, :, k])
                         for y in range(row.y0, row.y0 + row.n_rows):
                             if 1 <= y <= h - 2:
                                 band[y - row.y0, 1:-1, k] = inner[y - lo - 1]
@@ -339,8 +345,25 @@ def filtered_images_banded(images: DataFrame, weights, max_image_bytes: int, row
     bands spread over many tasks, so one huge image is not one task's work."""
     size = F.length("data")
     small = filtered_images(images.where(size <= max_image_bytes), weights)
-    big = images.where(size > max_image_bytes)
-    strips = to_strips(big, rows_per_strip)
+    strips = _spread_strips(images.where(size > max_image_bytes), rows_per_strip)
+    return small.unionByName(assemble_strips(filter_strips(strips, weights)))
+
+
+def _spread_strips(images: DataFrame, rows_per_strip: int) -> DataFrame:
     n = int(images.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    banded = assemble_strips(filter_strips(strips.repartition(n, "path", "y0"), weights))
-    return small.unionByName(banded)
+    return to_strips(images, rows_per_strip).repartition(n, "path", "y0")
+
+
+def edge_images(gray: DataFrame, across, down, max_image_bytes: int, rows_per_strip: int) -> DataFrame:
+    """``path, height, width, edges``: the size of the slope at every pixel of gray images
+    (path, height, width, gray), from two 3x3 kernels. Images larger than
+    ``max_image_bytes`` are traced as bands spread over many tasks."""
+    a, b = ([float(v) for v in weights] for weights in (across, down))
+    images = gray.select("path", "height", "width", F.lit(1).alias("channels"), F.col("gray").alias("data"))
+    size = F.length("data")
+    small = map_images(
+        images.where(size <= max_image_bytes), lambda p: px.edge_plane(p[:, :, 0], a, b), "edges", keep_channels=False
+    )
+    strips = _spread_strips(images.where(size > max_image_bytes), rows_per_strip)
+    banded = assemble_strips(map_strips(strips, lambda plane: px.slope_size(plane, a, b)))
+    return small.unionByName(banded.select("path", "height", "width", F.col("data").alias("edges")))

@@ -68,6 +68,12 @@ def balanced_part(pos, n, k: int):
     ).cast("int")
 
 
+def part_start(part, n, k: int):
+    """Position of the first row of ``part``, cut as by :func:`balanced_part`; ``n`` for part k."""
+    base = F.floor(n / F.lit(k))
+    return part * base + F.least(part, n - base * F.lit(k))
+
+
 def balanced_split(values: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Add ``part``: contiguous parts of each sequence whose sizes differ by at most one."""
     keys = list(keys)
@@ -210,3 +216,52 @@ def elementwise_pairs(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFr
     return a.select(*keys, "pos", F.col("value").alias("a")).join(
         b.select(*keys, "pos", F.col("value").alias("b")), [*keys, "pos"]
     )
+
+
+def longest_gaps(values: DataFrame, key: str, at: str, span: int) -> DataFrame:
+    """``key, longest_gap``: the largest difference of successive ``at`` values of each key.
+
+    Values are compared within spans of ``span`` first, and then the ends of neighbouring
+    spans, so a key with many rows is not one task's work. Keys with fewer than two values
+    that are not null have no row.
+    """
+    spans = values.where(F.col(at).isNotNull()).select(
+        F.col(key), F.col(at).alias("__at"), F.floor(F.col(at) / F.lit(span)).alias("__span")
+    )
+
+    def before(column: str, *within: str):
+        return F.lag(column).over(Window.partitionBy(*within).orderBy("__at"))
+
+    ends = (
+        spans.withColumn("__gap", F.col("__at") - before("__at", key, "__span"))
+        .groupBy(key, "__span")
+        .agg(F.max("__gap").alias("__gap"), F.min("__at").alias("__at"), F.max("__at").alias("__last"))
+    )
+    between = F.col("__at") - before("__last", key)
+    return (
+        ends.select(key, F.greatest("__gap", between).alias("longest_gap"))
+        .groupBy(key)
+        .agg(F.max("longest_gap").alias("longest_gap"))
+        .where("longest_gap is not null")
+    )
+
+
+def sorted_parts(values: DataFrame, k: int) -> DataFrame:
+    """``part, value, start, n``: all values in ascending order, cut into ``k`` parts of equal size.
+
+    Each row is a run of ``n`` equal values that starts at global position ``start``. Equal
+    values are counted before they are sorted, so a frequent one costs no more than a rare one.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    runs = global_rank(values.groupBy("value").agg(F.count(F.lit(1)).alias("__n")), ["value"], "__rank")
+    placed = exclusive_prefix(runs, [], "__rank", "__n", "__from", block_size=1 << 18)
+    total = runs.agg(F.sum("__n")).first()[0] or 0
+    end, rows = F.col("__from") + F.col("__n"), F.lit(total)
+    parts = F.sequence(balanced_part(F.col("__from"), rows, k), balanced_part(end - 1, rows, k))
+    start = F.greatest("__from", part_start(F.col("part"), rows, k))
+    return (
+        placed.select("value", "__from", "__n", F.explode(parts).alias("part"))
+        .select("part", "value", start.alias("start"), F.least(end, part_start(F.col("part") + 1, rows, k)).alias("__end"))
+        .select("part", "value", "start", (F.col("__end") - F.col("start")).alias("n"))
+    )

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lattica.context import bound_arrow_batches, new_run_dir
+from lattica.context import bound_arrow_batches, new_run_dir, reliable_checkpoint
 from lattica.functions import pixels as px
 from lattica.operators import image as im
 from lattica.operators import mosaic
+from lattica.operators.ordering import longest_gaps
 from lattica.sources import photos as ph
 from lattica.sources.kernels import kernel_catalog, resolve_kernel
 from lattica.sources.tables import read_table
@@ -35,6 +36,7 @@ def _kernels(spark: SparkSession, table_dir: str) -> DataFrame:
 # Images above this size are filtered as bands of BAND_ROWS rows spread over many tasks.
 MAX_WHOLE_IMAGE_BYTES = 32 * 1024 * 1024
 BAND_ROWS = 256
+HOUR_MICROS = 3_600_000_000
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -148,6 +150,48 @@ def photo_filter_job(spark: SparkSession, table_dir: str, kernel: str = "sobel_x
     return _write_and_read(filtered, f"{out}/filtered")
 
 
+def photo_edges_job(
+    spark: SparkSession,
+    table_dir: str,
+    across: str = "sobel_x",
+    down: str = "sobel_y",
+    max_image_bytes: int = MAX_WHOLE_IMAGE_BYTES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Edges of every clean photo's gray image, from the slopes of two named kernels together."""
+    (_, a), (_, b) = (resolve_kernel(_kernels(spark, table_dir), name) for name in (across, down))
+    out = out_dir or new_run_dir(spark, "photo_edges_job")
+    photos = _photos(spark, table_dir)
+    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    gray = im.gray_images(ph.clean_images(photos).withColumnRenamed("data_rgb", "data"))
+    return _write_and_read(im.edge_images(gray, a, b, max_image_bytes, BAND_ROWS), f"{out}/edges")
+
+
+def camera_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per camera: photos, unusable ones, re-deliveries, mean gray level and longest silence.
+
+    The camera is the second part of a path that has at least three. Each delivery is
+    measured where it lies, so image bytes are read once and never shuffled."""
+    parts = F.split("path", "/")
+    kept = F.min(F.when(F.col("gray_sum").isNotNull(), F.struct("received_at", "photo_id", "captured_at", "gray_sum", "n_pixels")))
+    photos = reliable_checkpoint(
+        ph.gray_totals(_photos(spark, table_dir))
+        .groupBy("path")
+        .agg(F.count(F.lit(1)).alias("n_rows"), kept.alias("kept"))
+        .select(F.when(F.size(parts) >= 3, F.get(parts, F.lit(1))).otherwise("").alias("camera"), "n_rows", "kept.*")
+    )
+    counts = photos.groupBy("camera").agg(
+        F.count(F.lit(1)).alias("n_photos"),
+        F.count_if(F.col("gray_sum").isNull()).alias("n_unusable"),
+        (F.sum("n_rows") - F.count(F.lit(1))).alias("n_resent"),
+        (F.sum("gray_sum") / F.sum("n_pixels")).alias("brightness"),
+    )
+    gaps = longest_gaps(photos.select("camera", F.unix_micros("captured_at").alias("at")), "camera", "at", HOUR_MICROS)
+    return counts.join(gaps, "camera", "left").select(
+        *counts.columns, (F.col("longest_gap") / 1e6).alias("longest_gap")
+    )
+
+
 def photo_gray_then_blur(spark: SparkSession, table_dir: str) -> DataFrame:
     """Gray conversion followed by the box blur of the gray plane, fused per image."""
     w = list(im.BOX_WEIGHTS)
@@ -361,6 +405,35 @@ SELECT c.path, c.height, c.width, CASE WHEN c.n_channels = 1 THEN unhex(c.hx) EL
 FROM clean c LEFT JOIN gray g USING (path)
 """
 
+CAMERA_REPORT_SQL = CLEAN_PIXELS_CTE + """
+, gray_rows AS (
+    SELECT path, unnest(range(octet_length(unhex(hx)))) AS k, hx FROM clean WHERE n_channels = 1
+), levels AS (
+    SELECT path, CAST(floor((0.299::DOUBLE * r + 0.587::DOUBLE * g) + 0.114::DOUBLE * b) AS BIGINT) AS gray FROM rgb
+    UNION ALL
+    SELECT path, ('0x' || substr(hx, 2 * k + 1, 2))::BIGINT FROM gray_rows
+), cameras AS (
+    SELECT path, count(*) AS n_rows, count(*) FILTER (WHERE valid) AS n_valid,
+           CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[2] ELSE '' END AS camera
+    FROM checked GROUP BY path
+), times AS (
+    SELECT camera, c.captured_at FROM cameras JOIN (
+        SELECT path, captured_at FROM checked WHERE valid
+        QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at, photo_id) = 1
+    ) c USING (path) WHERE c.captured_at IS NOT NULL
+), gaps AS (
+    SELECT camera, max(gap) AS longest_gap FROM (
+        SELECT camera, (epoch_us(captured_at) - lag(epoch_us(captured_at)) OVER (PARTITION BY camera ORDER BY captured_at)) / 1e6 AS gap
+        FROM times
+    ) GROUP BY camera
+), bright AS (
+    SELECT camera, avg(gray) AS brightness FROM levels JOIN cameras USING (path) GROUP BY camera
+)
+SELECT camera, count(*) AS n_photos, count(*) FILTER (WHERE n_valid = 0) AS n_unusable,
+       CAST(sum(n_rows) - count(*) AS BIGINT) AS n_resent, any_value(brightness) AS brightness, any_value(longest_gap) AS longest_gap
+FROM cameras LEFT JOIN bright USING (camera) LEFT JOIN gaps USING (camera) GROUP BY camera
+"""
+
 # Every sample of every clean image as (path, ch, y, x, v): R, G, B planes of colour images
 # (alpha dropped) and the single plane of gray ones.
 _PLANES_CTE = """

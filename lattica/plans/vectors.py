@@ -21,7 +21,9 @@ from lattica.sources.vector_text import (
     values_of,
     vector_file_status as _status,
     vector_text,
+    write_sorted_parts,
     write_vector_files,
+    written_parts,
 )
 
 BENCH_PATH = "vectors/bench/main.txt"
@@ -277,6 +279,33 @@ def vector_bucket_sort_job(spark: SparkSession, table_dir: str, k: int = 10, out
     return result
 
 
+def sorted_export_job(spark: SparkSession, table_dir: str, k: int = 16, out_dir: str | None = None) -> DataFrame:
+    """All values of all files in one ascending order, written as ``k`` text files of equal size.
+
+    Returns the manifest: position, count, bounds and exact sum of every part. The written
+    files are read back and must agree with it."""
+    runs = reliable_checkpoint(od.sorted_parts(_values(spark, table_dir), k))
+    out = out_dir or new_run_dir(spark, "sorted_export_job")
+    manifest = runs.groupBy("part").agg(
+        F.min("start").alias("start"),
+        F.sum("n").alias("n"),
+        F.min("value").alias("first"),
+        F.max("value").alias("last"),
+        F.sum(F.col("value").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)")).cast("decimal(38,0)").alias("total"),
+    )
+    manifest.write.mode("errorifexists").parquet(f"{out}/manifest")
+    manifest = spark.read.parquet(f"{out}/manifest")
+    if manifest.isEmpty():
+        return manifest
+    write_sorted_parts(runs, k, f"{out}/parts")
+    same = ["part", "n", "first", "last", "total"]
+    good = written_parts(spark, f"{out}/parts").where("ordered").select(*same)
+    bad = [r["part"] for r in manifest.select(*same).exceptAll(good).collect()]  # at most k rows
+    if bad:
+        raise RuntimeError(f"sorted files differ from their manifest: parts {sorted(bad)}")
+    return manifest
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states one query's result over the raw tables registered as views.
 
@@ -335,6 +364,19 @@ SORT_VALUES_SQL = PARSED_VECTORS_CTE + """
 SELECT row_number() OVER (ORDER BY value) - 1 AS pos, value FROM vals
 """
 
+SORTED_EXPORT_JOB_SQL = PARSED_VECTORS_CTE + """
+, ranked AS (
+    SELECT value, row_number() OVER (ORDER BY value) - 1 AS pos, count(*) OVER () AS n FROM vals
+), parts AS (
+    SELECT value, pos, CASE WHEN pos < (n % 16) * (n // 16 + 1) THEN pos // (n // 16 + 1)
+                            ELSE n % 16 + (pos - (n % 16) * (n // 16 + 1)) // (n // 16) END AS part
+    FROM ranked
+)
+SELECT CAST(part AS INTEGER) AS part, min(pos) AS start, count(*) AS n, min(value) AS first, max(value) AS last,
+       CAST(sum(value) AS DECIMAL(38,0)) AS total
+FROM parts GROUP BY part
+"""
+
 STABLE_SORT_SQL = PARSED_VECTORS_CTE + """
 SELECT row_number() OVER (ORDER BY value, path, pos) - 1 AS pos, value, path, pos AS src_pos FROM vals
 """

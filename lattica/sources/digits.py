@@ -60,16 +60,24 @@ def normalized_records(images: DataFrame) -> DataFrame:
     return with_features(usable_images(images).select(*RECORD_KEYS, "pixels"))
 
 
-def examples(images: DataFrame, labels: DataFrame) -> DataFrame:
-    """``dataset, pos, record_no, features, label``; ``pos`` ranks ``record_no`` within the
+def pixel_examples(images: DataFrame, labels: DataFrame) -> DataFrame:
+    """``dataset, pos, record_no, pixels, label``; ``pos`` ranks ``record_no`` within the
     data set (a distributed rank, however large one data set is)."""
     paired = usable_images(images).join(label_summary(labels).where(F.col("n_valid") == 1), RECORD_KEYS).select(
         *RECORD_KEYS, F.col("label").cast("int").alias("label"), "pixels"
     )
-    ranked = group_rank(paired, ["dataset"], ["record_no"], "pos")
-    return with_features(ranked.select("dataset", "pos", "record_no", "pixels", "label")).select(
-        "dataset", "pos", "record_no", "features", "label"
-    )
+    return group_rank(paired, ["dataset"], ["record_no"], "pos").select("dataset", "pos", "record_no", "pixels", "label")
+
+
+def examples(images: DataFrame, labels: DataFrame) -> DataFrame:
+    """``dataset, pos, record_no, features, label`` of :func:`pixel_examples`."""
+    return with_features(pixel_examples(images, labels)).select("dataset", "pos", "record_no", "features", "label")
+
+
+def image_shapes(images: DataFrame) -> DataFrame:
+    """``dataset, record_no, n_rows, n_cols`` of every record in :func:`usable_images`."""
+    ok = images.where(F.length("pixels") == F.col("n_rows") * F.col("n_cols"))
+    return ok.groupBy(*RECORD_KEYS).agg(*(F.min_by(c, "record_id").alias(c) for c in ("n_rows", "n_cols")))
 
 
 def quarantine(images: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ kept, so re-deliveries and row order never change the result.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from lattica.functions.pixels import bgr_to_rgb, planes
+from lattica.functions.pixels import bgr_to_rgb, gray_truncating, planes
 
 # Channel count of each mode value of a decoded image.
 MODE_CHANNELS = {0: 1, 16: 3, 24: 4}
@@ -109,3 +110,26 @@ def quarantine(photos: DataFrame) -> DataFrame:
         F.col("__first.reason").alias("reason"),
     )
 
+
+def gray_totals(photos: DataFrame) -> DataFrame:
+    """Every delivery without its samples: ``gray_sum`` is the sum of its gray levels and
+    ``n_pixels`` their number, both null if the delivery is unusable."""
+    columns = ["path", "photo_id", "received_at", "captured_at"]
+    schema = StructType([photos.schema[c] for c in columns]).add("gray_sum", LongType()).add("n_pixels", LongType())
+    shape = ["height", "width", "n_channels"]
+
+    def measure(batches):
+        for batch in batches:
+            sums, sizes = [], []
+            for reason, data, *dims in zip(*(batch.column(c) for c in ("reason", "data", *shape))):
+                if reason.is_valid or not data.is_valid:
+                    sums.append(None)
+                    sizes.append(None)
+                    continue
+                gray = gray_truncating(bgr_to_rgb(planes(data.as_py(), *(d.as_py() for d in dims))))
+                sums.append(int(gray.sum(dtype="int64")))
+                sizes.append(gray.size)
+            measured = [pa.array(sums, pa.int64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *measured], schema.fieldNames())
+
+    return with_validity(photos).select(*columns, "reason", *shape, "data").mapInArrow(measure, schema)

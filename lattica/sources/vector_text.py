@@ -6,7 +6,11 @@ Values are the integer tokens before the file's first bad token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lattica.context import reliable_checkpoint
@@ -120,3 +124,65 @@ def write_vector_files(values: DataFrame, out_dir: str, num_partitions: int | No
         .option("lineSep", " ")
         .text(out_dir)
     )
+
+
+RUN_TEXT = 1 << 16  # equal values written as one piece of text at most
+
+
+def write_sorted_parts(runs: DataFrame, k: int, out_dir: str) -> None:
+    """Write runs of equal values (part, value, start, n) as one text file per part, in
+    ``out_dir/part=<part>/``: values in order, each followed by one space."""
+    pieces = runs.select(
+        "part", "value", F.col("start") + F.col("n"), F.explode(F.sequence("start", F.col("start") + F.col("n") - 1, F.lit(RUN_TEXT)))
+    ).toDF("part", "value", "end", "at")
+    times = F.least(F.col("end") - F.col("at"), F.lit(RUN_TEXT)).cast("int")
+    text = F.rtrim(F.repeat(F.concat(F.col("value").cast("string"), F.lit(" ")), times))
+    (
+        pieces.repartitionById(k, F.col("part").cast("int"))
+        .sortWithinPartitions("part", "at")
+        .select("part", text.alias("text"))
+        .write.mode("errorifexists")
+        .partitionBy("part")
+        .option("lineSep", " ")
+        .text(out_dir)
+    )
+
+
+def _ends_of_batches(batches):
+    """Per batch and stretch of one file: its count, sum, first and last value, and order."""
+    for number, batch in enumerate(batches):
+        part, block, values = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        cuts = np.flatnonzero((part[1:] != part[:-1]) | (block[1:] != block[:-1])) + 1
+        rows = []
+        for a, b in zip([0, *cuts], [*cuts, len(values)]):
+            if a == b:
+                continue
+            v = values[a:b]
+            total = (int((v >> 32).sum()) << 32) + int((v & 0xFFFFFFFF).sum())
+            rows.append((int(part[a]), int(block[a]), number, b - a, int(v[0]), int(v[-1]), Decimal(total), bool((v[1:] >= v[:-1]).all())))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ENDS_TYPES)] if rows else [pa.array([], t) for t in _ENDS_TYPES], _ENDS_NAMES)
+
+
+_ENDS_NAMES = ["part", "block", "batch", "n", "first", "last", "total", "ordered"]
+_ENDS_TYPES = [pa.int32(), *[pa.int64()] * 5, pa.decimal128(38, 0), pa.bool_()]
+
+
+def written_parts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``part, n, first, last, total, ordered`` of the files of :func:`write_sorted_parts`, read back."""
+    files = spark.read.schema("value string, part int").option("lineSep", " ").text(out_dir)
+    stretches = files.select("part", F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("long")).mapInArrow(
+        _ends_of_batches,
+        "part int, block long, batch long, n long, first long, last long, total decimal(38,0), ordered boolean",
+    )
+    before = F.lag("last").over(Window.partitionBy("part").orderBy("block", "batch"))
+    return (
+        stretches.withColumn("ordered", F.col("ordered") & (F.col("first") >= F.coalesce(before, "first")))
+        .groupBy("part")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("total").cast("decimal(38,0)").alias("total"),
+            F.bool_and("ordered").alias("ordered"),
+        )
+    )

@@ -18,6 +18,7 @@ CASES = [
     ("grayscale", P.grayscale, P.GRAYSCALE_SQL),
     ("grayscale_rounded", P.grayscale_rounded, P.GRAYSCALE_ROUNDED_SQL),
     ("photo_ingest", P.photo_ingest, P.PHOTO_INGEST_SQL),
+    ("camera_report", P.camera_report, P.CAMERA_REPORT_SQL),
     ("assemble_images", P.assemble_images, P.ASSEMBLE_IMAGES_SQL),
     ("photo_gray_job", P.photo_gray_job, P.PHOTO_GRAY_JOB_SQL),
     ("photo_blur_job", P.photo_blur_job, P.PHOTO_BLUR_JOB_SQL),

@@ -28,6 +28,7 @@ CASES = [
     ("check_sorted", V.check_sorted, V.CHECK_SORTED_SQL),
     ("run_merge_job", V.run_merge_job, V.RUN_MERGE_JOB_SQL),
     ("write_vector_text", V.write_vector_text, V.WRITE_VECTOR_TEXT_SQL),
+    ("sorted_export_job", V.sorted_export_job, V.SORTED_EXPORT_JOB_SQL),
 ]
 
 
