@@ -7,7 +7,6 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -101,15 +100,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def local_path(path: str) -> str:
-    """A filesystem path for a ``file:`` URI, for code that opens files directly."""
-    p = _strip_scheme(path)
-    while p.startswith("//"):
-        p = p[1:]
-    return os.path.normpath(p)

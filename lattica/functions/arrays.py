@@ -93,12 +93,3 @@ def subtract(a: str | Column, b: str | Column) -> Column:
 
 def hadamard(a: str | Column, b: str | Column) -> Column:
     return elementwise(a, b, lambda x, y: x * y)
-
-
-def bytes_to_unit(col: str | Column, length: str | Column) -> Column:
-    """Bytes of a binary column as doubles in [0, 1] (each byte divided by 255)."""
-    data = _c(col)
-    return F.transform(
-        F.sequence(F.lit(0), _c(length) - 1),
-        lambda k: F.conv(F.hex(F.substring(data, k + 1, 1)), 16, 10).cast("double") / F.lit(255.0),
-    )

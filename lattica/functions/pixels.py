@@ -15,6 +15,7 @@ GRAY_WEIGHTS = (0.299, 0.587, 0.114)
 FILTER_SUM_ORDER = ((0, 0), (0, -1), (0, 1), (-1, 0), (-1, -1), (-1, 1), (1, 0), (1, -1), (1, 1))
 # Row-major tap order of the truncating filter: NW, N, NE, W, C, E, SW, S, SE.
 ROW_MAJOR_ORDER = tuple((dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1))
+BAND_ROWS = 256  # rows of an image filtered at once
 
 
 def planes(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
@@ -83,12 +84,23 @@ def with_black_border(inner: np.ndarray, height: int, width: int) -> np.ndarray:
     return out
 
 
+def in_bands(plane: np.ndarray, interior) -> np.ndarray:
+    """Byte values of one plane whose inner pixels ``interior(plane)`` gives, with a black border.
+
+    The plane is cut into bands that share their edge rows, so the float sums of a large image
+    never exist all at once."""
+    h, w = plane.shape
+    out = np.zeros((h, w), dtype=np.uint8)
+    if w >= 3:
+        for top in range(1, h - 1, BAND_ROWS):
+            end = min(top + BAND_ROWS, h - 1)
+            out[top:end, 1:-1] = interior(plane[top - 1 : end + 1])
+    return out
+
+
 def filter_plane(plane: np.ndarray, weights) -> np.ndarray:
     """Clamped float32 3x3 filter of one plane with a black border."""
-    h, w = plane.shape
-    if h < 3 or w < 3:
-        return np.zeros((h, w), dtype=np.int32)
-    return with_black_border(clamp(filter_sum(plane, weights)), h, w)
+    return in_bands(plane, lambda band: clamp(filter_sum(band, weights)))
 
 
 def filter_plane_padded(plane: np.ndarray, weights) -> np.ndarray:
@@ -111,20 +123,15 @@ def filter_plane_truncating(plane: np.ndarray, weight: float = 1.0 / 9.0) -> np.
 
 def filter_image(pixels: np.ndarray, weights) -> np.ndarray:
     """:func:`filter_plane` on every channel of a ``(h, w, c)`` image, as uint8."""
-    return np.stack([filter_plane(pixels[:, :, c], weights) for c in range(pixels.shape[2])], axis=2).astype(np.uint8)
+    return np.stack([filter_plane(pixels[:, :, c], weights) for c in range(pixels.shape[2])], axis=2)
 
 
-def slope_size(plane: np.ndarray, across, down) -> np.ndarray:
-    """``sqrt(gx^2 + gy^2)`` of interior pixels, clamped, where gx and gy are the unclamped
-    filter sums for the two kernels."""
-    gx = filter_sum(plane, across).astype(np.float64)
-    gy = filter_sum(plane, down).astype(np.float64)
-    return clamp(np.sqrt(gx * gx + gy * gy))
+def edge_plane(plane: np.ndarray, across, down) -> np.ndarray:
+    """``sqrt(gx^2 + gy^2)``, clamped, where gx and gy are the unclamped filter sums of one plane
+    for two kernels; black border."""
 
+    def slopes(band: np.ndarray) -> np.ndarray:
+        gx, gy = (filter_sum(band, weights).astype(np.float64) for weights in (across, down))
+        return clamp(np.sqrt(gx * gx + gy * gy))
 
-def edge_plane(plane: np.ndarray, across, down) -> np.ndarray:
-    """:func:`slope_size` of one plane with a black border."""
-    h, w = plane.shape
-    if h < 3 or w < 3:
-        return np.zeros((h, w), dtype=np.int32)
-    return with_black_border(slope_size(plane, across, down), h, w)
+    return in_bands(plane, slopes)

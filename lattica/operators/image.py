@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -254,116 +254,8 @@ def assemble_images(pixels: DataFrame, band_rows: int = 64) -> DataFrame:
     return result.unionByName(failures)
 
 
-# ---------------------------------------------------------------- strips of large images
-
-STRIP_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("height", IntegerType()),
-        StructField("width", IntegerType()),
-        StructField("channels", IntegerType()),
-        StructField("y0", IntegerType()),
-        StructField("n_rows", IntegerType()),
-        StructField("halo_top", IntegerType()),
-        StructField("data", BinaryType()),
-    ]
-)
-
-
-def to_strips(images: DataFrame, rows_per_strip: int, data_col: str = "data") -> DataFrame:
-    """Cut every image into bands of ``rows_per_strip`` rows, each carrying one halo row
-    above and below where the image has them, so a 3x3 filter of a band needs nothing else.
-    Bands of one image are independent rows and spread over tasks after a repartition."""
-    if rows_per_strip < 1:
-        raise ValueError("rows_per_strip must be at least 1")
-
-    def cut(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                a = _image_array(row, data_col)
-                for y0 in range(0, row.height, rows_per_strip):
-                    n = min(rows_per_strip, row.height - y0)
-                    lo, hi = max(0, y0 - 1), min(row.height, y0 + n + 1)
-                    out.append([row.path, row.height, row.width, row.channels, y0, n, y0 - lo, a[lo:hi].tobytes()])
-            if out:
-                yield pd.DataFrame(out, columns=STRIP_SCHEMA.fieldNames())
-
-    return images.select("path", "height", "width", "channels", data_col).mapInPandas(cut, STRIP_SCHEMA)
-
-
-def filter_strips(strips: DataFrame, weights) -> DataFrame:
-    """Clamped float32 3x3 filter of every band: the same pixels as filtering the whole
-    image, border rows and columns 0."""
-    w = [float(v) for v in weights]
-    return map_strips(strips, lambda plane: px.clamp(px.filter_sum(plane, w)))
-
-
-def map_strips(strips: DataFrame, interior) -> DataFrame:
-    """Apply ``interior(plane) -> values of its inner pixels`` to every channel of every band
-    (halo rows used, then dropped); the image's border rows and columns are 0."""
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                h, wd, c = row.height, row.width, row.channels
-                ext = np.frombuffer(row.data, dtype=np.uint8).reshape(-1, wd, c)
-                lo = row.y0 - row.halo_top
-                band = np.zeros((row.n_rows, wd, c), dtype=np.uint8)
-                if h >= 3 and wd >= 3 and ext.shape[0] >= 3:
-                    for k in range(c):
-                        inner = interior(ext[:, :, k])
-                        for y in range(row.y0, row.y0 + row.n_rows):
-                            if 1 <= y <= h - 2:
-                                band[y - row.y0, 1:-1, k] = inner[y - lo - 1]
-                out.append([row.path, h, wd, c, row.y0, row.n_rows, 0, band.tobytes()])
-            if out:
-                yield pd.DataFrame(out, columns=STRIP_SCHEMA.fieldNames())
-
-    return strips.mapInPandas(run, STRIP_SCHEMA)
-
-
-def assemble_strips(strips: DataFrame) -> DataFrame:
-    """Join the halo-free bands of each image in ``y0`` order: ``path, height, width,
-    channels, data``."""
-    return strips.groupBy("path", "height", "width", "channels").agg(
-        F.sort_array(F.collect_list(F.struct("y0", "data"))).alias("__parts")
-    ).select(
-        "path",
-        "height",
-        "width",
-        "channels",
-        F.reduce(
-            F.transform("__parts", lambda s: s["data"]), F.lit(b"").cast("binary"), lambda acc, x: F.concat(acc, x)
-        ).alias("data"),
-    )
-
-
-def filtered_images_banded(images: DataFrame, weights, max_image_bytes: int, rows_per_strip: int) -> DataFrame:
-    """:func:`filtered_images`, but images larger than ``max_image_bytes`` are filtered as
-    bands spread over many tasks, so one huge image is not one task's work."""
-    size = F.length("data")
-    small = filtered_images(images.where(size <= max_image_bytes), weights)
-    strips = _spread_strips(images.where(size > max_image_bytes), rows_per_strip)
-    return small.unionByName(assemble_strips(filter_strips(strips, weights)))
-
-
-def _spread_strips(images: DataFrame, rows_per_strip: int) -> DataFrame:
-    n = int(images.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return to_strips(images, rows_per_strip).repartition(n, "path", "y0")
-
-
-def edge_images(gray: DataFrame, across, down, max_image_bytes: int, rows_per_strip: int) -> DataFrame:
-    """``path, height, width, edges``: the size of the slope at every pixel of gray images
-    (path, height, width, gray), from two 3x3 kernels. Images larger than
-    ``max_image_bytes`` are traced as bands spread over many tasks."""
+def edge_images(images: DataFrame, across, down) -> DataFrame:
+    """``path, height, width, edges``: the size of the slope at every pixel of the gray images,
+    from two 3x3 kernels."""
     a, b = ([float(v) for v in weights] for weights in (across, down))
-    images = gray.select("path", "height", "width", F.lit(1).alias("channels"), F.col("gray").alias("data"))
-    size = F.length("data")
-    small = map_images(
-        images.where(size <= max_image_bytes), lambda p: px.edge_plane(p[:, :, 0], a, b), "edges", keep_channels=False
-    )
-    strips = _spread_strips(images.where(size > max_image_bytes), rows_per_strip)
-    banded = assemble_strips(map_strips(strips, lambda plane: px.slope_size(plane, a, b)))
-    return small.unionByName(banded.select("path", "height", "width", F.col("data").alias("edges")))
+    return map_images(images, lambda p: px.edge_plane(px.gray_truncating(p), a, b), "edges", keep_channels=False)

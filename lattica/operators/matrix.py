@@ -144,22 +144,6 @@ def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: i
     return partials.groupBy(*keys, "i", "j").agg(_exact_total().alias("v"))
 
 
-def subtract(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Element-wise A − B on ``cells``; a cell missing on one side counts as 0."""
-    keys = list(keys)
-    return a.select(*keys, "i", "j", F.col("v").alias("__a")).join(
-        b.select(*keys, "i", "j", F.col("v").alias("__b")), [*keys, "i", "j"], "full"
-    ).select(*keys, "i", "j", (F.coalesce("__a", F.lit(0)) - F.coalesce("__b", F.lit(0))).alias("v"))
-
-
-def hadamard(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Element-wise A ∘ B on ``cells``; only cells present on both sides can be non-zero."""
-    keys = list(keys)
-    return a.select(*keys, "i", "j", F.col("v").alias("__a")).join(
-        b.select(*keys, "i", "j", F.col("v").alias("__b")), [*keys, "i", "j"]
-    ).select(*keys, "i", "j", (F.col("__a") * F.col("__b")).alias("v"))
-
-
 def fetch_rows(cells: DataFrame, shapes: DataFrame, first: int, last: int, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows ``first..last`` (inclusive) of each matrix, and the matrices that cannot serve them.
 

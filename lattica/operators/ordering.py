@@ -88,11 +88,6 @@ def sort_sequences(values: DataFrame, keys: Sequence[str], payload_pos: str = "s
     return group_rank(renamed, keys, ["value", payload_pos], "pos")
 
 
-def stable_sort_all(values: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One global order over every row by ``order``; ``pos`` is the dense 0-based rank."""
-    return global_rank(values, list(order), "pos")
-
-
 DIGIT_BITS = 10
 
 

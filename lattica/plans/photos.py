@@ -33,12 +33,16 @@ def _kernels(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "filter_kernels")
 
 
-# Images above this size are filtered as bands of BAND_ROWS rows spread over many tasks.
-MAX_WHOLE_IMAGE_BYTES = 32 * 1024 * 1024
-BAND_ROWS = 256
 HOUR_MICROS = 3_600_000_000
 
 
+def _clean_and_quarantine(photos: DataFrame, out: str) -> DataFrame:
+    """The clean images of ``photos``; paths without one are written to ``out``/quarantine."""
+    keys = ph.delivery_keys(photos)
+    ph.quarantine(photos, keys).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return ph.clean_images(photos, keys)
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -48,10 +52,8 @@ def photo_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = None
     """Validate deliveries, keep the first valid one per path as RGB, quarantine the rest.
 
     Writes ``clean`` and ``quarantine`` tables under ``out_dir`` and returns ``clean``."""
-    photos = _photos(spark, table_dir)
     out = out_dir or new_run_dir(spark, "photo_ingest")
-    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return _write_and_read(ph.clean_images(photos), f"{out}/clean")
+    return _write_and_read(_clean_and_quarantine(_photos(spark, table_dir), out), f"{out}/clean")
 
 
 def photo_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -107,19 +109,15 @@ def filter_3x3_padded(spark: SparkSession, table_dir: str) -> DataFrame:
 def photo_gray_job(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """8-bit gray image of every clean photo, written as a table keyed by path."""
     out = out_dir or new_run_dir(spark, "photo_gray_job")
-    photos = _photos(spark, table_dir)
-    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean = ph.clean_images(photos).withColumnRenamed("data_rgb", "data")
+    clean = _clean_and_quarantine(_photos(spark, table_dir), out).withColumnRenamed("data_rgb", "data")
     return _write_and_read(im.gray_images(clean), f"{out}/gray")
 
 
 def photo_blur_job(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Box blur of every channel of every clean photo, written as a table keyed by path."""
     out = out_dir or new_run_dir(spark, "photo_blur_job")
-    photos = _photos(spark, table_dir)
-    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean = ph.clean_images(photos).withColumnRenamed("data_rgb", "data")
-    blurred = im.filtered_images_banded(clean, im.BOX_WEIGHTS, MAX_WHOLE_IMAGE_BYTES, BAND_ROWS)
+    clean = _clean_and_quarantine(_photos(spark, table_dir), out).withColumnRenamed("data_rgb", "data")
+    blurred = im.filtered_images(clean, im.BOX_WEIGHTS)
     return _write_and_read(blurred, f"{out}/blurred")
 
 
@@ -131,9 +129,7 @@ def mosaic_blur_job(
     The picture is all clean colour photos, one below the other in path order. Photos that
     meet are blurred across their seam."""
     out = out_dir or new_run_dir(spark, "mosaic_blur_job")
-    photos = _photos(spark, table_dir)
-    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    colour = ph.clean_images(photos).where("channels = 3").withColumnRenamed("data_rgb", "data")
+    colour = _clean_and_quarantine(_photos(spark, table_dir), out).where("channels = 3").withColumnRenamed("data_rgb", "data")
     return _write_and_read(mosaic.blur_stack(colour, im.BOX_WEIGHTS, band_rows), f"{out}/rows")
 
 
@@ -141,10 +137,8 @@ def photo_filter_job(spark: SparkSession, table_dir: str, kernel: str = "sobel_x
     """One named stored kernel applied to every channel of every clean photo."""
     kernel_id, weights = resolve_kernel(_kernels(spark, table_dir), kernel)
     out = out_dir or new_run_dir(spark, "photo_filter_job")
-    photos = _photos(spark, table_dir)
-    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean = ph.clean_images(photos).withColumnRenamed("data_rgb", "data")
-    filtered = im.filtered_images_banded(clean, weights, MAX_WHOLE_IMAGE_BYTES, BAND_ROWS).select(
+    clean = _clean_and_quarantine(_photos(spark, table_dir), out).withColumnRenamed("data_rgb", "data")
+    filtered = im.filtered_images(clean, weights).select(
         "path", F.lit(kernel_id).cast("long").alias("kernel_id"), "height", "width", "channels", "data"
     )
     return _write_and_read(filtered, f"{out}/filtered")
@@ -155,16 +149,13 @@ def photo_edges_job(
     table_dir: str,
     across: str = "sobel_x",
     down: str = "sobel_y",
-    max_image_bytes: int = MAX_WHOLE_IMAGE_BYTES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Edges of every clean photo's gray image, from the slopes of two named kernels together."""
     (_, a), (_, b) = (resolve_kernel(_kernels(spark, table_dir), name) for name in (across, down))
     out = out_dir or new_run_dir(spark, "photo_edges_job")
-    photos = _photos(spark, table_dir)
-    ph.quarantine(photos).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    gray = im.gray_images(ph.clean_images(photos).withColumnRenamed("data_rgb", "data"))
-    return _write_and_read(im.edge_images(gray, a, b, max_image_bytes, BAND_ROWS), f"{out}/edges")
+    clean = _clean_and_quarantine(_photos(spark, table_dir), out).withColumnRenamed("data_rgb", "data")
+    return _write_and_read(im.edge_images(clean, a, b), f"{out}/edges")
 
 
 def camera_report(spark: SparkSession, table_dir: str) -> DataFrame:

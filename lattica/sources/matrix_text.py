@@ -96,15 +96,6 @@ def version_cells(matrix_lines: DataFrame, versions: DataFrame, tokenized: DataF
     )
 
 
-def current_cells(
-    matrix_lines: DataFrame, versions: DataFrame | None = None, tokenized: DataFrame | None = None
-) -> DataFrame:
-    """The cell store: cells of the current version of every path whose current version is
-    valid, zeros included. Columns ``path, modified_at, i, j, v, rows, cols``."""
-    versions = versions if versions is not None else file_versions(matrix_lines, tokenized)
-    return version_cells(matrix_lines, versions.where("is_current"), tokenized)
-
-
 class ParsedMatrices:
     """One parse of a ``matrix_lines`` table: versions and the current cell store.
 
@@ -121,11 +112,6 @@ class ParsedMatrices:
         return version_cells(self.lines, chosen, self.tokenized)
 
 
-def current_shapes(versions: DataFrame) -> DataFrame:
-    """``path, rows, cols, status`` of each path's current version."""
-    return versions.where("is_current").select("path", "modified_at", "rows", "cols", "status")
-
-
 def matrix_text_lines(cells: DataFrame) -> DataFrame:
     """``path, line_no, text``: line 0 is ``rows cols``, line r+1 holds row r, each value
     followed by one space. Needs ``rows`` and ``cols`` beside each cell."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from lattica.context import reliable_checkpoint
 from lattica.functions.pixels import bgr_to_rgb, gray_truncating, planes
 
 # Channel count of each mode value of a decoded image.
@@ -54,13 +55,21 @@ def with_validity(photos: DataFrame) -> DataFrame:
     return photos.withColumn("reason", invalid_reason())
 
 
-def chosen_deliveries(photos: DataFrame) -> DataFrame:
+def delivery_keys(photos: DataFrame) -> DataFrame:
+    """Every delivery's keys and why it is unusable, stored without its samples.
+
+    Jobs that need both the clean photos and the quarantine check the samples once this way."""
+    return reliable_checkpoint(with_validity(photos).select("path", "photo_id", "received_at", "reason"))
+
+
+def chosen_deliveries(photos: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The kept valid delivery of every path (all columns of ``photos``).
 
-    Winners are found on keys only; image bytes move once, in the semi-join on the unique
-    ``photo_id`` (a broadcast when the winner list is small)."""
+    Winners are found on keys only, on those of :func:`delivery_keys` if given; image bytes
+    move once, in the semi-join on the unique ``photo_id`` (a broadcast when the winner list
+    is small)."""
     valid = with_validity(photos).where(F.col("reason").isNull())
-    winners = valid.groupBy("path").agg(
+    winners = (valid if keys is None else keys.where(F.col("reason").isNull())).groupBy("path").agg(
         F.min(F.struct("received_at", "photo_id")).alias("__w")
     ).select(F.col("__w.photo_id").alias("photo_id"))
     return valid.drop("reason").join(winners, "photo_id", "left_semi")
@@ -85,18 +94,15 @@ def rgb_images(chosen: DataFrame) -> DataFrame:
     ).mapInPandas(_to_rgb, CLEAN_SCHEMA)
 
 
-def clean_images(photos: DataFrame) -> DataFrame:
+def clean_images(photos: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per usable path: samples reordered to R, G, B (alpha dropped) or one gray
     plane, with ``channels`` 3 or 1."""
-    chosen = chosen_deliveries(photos).select(
-        "path", "photo_id", "received_at", "captured_at", "height", "width", "n_channels", "data"
-    )
-    return chosen.mapInPandas(_to_rgb, CLEAN_SCHEMA)
+    return rgb_images(chosen_deliveries(photos, keys))
 
 
-def quarantine(photos: DataFrame) -> DataFrame:
+def quarantine(photos: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Paths with no valid delivery: delivery count, first arrival and the first row's reason."""
-    checked = with_validity(photos)
+    checked = with_validity(photos) if keys is None else keys
     return checked.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min("received_at").alias("first_received_at"),

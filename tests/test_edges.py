@@ -25,10 +25,9 @@ def _edges(gray, height, width):
     return bytes(out)
 
 
-@pytest.mark.parametrize("whole", [1 << 25, 50])
-def test_job_matches_loops(spark, table_dir, whole):
+def test_job_matches_loops(spark, table_dir):
     gray = {r["path"]: r for r in photos.photo_gray_job(spark, table_dir).collect()}
-    rows = photos.photo_edges_job(spark, table_dir, max_image_bytes=whole).collect()
+    rows = photos.photo_edges_job(spark, table_dir).collect()
     assert sorted(r["path"] for r in rows) == sorted(gray)
     for r in rows:
         source = gray[r["path"]]

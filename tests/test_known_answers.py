@@ -272,14 +272,17 @@ def test_generators_are_seeded_and_partition_independent(spark):
 
 
 @pytest.mark.parametrize("rows", [1, 2, 5, 64])
-def test_banded_filter_equals_whole_image(spark, rows):
+def test_banded_filter_equals_whole_image(monkeypatch, rows):
+    monkeypatch.setattr(px, "BAND_ROWS", rows)
     rng = np.random.default_rng(7)
-    imgs = [(f"p{k}", h, w, c, rng.integers(0, 256, h * w * c, dtype=np.uint8).tobytes())
-            for k, (h, w, c) in enumerate([(1, 5, 3), (2, 9, 1), (3, 3, 3), (17, 11, 3), (40, 6, 1)])]
-    df = spark.createDataFrame(imgs, "path STRING, height INT, width INT, channels INT, data BINARY")
-    whole = {r["path"]: bytes(r["data"]) for r in im.filtered_images(df, im.BOX_WEIGHTS).collect()}
-    banded = {r["path"]: bytes(r["data"]) for r in im.filtered_images_banded(df, im.BOX_WEIGHTS, 0, rows).collect()}
-    assert banded == whole
+    for h, w, c in [(1, 5, 3), (2, 9, 1), (3, 3, 3), (17, 11, 3), (40, 6, 1), (5, 2, 3)]:
+        image = rng.integers(0, 256, (h, w, c), dtype=np.uint8)
+        found = px.filter_image(image, im.BOX_WEIGHTS)
+        for k in range(c):
+            whole = np.zeros((h, w), dtype=np.int32)
+            if h >= 3 and w >= 3:
+                whole = px.with_black_border(px.clamp(px.filter_sum(image[:, :, k], im.BOX_WEIGHTS)), h, w)
+            np.testing.assert_array_equal(found[:, :, k], whole)
 
 
 @pytest.mark.parametrize("tile", [1, 3, 64])
