@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattica.context import new_run_dir
-from lattica.llm.text import SPACES, read_table, stored, whole_text
+from lattica.llm.text import SPACES, read_table, stored, whole_text, with_own_columns
 
 WINDOW_LINES = 3
 PASSAGE_CHARS = 100
@@ -149,9 +149,12 @@ def deduplicated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents without repeated passages; those left without any text go."""
-    cleaned = drop_repeated_lines(docs)
-    emptied = (F.col("n_removed_lines") > 0) & (F.btrim("text", F.lit(SPACES)) == "")
-    kept = cleaned.where(~F.coalesce(emptied, F.lit(False)))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        emptied = (F.col("n_removed_lines") > 0) & (F.btrim("text", F.lit(SPACES)) == "")
+        kept = drop_repeated_lines(rows).where(~F.coalesce(emptied, F.lit(False)))
+        if "n_chars" in rows.columns:
+            kept = kept.withColumn("n_chars", F.length("text").cast(rows.schema["n_chars"].dataType))
+        return kept
+
+    return with_own_columns(docs, clean, ["n_removed_lines"])

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattica.context import freed_shuffles, new_run_dir, reliable_checkpoint
-from lattica.llm.text import let, read_table
+from lattica.llm.text import let, read_table, with_own_columns
 
 BAND_GROWTH = 1.3
 SPARE_SEGMENTS = 0.15
@@ -506,5 +506,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str)
     key = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
     groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
     others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
-    kept = docs.select("*", key.alias("key")).join(others, "key", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept = rows.select("*", key.alias("key")).join(others, "key", "left_anti").select(*rows.columns)
+        return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))
+
+    return with_own_columns(docs, keep, ["key"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lattica.llm.text import read_table, whole_text
+from lattica.llm.text import read_table, whole_text, with_own_columns
 
 WIDTH, STRIDE = 8, 4  # bytes a filter sees, and how far it moves
 BLOCK = 256  # bytes; a chunk is two neighbouring blocks
@@ -210,4 +210,4 @@ def document_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The documents that the network does not reject, with all their columns."""
     net = train(docs, read_table(spark, table_dir, "labels"))
-    return score(docs, net).where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
+    return with_own_columns(docs, lambda rows: score(rows, net).where(F.col("score") >= KEEP_SCORE), ["score"])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lattica.context import reliable_checkpoint
-from lattica.llm.text import read_table, whole_text
+from lattica.llm.text import read_table, whole_text, with_own_columns
 
 OTHER = "*"
 # Target shares of tokens. OTHER stands for every value that is not named, also for null.
@@ -115,6 +115,12 @@ def own_targets(shares: Mapping[str, float], tokens: Mapping[str, float]) -> dic
     return {**shares, OTHER: 0.0, **split}
 
 
+def added_columns(targets: Mapping[str, Mapping[str, float]]) -> list[str]:
+    """What :func:`mix` adds; it replaces columns of these names."""
+    shares = [f"{axis}_{kind}" for axis in targets for kind in ("target", "reached")]
+    return ["n_tokens", "topic", "probability", "kept", "weight", "copies", *shares]
+
+
 def mix(df: DataFrame, targets: Mapping[str, Mapping[str, float]] = TARGETS, seed: int = SEED) -> DataFrame:
     """Add ``n_tokens``, ``topic``, ``probability``, ``kept``, ``weight``, ``copies`` and shares.
 
@@ -127,8 +133,7 @@ def mix(df: DataFrame, targets: Mapping[str, Mapping[str, float]] = TARGETS, see
     """
     text = whole_text("text")
     axes = list(targets)
-    report = [f"{a}_{kind}" for a in axes for kind in ("target", "reached")]
-    added = ("n_tokens", "topic", "probability", "kept", "weight", "copies", *report)
+    added = added_columns(targets)
     rows = df.select(
         *[c for c in df.columns if c not in added],
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens"),
@@ -169,7 +174,9 @@ def mix(df: DataFrame, targets: Mapping[str, Mapping[str, float]] = TARGETS, see
         reached = taken.sum(axis=tuple(j for j in range(len(axes)) if j != i)) / max(taken.sum(), 1e-300)
         shown.append(looked_up(named[axis], cell(axis)).alias(f"{axis}_target"))
         shown.append(looked_up(dict(zip(places[axis], reached.tolist())), cell(axis)).alias(f"{axis}_reached"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**32)) / float(2**32)
+    # Documents without an id are told apart by their texts.
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", unnamed), F.lit(2**32)) / float(2**32)
     weighed = rows.select("*", looked_up(weights, F.concat_ws("\t", *[cell(a) for a in axes])).alias("weight"), *shown)
     copies = F.floor("weight") + (draw < F.col("weight") - F.floor("weight")).cast("long")
     return (
@@ -189,5 +196,8 @@ def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def sample_mix(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it."""
-    mixed = mix(docs).where("kept")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*docs.columns)
+
+    def repeat(rows: DataFrame) -> DataFrame:
+        return mix(rows).where("kept").select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+
+    return with_own_columns(docs, repeat, [*added_columns(TARGETS), "copy"])

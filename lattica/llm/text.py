@@ -6,6 +6,8 @@ expressions run inside the JVM. A null text counts as empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_own_columns(df: DataFrame, step: Callable[[DataFrame], DataFrame], added: Collection[str]) -> DataFrame:
+    """The rows of ``step(df)`` with just the columns of ``df``.
+
+    ``added`` names what the step adds; a column that ``df`` has under such a name is kept."""
+    aside = df.toDF(*[f"__own_{c}" if c in added else c for c in df.columns])
+    return step(aside).select(*aside.columns).toDF(*df.columns)
+
+
 def whole_text(col: str | Column) -> Column:
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
 
