@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _EXACT_FLOAT = 2**53
+OUT_SIDE, DEPTH = 512, 4096  # output cells a side, and inner positions, multiplied at once
 
 
 class ShapeError(ValueError):
@@ -60,23 +62,30 @@ def to_tiles(cells: DataFrame, keys: Sequence[str], tile: int) -> DataFrame:
     )
 
 
-def _dense(ti, tj, tv, tile: int) -> np.ndarray:
-    m = np.zeros((tile, tile), dtype=np.int64)
-    m[np.asarray(ti, dtype=np.int64), np.asarray(tj, dtype=np.int64)] = np.asarray(tv, dtype=np.int64)
+def _dense(table: pa.Table, tile: int, rows: str, cols: str, row0: int, col0: int) -> np.ndarray:
+    """The tiles of ``table`` as one matrix, whose corner is at tile ``row0``, ``col0``."""
+    counts = pc.list_value_length(table.column("ti")).to_numpy()
+    inside = {c: pc.list_flatten(table.column(c)).to_numpy() for c in ("ti", "tj", "tv")}
+    i = np.repeat((table.column(rows).to_numpy() - row0) * tile, counts) + inside["ti"]
+    j = np.repeat((table.column(cols).to_numpy() - col0) * tile, counts) + inside["tj"]
+    m = np.zeros((i.max() + 1, j.max() + 1), dtype=np.int64)
+    m[i, j] = inside["tv"]
     return m
 
 
 def _exact_product(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The exact product as ``v + over * 2**64``, both 64-bit.
 
-    Float64 BLAS where the bound proves it exact, else Python integers.
+    Float64 BLAS on slices that a bound proves exact, else Python integers.
     """
     # As Python integers: the absolute value of -2^63 does not fit in 64 bits.
     amax = max(int(a.max(initial=0)), -int(a.min(initial=0)))
     bmax = max(int(b.max(initial=0)), -int(b.min(initial=0)))
-    bound = a.shape[1] * amax * bmax
-    if bound < _EXACT_FLOAT:
-        v = (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+    depth, term = a.shape[1], max(amax * bmax, 1)
+    if term < _EXACT_FLOAT and depth * term < 2**63:
+        step = (_EXACT_FLOAT - 1) // term
+        x, y = a.astype(np.float64), b.astype(np.float64)
+        v = sum((x[:, k : k + step] @ y[k : k + step]).astype(np.int64) for k in range(0, depth, step))
         return v, np.zeros_like(v)
     exact = a.astype(object) @ b.astype(object)
     over = (exact + 2**63) // 2**64
@@ -93,54 +102,53 @@ def _exact_total() -> Column:
 
 
 def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), tile: int = 64) -> DataFrame:
-    """The product of :func:`matmul` computed on ``tile``-square blocks.
-
-    Blocks of A and B meet on the inner block index; each pair is multiplied exactly in
-    NumPy inside the task that holds it, and partial blocks are summed per output cell by a
-    Spark aggregation. A cell that does not fit in 64 bits fails the job; partial sums may
-    be larger. Any tile size from 1 up gives the same cells.
+    """The product of :func:`matmul`, laid out by blocks of the output.
+
+    Cells travel packed in ``tile``-square blocks. One task call gets all that a block of
+    ``OUT_SIDE`` by ``OUT_SIDE`` output cells needs of up to ``DEPTH`` inner positions, and
+    multiplies it exactly in NumPy. So partial results are summed before they are shuffled, a tall
+    matrix spreads over all tasks, and no call's size depends on the shapes. A cell that does
+    not fit in 64 bits fails the job; partial sums may be larger. Any tile size from 1 up gives
+    the same cells.
     """
     if tile < 1:
         raise ValueError("tile size must be at least 1")
     keys = list(keys)
-    at = to_tiles(a, keys, tile).select(
-        *keys, "bi", F.col("bj").alias("bk"), F.col("ti").alias("ai"), F.col("tj").alias("ak"), F.col("tv").alias("av")
-    )
-    bt = to_tiles(b, keys, tile).select(
-        *keys, F.col("bi").alias("bk"), "bj", F.col("ti").alias("bki"), F.col("tj").alias("bjj"), F.col("tv").alias("bv")
-    )
-    pairs = at.join(bt, [*keys, "bk"])
-    key_fields = [f for f in pairs.schema.fields if f.name in keys]
-    out_schema = StructType(
-        key_fields + [StructField("i", LongType()), StructField("j", LongType()), StructField("v", LongType()), StructField("over", LongType())]
-    )
-
-    def multiply(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                r = row._asdict()
-                prod, over = _exact_product(
-                    _dense(r["ai"], r["ak"], r["av"], tile), _dense(r["bki"], r["bjj"], r["bv"], tile)
-                )
-                rows_used = int(np.max(r["ai"])) + 1 if len(r["ai"]) else 0
-                cols_used = int(np.max(r["bjj"])) + 1 if len(r["bjj"]) else 0
-                ii, jj = np.meshgrid(np.arange(rows_used), np.arange(cols_used), indexing="ij")
-                part = pd.DataFrame(
-                    {
-                        "i": (ii.ravel() + r["bi"] * tile).astype(np.int64),
-                        "j": (jj.ravel() + r["bj"] * tile).astype(np.int64),
-                        "v": prod[:rows_used, :cols_used].ravel(),
-                        "over": over[:rows_used, :cols_used].ravel(),
-                    }
-                )
-                for k in keys:
-                    part.insert(0, k, r[k])
-                out.append(part)
-            if out:
-                yield pd.concat(out, ignore_index=True)[[f.name for f in out_schema.fields]]
-
-    partials = pairs.mapInPandas(multiply, out_schema)
+    side, depth = max(1, OUT_SIDE // tile), max(1, DEPTH // tile)
+
+    def group(at: Column, size: int) -> Column:
+        return F.floor(at / size)
+
+    def panels(cells: DataFrame, inner: str, outer: str, name: str) -> DataFrame:
+        return cells.select(*keys, group(F.col(inner), depth * tile).alias("gk"), group(F.col(outer), side * tile).alias(name)).distinct()
+
+    cell = [*keys, "gi", "gj", "gk"]
+
+    def dealt(cells: DataFrame, inner: str, outer: str, own: str, others: DataFrame) -> DataFrame:
+        tiles = to_tiles(cells, keys, tile).withColumn("gk", group(F.col(inner), depth)).withColumn(own, group(F.col(outer), side))
+        # Aliased, because both sides may come from one matrix.
+        return tiles.join(others, [*keys, "gk"]).select(*(F.col(c).alias(c) for c in (*cell, "bi", "bj", "ti", "tj", "tv")))
+
+    left = dealt(a, "bj", "bi", "gi", panels(b, "i", "j", "gj"))
+    right = dealt(b, "bi", "bj", "gj", panels(a, "j", "i", "gi"))
+    key_fields = [f for f in left.schema.fields if f.name in keys]
+    out_schema = StructType([*key_fields, *(StructField(c, LongType()) for c in ("i", "j", "v", "over"))])
+
+    def multiply(key: tuple, of_a: pa.Table, of_b: pa.Table) -> pa.Table:
+        names = out_schema.fieldNames()
+        if not (of_a.num_rows and of_b.num_rows):
+            kinds = [k.type for k in key[: len(keys)]] + [pa.int64()] * 4
+            return pa.table([pa.array([], t) for t in kinds], names)
+        gi, gj, gk = (k.as_py() for k in key[len(keys) :])
+        x = _dense(of_a, tile, "bi", "bj", gi * side, gk * depth)
+        y = _dense(of_b, tile, "bi", "bj", gk * depth, gj * side)
+        shared = min(x.shape[1], y.shape[0])
+        v, over = _exact_product(x[:, :shared], y[:shared])
+        i, j = np.indices(v.shape)
+        values = (i + gi * side * tile, j + gj * side * tile, v, over)
+        return pa.table([*(pa.repeat(k, v.size) for k in key[: len(keys)]), *(pa.array(c.ravel()) for c in values)], names)
+
+    partials = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(multiply, out_schema)
     return partials.groupBy(*keys, "i", "j").agg(_exact_total().alias("v"))
 
 
