@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lattica.context import new_run_dir
-from lattica.sources.matrix_text import file_versions, version_cells
+from lattica.sources.matrix_text import ParsedMatrices
 from lattica.sources.tables import SCHEMAS, read_stream, stream_source_path
 from lattica.streaming import store
 
@@ -76,10 +76,10 @@ def _judge(spark: SparkSession, out_dir: str, batch_id: int, ended: bool) -> Non
     complete = lines.drop(store.BATCH_COL).where(F.col("modified_at") >= F.timestamp_micros(F.lit(first).cast("long")))
     if not ended:
         complete = complete.where(F.col("modified_at") < F.timestamp_micros(F.lit(newest).cast("long")))
-    versions = file_versions(complete).where("is_current")
+    parsed = ParsedMatrices(complete)
+    versions = parsed.versions.where("is_current")
     store.write_batch(versions.select(*MANIFEST_SCHEMA.fieldNames()), f"{out_dir}/manifest", batch_id)
-    cells = version_cells(complete, versions)
-    store.write_batch(cells.select(*CELL_SCHEMA.fieldNames()), f"{out_dir}/cells", batch_id)
+    store.write_batch(parsed.cells().select(*CELL_SCHEMA.fieldNames()), f"{out_dir}/cells", batch_id)
 
 
 def _latest_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
