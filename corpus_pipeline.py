@@ -21,7 +21,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token counts and digests of the documents that all stages keep."""
+    """The token ids, counts and digests of the documents that all stages keep."""
     folder = new_run_dir(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):

@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from lattica.llm.text import read_table, whole_text
 
@@ -148,24 +149,25 @@ def load(tokenizer_file: str) -> BytePairs:
 
 
 def encode_documents(df: DataFrame, tokenizer_file: str, text: str = "text", group_chars: int = 500_000) -> DataFrame:
-    """Replace the text by ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+    """Replace the text by its ``token_ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
     A null or empty text has no tokens. Columns named like a result are replaced by it, and
     all others are kept. Texts are encoded in groups of about ``group_chars`` characters.
     """
-    results = ("n_tokens", "ids_sha256", "decoded_sha256")
+    results = ("n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
     rest = [c for c in df.columns if c not in (text, *results)]
     rows = df.select(*rest, whole_text(text).alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load(tokenizer_file)
         for batch in batches:
-            texts, found, group, size = batch.column(len(rest)), [], [], 0
+            texts, found, encoded, group, size = batch.column(len(rest)), [], [], [], 0
             for i in range(len(texts)):
                 group.append(texts[i].as_py())
                 size += len(group[-1])
                 if size >= group_chars or i == len(texts) - 1:
                     for ids in pairs.encode(group):
+                        encoded.append(ids)
                         found.append(
                             (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                              hashlib.sha256(pairs.decode(ids).encode()).hexdigest())
@@ -173,20 +175,22 @@ def encode_documents(df: DataFrame, tokenizer_file: str, text: str = "text", gro
                     group, size = [], 0
             columns = list(zip(*found)) or [(), (), ()]
             kinds = (pa.int64(), pa.string(), pa.string())
+            ends = pa.array(np.cumsum([0, *columns[0]]), pa.int32())
+            token_ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(rest)], *(pa.array(c, k) for c, k in zip(columns, kinds))], [*rest, *results]
+                [*batch.columns[: len(rest)], *(pa.array(c, k) for c, k in zip(columns, kinds)), token_ids], [*rest, *results]
             )
 
     schema = rows.select(*rest).schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema.add("token_ids", ArrayType(IntegerType())))
 
 
 def encoded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encode_documents(read_table(spark, table_dir, "documents").select("doc_id", "text"), tokenizer)
+    return encode_documents(read_table(spark, table_dir, "documents").select("doc_id", "text"), tokenizer).drop("token_ids")
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """The documents with token counts and digests in place of their texts."""
+    """The documents with token ids, their count and digests in place of their texts."""
     return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 
 # Names that the stages use for columns of their own.
@@ -23,3 +26,6 @@ def test_pipeline_encodes_only_documents_of_the_table(spark, small_dir):
     ids = {r["doc_id"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id").collect()}
     found = corpus_pipeline.run(spark, small_dir).collect()
     assert found and {r["doc_id"] for r in found} <= ids and all(r["n_tokens"] >= 0 for r in found)
+    # The ids themselves are there to train on, and belong to the digests beside them.
+    assert all(len(r["token_ids"]) == r["n_tokens"] for r in found) and any(r["token_ids"] for r in found)
+    assert all(hashlib.sha256(np.array(r["token_ids"], "<u4").tobytes()).hexdigest() == r["ids_sha256"] for r in found)
