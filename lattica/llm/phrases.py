@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import pyarrow as pa
@@ -26,13 +26,15 @@ from lattica.context import freed_shuffles, new_run_dir
 from lattica.llm.text import read_table
 
 COUNTED_BYTES = 4 << 20
+# Texts that a task gathers before it counts them, language by language.
+GATHERED_BYTES = 12 << 20
 # A-Z to a-z, white space to a space, and everything that ends a piece to a newline.
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 CLEANED = bytes.maketrans(UPPER + b"\t" + b".,;:!?\x0b\x0c\r", LOWER + b" " + b"\n" * 9)
 WORD_OR_END = re.compile(rb"([^ \n]+)|\n")
 
 
-def text_blocks(texts: Iterator[bytes], size: int = COUNTED_BYTES) -> Iterator[bytes]:
+def text_blocks(texts: Iterable[bytes], size: int = COUNTED_BYTES) -> Iterator[bytes]:
     """The cleaned texts joined to blocks of about ``size`` bytes that end where a piece ends."""
     block, length = [], 0
     for text in texts:
@@ -68,17 +70,27 @@ def edge_lists(df: DataFrame, longest: int) -> DataFrame:
     isn't 1. A node's words and a row's overhead are then shuffled once for all its edges.
     """
 
+    def counted(texts_of: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in texts_of.items():
+            for block in text_blocks(texts):
+                nexts = defaultdict(list)
+                for (node, word), n in count_edges(block, longest).items():
+                    nexts[node].append(word if n == 1 else b"%s\n%d" % (word, n))
+                words = [pa.array(x, pa.binary()).cast(pa.string()) for x in (nexts, map(b" ".join, nexts.values()))]
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(nexts)), *words], ["lang", "node", "nexts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Small batches are gathered first: the more text is counted at once, the fewer rows repeat a node.
+        texts_of, size = defaultdict(list), 0
         for batch in batches:
-            langs = batch.column(0).to_pylist()
-            for lang in set(langs):
-                texts = (t.as_py() for t, x in zip(batch.column(1), langs) if x == lang and t.is_valid)
-                for block in text_blocks(texts):
-                    nexts = defaultdict(list)
-                    for (node, word), n in count_edges(block, longest).items():
-                        nexts[node].append(word if n == 1 else b"%s\n%d" % (word, n))
-                    words = [pa.array(x, pa.binary()).cast(pa.string()) for x in (nexts, map(b" ".join, nexts.values()))]
-                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(nexts)), *words], ["lang", "node", "nexts"])
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if text:
+                    texts_of[lang].append(text)
+                    size += len(text)
+            if size > GATHERED_BYTES:
+                yield from counted(texts_of)
+                texts_of, size = defaultdict(list), 0
+        yield from counted(texts_of)
 
     return df.select("lang", F.col("text").cast("binary")).mapInArrow(run, "lang string, node string, nexts string")
 

@@ -52,3 +52,17 @@ def test_phrases_match_a_plain_version(spark, monkeypatch, longest, counted_byte
     found = phrases.mine_phrases(table, longest, least=4, top=40).collect()
     assert {(r["lang"], r["rank"]): tuple(r)[2:] for r in found} == _plain(_rows(), longest, 4, 40)
     assert phrases.mine_phrases(table.where("false")).count() == 0
+
+
+def test_texts_of_small_batches_are_counted_together(spark):
+    # Made-up texts.
+    rows = [("en" if i % 2 else "de", "one two three four") for i in range(40)]
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "3")
+    try:
+        lists = phrases.edge_lists(spark.createDataFrame(rows, "lang string, text string").coalesce(1), 3).collect()
+    finally:
+        spark.conf.set(batch_rows, before)
+    ends = [("one two", "three\n20"), ("two three", "four\n20"), ("three four", "\n20"), ("four ", "\n20")]
+    assert sorted(map(tuple, lists)) == sorted((lang, *e) for lang in ("de", "en") for e in ends)
