@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lattica.operators import ordering
 from lattica.operators.learn import SoftmaxModel, train
 from lattica.operators.matrix import matmul_blocked
 from lattica.operators.ordering import bucketize, split_points, values_at
@@ -101,3 +102,22 @@ def test_values_at_positions_equal_those_of_a_sort(spark, low, high):
     wanted = [(k, at) for k, vs in lists.items() for at in (0, 1, len(vs) // 2, len(vs) - 1)]
     found = values_at(rows, ["path"], spark.createDataFrame(wanted, "path string, at long")).collect()
     assert sorted(map(tuple, found)) == sorted((k, at, sorted(lists[k])[at]) for k, at in wanted)
+
+
+def test_split_points_take_few_passes_of_bounded_tasks(spark, monkeypatch):
+    """Values on both sides of zero, one of them frequent, a short sequence and one without a name."""
+    lists = {"a": [*range(-600, 600), *[7] * 500], "b": [3, 3], None: [1, 2, 3, 4, 5]}
+    rows = spark.createDataFrame([(k, v) for k, vs in lists.items() for v in vs], "path string, value long")
+    plans, checkpoint = [], ordering.reliable_checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(ordering, "reliable_checkpoint", noted)
+    monkeypatch.setattr(ordering, "TASK_VALUES", 100, raising=False)
+    found = split_points(rows, ["path"], 4).orderBy("p").collect()
+    assert [tuple(r) for r in found] == [("a", p, 425 * p, sorted(lists["a"])[425 * p]) for p in (1, 2, 3)]
+    assert len(plans) == 3
+    both_sides = plans[-1][plans[-1].index("ShuffledHashJoin") :]
+    assert "Sort" not in both_sides and both_sides.count(", 18), ") == 2
