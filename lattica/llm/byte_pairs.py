op9_byte_pairs: look up only new pairs and keep known words

Symptom: op9_byte_pairs took over 1000 seconds of Python CPU for each GB of text.
Evidence: A profile put most of it into words that were encoded again after the memory of known words was emptied, and into searching the rank of every pair anew in each merge round.
Fix: Each round looks up only the pairs that its merges made, a full memory keeps the words in use, and runs of ASCII letters skip the split pattern.
Effect: at 0.6 GB of input CPU 811 -> 600 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 66 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7468 -> 5178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 171 -> 129 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 310 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,9 @@
 """Byte-pair encoding in batched NumPy merge rounds, and its inverse.
 
-The words of a batch lie as symbols in one flat array. Each round looks up the rank of
-every neighbouring pair by binary search over the sorted pair keys and merges, in all words
-at once, the pair of lowest rank. Distinct words are merged once and remembered.
+The words of a batch lie as symbols in one flat array. The rank of every neighbouring pair is
+found by binary search over the sorted pair keys. Each round merges, in all words at once, the
+pair of lowest rank and looks up only the pairs that this made. Distinct words are merged once
+and remembered.
 """
 
 from __future__ import annotations
@@ -62,45 +63,55 @@ class BytePairs:
         self.spaced: dict[str, bytes] = {}
         self.plain: dict[str, bytes] = {}
 
+    def _ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of each pair that starts ``at`` these places and lies within one word."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = (symbols[at] << 32) | symbols[after]
+        place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        found = (self.pair_keys[place] == keys) & (owner[at] == owner[after]) & (at != after)
+        return np.where(found, self.pair_ranks[place], NO_RANK)
+
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, as little-endian 32-bit integers."""
         out = [b""] * len(words)
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        ranks = self._ranks(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
-            keys = (symbols[:-1] << 32) | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            found = (self.pair_keys[at] == keys) & (owner[:-1] == owner[1:])
-            ranks = np.append(np.where(found, self.pair_ranks[at], NO_RANK), NO_RANK)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(starts, len(symbols)))
             best = np.minimum.reduceat(ranks, starts)
             done = best == NO_RANK
-            for s, n in zip(starts[done].tolist(), sizes[done].tolist()):
-                out[owner[s]] = symbols[s : s + n].astype("<u4").tobytes()
-            hits = np.flatnonzero((ranks == np.repeat(best, sizes)) & (ranks != NO_RANK))
+            keep = np.repeat(~done, sizes)
+            ids, ends = symbols[~keep].astype("<u4").tobytes(), np.cumsum(4 * sizes[done])
+            for word, low, high in zip(owner[starts[done]].tolist(), [0, *ends.tolist()], ends.tolist()):
+                out[word] = ids[low:high]
+            hits = np.flatnonzero((ranks == np.repeat(best, sizes)) & keep)
             # Of overlapping hits, as in a run of one letter, every second one merges.
             run = np.flatnonzero(np.append(True, np.diff(hits) != 1)) if len(hits) else hits
             hits = hits[(np.arange(len(hits)) - np.repeat(run, np.diff(np.append(run, len(hits))))) % 2 == 0]
             symbols[hits] = self.merged_ids[ranks[hits]]
-            keep = np.repeat(~done, sizes)
             keep[hits + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            merged = (np.cumsum(keep) - 1)[hits]
+            symbols, owner, ranks = symbols[keep], owner[keep], ranks[keep]
+            changed = np.concatenate([merged, merged[merged > 0] - 1])
+            ranks[changed] = self._ranks(symbols, owner, changed)
         return out
 
-    def _learn(self, chunks: list[tuple[dict[str, bytes], str, str]]) -> None:
-        """Encode chunks (where to keep the ids, under which key, of which text)."""
-        pieces = [[p.encode() for p in PIECES.findall(text)] for _, _, text in chunks]
+    def _learn(self, kept: dict[str, bytes], chunks: list[str], before: str = "") -> None:
+        """Encode chunks, each with what stands ``before`` it, and keep their ids."""
+        # A run of letters is one piece.
+        pieces = [
+            [(before + c).encode()] if c.isascii() and c.isalpha() else [p.encode() for p in PIECES.findall(before + c)]
+            for c in chunks
+        ]
         distinct = list({p for ps in pieces for p in ps})
         ids = dict(zip(distinct, self.merge(distinct)))
-        for (kept, key, _), ps in zip(chunks, pieces):
-            kept[key] = b"".join([ids[p] for p in ps])
+        for c, ps in zip(chunks, pieces):
+            kept[c] = ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers."""
-        if len(self.spaced) + len(self.plain) > CACHED_CHUNKS:
-            self.spaced.clear()
-            self.plain.clear()
         split = []
         for text in texts:
             parts = self.special_split.split(text) if self.special_split else [text]
@@ -120,10 +131,12 @@ class BytePairs:
                 new_spaced.update(x[1][1:])
             elif x and not x[0]:
                 new_plain.update(x[1])
-        self._learn(
-            [(self.spaced, c, " " + c) for c in new_spaced if c not in self.spaced]
-            + [(self.plain, c, c) for c in new_plain if c not in self.plain]
-        )
+        if len(self.spaced) + len(self.plain) > CACHED_CHUNKS:
+            # What these texts use stays, as the next ones need most of it too.
+            self.spaced = {c: self.spaced[c] for c in new_spaced & self.spaced.keys()}
+            self.plain = {c: self.plain[c] for c in new_plain & self.plain.keys()}
+        self._learn(self.spaced, [c for c in new_spaced if c not in self.spaced], " ")
+        self._learn(self.plain, [c for c in new_plain if c not in self.plain])
         out, ids = [], []
         for x in split:
             if x is None:

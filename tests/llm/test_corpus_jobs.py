@@ -252,6 +252,21 @@ def test_byte_pairs_match_the_tokenizer_and_decode_back(docs):
         assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_byte_pairs_keep_known_words_when_the_memory_is_full(monkeypatch):
+    pairs = byte_pairs.BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["", " ", "a  b", "aaaaaaa it's", "other words, l33t ü漢字\n x", "words again"]
+    merged, merge = [], pairs.merge
+    monkeypatch.setattr(byte_pairs, "CACHED_CHUNKS", 3)
+    monkeypatch.setattr(pairs, "merge", lambda words: merged.extend(words) or merge(words))
+    first = pairs.encode(texts)
+    assert [pairs.decode(ids) for ids in first] == texts
+    merged.clear()
+    assert pairs.encode([*texts, "unseen"])[:-1] == first
+    assert merged == [b"unseen"]
+    pairs.encode(["new"])
+    assert set(pairs.plain) == {"new"} and not pairs.spaced
+
+
 def test_quality_net_learns_and_judges_unseen_rows(spark):
     r = random.Random(1)
     good = lambda: " ".join(r.choice(["the", "house", "stands", "on", "a", "hill,"]) for _ in range(60))
