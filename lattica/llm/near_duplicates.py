@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lattica.context import freed_shuffles, new_run_dir, reliable_checkpoint
@@ -385,17 +385,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
     some = (F.size("shingles") > 0) & F.col("doc_id").isNotNull()
     keys = segment_keys(cut.where(some).select(F.xxhash64("shingles").alias("sid"), "shingles"), percent)
-    # Most keys belong to one set alone. They are told by a small aggregate, so that only the
-    # others are gathered and counted.
-    met = keys.groupBy("key").agg(
-        F.min("sid").alias("low"), F.max("sid").alias("high"), F.max("band").alias("band")
-    )
-    met = stored(met.where("low != high and band >= 0").select("key"), "met")
-    entries = keys.join(met.hint("merge"), "key").groupBy("key", "sid", "n").agg(
-        F.max("band").alias("band"), F.max("spare").alias("spare")
-    )
-    entries = stored(entries, "entries")
-    shared = stored(entries.join(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets")), "key"), "shared")
+    # Most keys belong to one set alone and go as soon as the entries of a key are together.
+    same_key = Window.partitionBy("key")
+    met = keys.select(
+        "*",
+        F.min("sid").over(same_key).alias("low"),
+        F.max("sid").over(same_key).alias("high"),
+        F.max("band").over(same_key).alias("top"),
+    ).where("low != high and top >= 0")
+    entries = met.groupBy("key", "sid", "n").agg(F.max("band").alias("band"), F.max("spare").alias("spare"))
+    shared = stored(entries.withColumn("n_sets", F.count(F.lit(1)).over(same_key)), "shared")
 
     # One document stands for all with its set; only sets that share a segment are read again.
     one = members.join(shared.select("sid").distinct(), "sid").groupBy("sid").agg(F.min("doc_id").alias("doc_id"))
